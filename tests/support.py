@@ -35,9 +35,20 @@ def _norm(v):
     return v
 
 
+def _key_part(v):
+    if v is None:
+        return (0, 0.0, "")
+    if isinstance(v, bool):
+        return (1, float(v), "")
+    if isinstance(v, int):
+        return (1, float(v), str(v))
+    if isinstance(v, float):
+        return (1, 0.0, "nan") if math.isnan(v) else (1, float(f"{v:.9g}"), "")
+    return (2, 0.0, repr(v))
+
+
 def _key(row):
-    return tuple((0, "") if v is None else (1, repr(v)) if not isinstance(v, (int, float)) else (1, f"{v:.6e}")
-                 for v in row)
+    return tuple(_key_part(v) for v in row)
 
 
 def _close(a, b):
