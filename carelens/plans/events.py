@@ -128,12 +128,20 @@ FROM app_events GROUP BY ALL
 """
 
 
-def event_count_unique_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct users per collection and UTC month."""
+def approx_distinct(c: Column | str, lg_k: int = 14) -> Column:
+    """Mergeable HyperLogLog estimate of distinct non-null values.
+
+    The sketch keeps exact hash lists while a group is small and about 1% relative
+    error (lg_k = 14) once it is large; per group it holds at most 2**lg_k registers.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
+
+
+def event_count_unique_approx(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct users per collection and UTC month, from mergeable sketches."""
     ev = events(spark, root).select("collection", utc_month("ts").alias("month"),
                                     F.col("user.id").alias("user_id"))
-    return ev.groupBy("collection", "month").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users_approx"))
+    return ev.groupBy("collection", "month").agg(approx_distinct("user_id", lg_k).alias("users_approx"))
 
 
 def event_select_unique(spark: SparkSession, root: str) -> DataFrame:
