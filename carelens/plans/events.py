@@ -65,7 +65,7 @@ def event_sum(spark: SparkSession, root: str) -> DataFrame:
 
 EVENT_SUM_SQL = f"""
 WITH {EVENTS_SQL}
-SELECT collection, CAST(ts AS DATE) AS day, sum(value) AS total_value, count(value)::BIGINT AS valued_events
+SELECT collection, CAST(timezone('UTC', ts) AS DATE) AS day, sum(value) AS total_value, count(value)::BIGINT AS valued_events
 FROM ev GROUP BY ALL
 """
 
@@ -122,7 +122,7 @@ def event_count_unique(spark: SparkSession, root: str) -> DataFrame:
 
 
 EVENT_COUNT_UNIQUE_SQL = """
-SELECT collection, CAST(date_trunc('month', ts) AS DATE) AS month,
+SELECT collection, CAST(date_trunc('month', timezone('UTC', ts)) AS DATE) AS month,
   count(DISTINCT "user".id)::BIGINT AS users
 FROM app_events GROUP BY ALL
 """
@@ -186,7 +186,7 @@ WITH {EVENTS_SQL},
 d AS (SELECT CAST(range AS DATE) AS day FROM range(DATE '2024-01-01', DATE '2024-04-01', INTERVAL 1 DAY)),
 c(collection) AS (VALUES ('pageviews'), ('signups'), ('purchases'), ('user_actions'), ('sensor_readings'),
   ('errors'), ('game_scores')),
-a AS (SELECT CAST(ts AS DATE) AS day, collection, count(*) AS events, avg(value) AS avg_value FROM ev
+a AS (SELECT CAST(timezone('UTC', ts) AS DATE) AS day, collection, count(*) AS events, avg(value) AS avg_value FROM ev
       WHERE ts >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AND ts < TIMESTAMPTZ '2024-04-01 00:00:00+00' GROUP BY ALL)
 SELECT d.day, c.collection, coalesce(a.events, 0)::BIGINT AS events, a.avg_value
 FROM d CROSS JOIN c LEFT JOIN a ON a.day = d.day AND a.collection = c.collection
@@ -206,7 +206,7 @@ WITH {EVENTS_SQL},
 d AS (SELECT CAST(range AS DATE) AS day FROM range(DATE '2024-01-01', DATE '2024-04-01', INTERVAL 1 DAY)),
 c(collection) AS (VALUES ('pageviews'), ('signups'), ('purchases'), ('user_actions'), ('sensor_readings'),
   ('errors'), ('game_scores')),
-a AS (SELECT CAST(ts AS DATE) AS day, collection, count(*) AS events FROM ev GROUP BY ALL),
+a AS (SELECT CAST(timezone('UTC', ts) AS DATE) AS day, collection, count(*) AS events FROM ev GROUP BY ALL),
 s AS (SELECT d.day, c.collection, coalesce(a.events, 0)::BIGINT AS events
       FROM d CROSS JOIN c LEFT JOIN a ON a.day = d.day AND a.collection = c.collection)
 SELECT day, collection, events,
@@ -478,7 +478,7 @@ def late_arrival_audit(spark: SparkSession, root: str, late_after_s: int = 3600)
 
 LATE_ARRIVAL_AUDIT_SQL = f"""
 WITH {EVENTS_SQL},
-e AS (SELECT collection, CAST(ts AS DATE) AS day, epoch_us(received_at) - epoch_us(ts) AS late_us FROM ev)
+e AS (SELECT collection, CAST(timezone('UTC', ts) AS DATE) AS day, epoch_us(received_at) - epoch_us(ts) AS late_us FROM ev)
 SELECT collection, day, count(*)::BIGINT AS events,
   count(*) FILTER (WHERE late_us > 3600000000)::BIGINT AS late_events,
   CAST(floor(max(late_us) / 1000000) AS BIGINT) AS max_lateness_s
@@ -514,7 +514,7 @@ def sensor_hour_aggregate(readings: DataFrame) -> DataFrame:
 
 SENSOR_HOURLY_MEANS_SQL = f"""
 WITH {EVENTS_SQL},
-e AS (SELECT date_trunc('hour', ts) AS hour,
+e AS (SELECT date_trunc('hour', timezone('UTC', ts)) AS hour,
   CASE WHEN json_type(props, '$.temp') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN json_extract(props, '$.temp')::DOUBLE END AS t,
   CASE WHEN json_type(props, '$.humidity') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN json_extract(props, '$.humidity')::DOUBLE END AS h,
   CASE WHEN json_type(props, '$.light') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN json_extract(props, '$.light')::DOUBLE END AS l,

@@ -44,14 +44,14 @@ def ingest_app_events(spark: SparkSession, root: str) -> DataFrame:
     """Run the ingestion over what is available and return the stored collection table."""
     path = job_dir(spark, "ingest_app_events", root)
     q = ingest_events(stream_table(spark, root, "app_events"), path,
-                      stream_checkpoint(spark, "ingest_app_events", root))
+                      stream_checkpoint(spark, "ingest_app_events", root, path))
     q.awaitTermination()
     return spark.read.parquet(path).select(*EVENT_COLUMNS)
 
 
 INGEST_APP_EVENTS_SQL = """
 SELECT DISTINCT event_id, collection, ts, received_at, "user", ad_advertiser, coords, value, props,
-  CAST(ts AS DATE) AS date FROM app_events
+  CAST(timezone('UTC', ts) AS DATE) AS date FROM app_events
 """
 
 
@@ -90,7 +90,7 @@ def live_event_series(spark: SparkSession, root: str) -> DataFrame:
     """Hourly counts per collection: the windows the stream has emitted as final plus
     those still open at the end of the available input."""
     path = job_dir(spark, "live_event_series", root)
-    checkpoint = stream_checkpoint(spark, "live_event_series", root)
+    checkpoint = stream_checkpoint(spark, "live_event_series", root, path)
     q = live_series(stream_table(spark, root, "app_events"), path, checkpoint)
     q.awaitTermination()
     emitted = read_if_exists(spark, path)
@@ -120,10 +120,10 @@ def live_sensor_means(stream: DataFrame, path: str, checkpoint: str, delay: str
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def sensor_hourly_means_live(spark: SparkSession, root: str) -> DataFrame:
+def sensor_hourly_means(spark: SparkSession, root: str) -> DataFrame:
     path = job_dir(spark, "sensor_hourly_means", root)
     q = live_sensor_means(stream_table(spark, root, "app_events"), path,
-                          stream_checkpoint(spark, "sensor_hourly_means", root))
+                          stream_checkpoint(spark, "sensor_hourly_means", root, path))
     q.awaitTermination()
     return spark.read.parquet(path).select("hour", "readings", "avg_temp", "avg_humidity", "avg_light",
                                            "avg_sound")
@@ -146,7 +146,7 @@ def live_user_counts(stream: DataFrame, path: str, checkpoint: str, lg_k: int =
 def live_user_counts_approx(spark: SparkSession, root: str) -> DataFrame:
     path = job_dir(spark, "live_user_counts_approx", root)
     q = live_user_counts(stream_table(spark, root, "app_events"), path,
-                         stream_checkpoint(spark, "live_user_counts_approx", root))
+                         stream_checkpoint(spark, "live_user_counts_approx", root, path))
     q.awaitTermination()
     return spark.read.parquet(path).select("collection", "day", "users_approx")
 
@@ -168,7 +168,7 @@ def apply_rate_loads(stream: DataFrame, path: str, checkpoint: str,
 def stream_rate_corrections(spark: SparkSession, root: str) -> DataFrame:
     path = job_dir(spark, "stream_rate_corrections", root)
     q = apply_rate_loads(stream_table(spark, root, "rate_quotes"), path,
-                         stream_checkpoint(spark, "stream_rate_corrections", root))
+                         stream_checkpoint(spark, "stream_rate_corrections", root, path))
     q.awaitTermination()
     return spark.read.parquet(path).select(*QUOTE_COLUMNS)
 

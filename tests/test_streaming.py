@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 @pytest.mark.parametrize("job,sql", [
     (jobs.ingest_app_events, jobs.INGEST_APP_EVENTS_SQL),
-    (jobs.sensor_hourly_means_live, SENSOR_HOURLY_MEANS_SQL),
+    (jobs.sensor_hourly_means, SENSOR_HOURLY_MEANS_SQL),
     (jobs.stream_rate_corrections, jobs.STREAM_RATE_CORRECTIONS_SQL),
 ], ids=["ingest_app_events", "sensor_hourly_means", "stream_rate_corrections"])
 def test_stream_result_matches_reference_sql(spark, sf001, job, sql):
