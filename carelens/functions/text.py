@@ -21,8 +21,8 @@ def whole_number(c: Column | str, dtype: str = "int") -> Column:
 
     ``' 45'`` gives 45; ``'45.0'``, ``'0-14'``, ``'64 and over'`` and typos give null.
     """
-    text = strip_ws(c)
-    return F.when(text.rlike(DIGITS_ONLY), text.try_cast(dtype))
+    digits = F.regexp_extract(as_col(c), r"^\s*([0-9]+)\s*$", 1)
+    return digits.try_cast(dtype)
 
 
 def is_blank(c: Column | str) -> Column:

@@ -58,13 +58,13 @@ def premium_change_by_age(rates: DataFrame, base_year: int = 2016, year: int = 2
 
     ``rates`` has ``plan_year``, integer ``age`` and ``premium``. One pass: each band is a
     group and each year a conditional mean. All bands are present; an empty band has
-    null means and a null change.
+    null means and a null change. Rows in no band form one extra group, which the
+    domain join leaves out.
     """
     spark = rates.sparkSession
     base_col, cur_col = f"avg_{base_year}", f"avg_{year}"
     banded = (rates.where(F.col("plan_year").isin(base_year, year))
-              .select("plan_year", "premium", age_band("age", bands).alias("band"))
-              .where(F.col("band").isNotNull()))
+              .select("plan_year", "premium", age_band("age", bands).alias("band")))
     agg = banded.groupBy("band").agg(
         mean_of("premium", F.col("plan_year") == base_year).alias(base_col),
         mean_of("premium", F.col("plan_year") == year).alias(cur_col))

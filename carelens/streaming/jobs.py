@@ -32,8 +32,15 @@ def drop_redeliveries(stream: DataFrame, arrival: str = "received_at", delay: st
 def ingest_events(stream: DataFrame, path: str, checkpoint: str, delay: str = "1 hour",
                   trigger: dict | None = None) -> StreamingQuery:
     """Append the event stream, copies removed, to Parquet partitioned by collection and
-    UTC date (T1). Late events are kept: lateness in event time plays no part."""
-    out = drop_redeliveries(stream, delay=delay).withColumn("date", utc_date("ts"))
+    UTC date. Late events are kept: lateness in event time plays no part.
+
+    Each micro-batch is range-partitioned on (collection, date, event_id) before the
+    write: a folder gets about one file per batch instead of one per task, and a
+    collection-day holding a large share of the batch is still split over several
+    tasks by event id.
+    """
+    out = (drop_redeliveries(stream, delay=delay).withColumn("date", utc_date("ts"))
+           .repartitionByRange("collection", "date", "event_id"))
     writer = (out.writeStream.format("parquet").option("path", path)
               .option("checkpointLocation", checkpoint).outputMode("append")
               .partitionBy("collection", "date"))
