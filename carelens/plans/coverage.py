@@ -12,6 +12,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegerType, StringType, StructField, StructType
 
 from carelens.functions.categories import SHARE_COLUMNS, coverage_name, coverage_rank
 from carelens.functions.labels import with_label
@@ -21,6 +22,7 @@ from carelens.operators.windows import change_from_previous, scale_by_group
 from carelens.session import job_dir
 from carelens.sources.sinks import publish, stored
 from carelens.sources.tables import read_table
+from carelens.sources.text import clean_export
 
 NATIONAL_NAMES = ["united states"]
 
@@ -561,3 +563,28 @@ SELECT survey_year, state_code, coverage, respondents::BIGINT AS respondents,
 FROM c
 """
 
+
+
+EXPORT_SCHEMA = StructType([StructField(name, dtype, True) for name, dtype in [
+    ("location", StringType()), ("state_code", StringType()), ("year", IntegerType()),
+    ("cohort", StringType()), ("employer", DecimalType(5, 2)), ("non_group", DecimalType(5, 2)),
+    ("medicaid", DecimalType(5, 2)), ("medicare", DecimalType(5, 2)),
+    ("other_public", DecimalType(5, 2)), ("uninsured", DecimalType(5, 2)), ("total", DecimalType(5, 2)),
+    ("uninsured_se", DecimalType(5, 3)), ("footnote", StringType())]])
+
+
+def clean_coverage_export(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Read a publisher's raw coverage CSV (header line, ``N/A`` for suppressed cells,
+    trailing note lines) into typed rows; lines without a year, cohort, place or total
+    are rejects and are written aside with their reason."""
+    rows, rejects = clean_export(spark, path, EXPORT_SCHEMA, ["location", "year", "cohort", "total"])
+    target = out or job_dir(spark, "clean_coverage_export", path)
+    publish(rejects, f"{target}/rejects")
+    return stored(rows, f"{target}/clean")
+
+
+CLEAN_COVERAGE_EXPORT_SQL = """
+SELECT regexp_replace(location, '^\\s+|\\s+$', '', 'g') AS location, state_code, year, cohort, employer,
+  non_group, medicaid, medicare, other_public, uninsured, total, uninsured_se, footnote
+FROM coverage_shares WHERE total IS NOT NULL
+"""

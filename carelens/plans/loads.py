@@ -8,8 +8,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampType
 
+from carelens.operators.reshape import conform_columns, stack_years
 from carelens.operators.versions import merge_latest
+from carelens.functions.text import whole_number
 from carelens.plans.premiums import conform_rates
 from carelens.session import job_dir
 from carelens.sources.schemas import RATE_QUOTES
@@ -100,3 +103,44 @@ SELECT state_code, plan_year, count(*) AS quotes,
        CAST(sum(tobacco_premium) AS DOUBLE) / count(tobacco_premium) AS avg_premium
 FROM quotes WHERE plan_year >= 2016 GROUP BY state_code, plan_year
 """
+
+
+# Header spellings seen across the yearly rate files, mapped to one schema.
+RATE_FILE_ALIASES = {
+    "Quote ID": "quote_id", "State": "state_code", "Rating Area": "rating_area",
+    "Counties": "counties", "Marketplace": "market_place", "Market Place": "market_place",
+    "Metal Level": "metal_level", "Age": "age", "Tobacco Premium": "premium",
+    "Loaded At": "loaded_at",
+}
+
+RATE_FILE_SCHEMA = StructType([StructField(n, t, True) for n, t in [
+    ("quote_id", LongType()), ("state_code", StringType()), ("rating_area", StringType()),
+    ("counties", StringType()), ("market_place", StringType()), ("metal_level", StringType()),
+    ("age", StringType()), ("premium", DecimalType(12, 2)), ("loaded_at", TimestampType())]])
+
+STACKED_RATE_COLUMNS = ["quote_id", "plan_year", "state_code", "rating_area", "counties", "market_place",
+                        "metal_level", "age", "premium", "loaded_at"]
+
+
+def read_rate_file(spark: SparkSession, path: str, aliases=RATE_FILE_ALIASES) -> DataFrame:
+    """One yearly rate CSV, values kept as written, headers conformed to one schema."""
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return conform_columns(raw, aliases, RATE_FILE_SCHEMA)
+
+
+def stack_rate_files(spark: SparkSession, files: Mapping[int, str]) -> DataFrame:
+    """Stack yearly rate files whose headers drift (padding, renamed columns) into one
+    typed table tagged with the plan year; every row is kept. Each file is read on its
+    own and the results are stacked by column name, never by position."""
+    stacked = stack_years({year: read_rate_file(spark, path) for year, path in files.items()})
+    return stacked.select(*[c for c in STACKED_RATE_COLUMNS if c != "age"],
+                          whole_number("age").alias("age")).select(*STACKED_RATE_COLUMNS)
+
+
+STACK_RATE_FILES_SQL = """
+SELECT quote_id, plan_year, state_code, rating_area, counties, market_place, metal_level,
+  CASE WHEN regexp_matches(regexp_replace(age, '^\\s+|\\s+$', '', 'g'), '^[0-9]+$')
+       THEN TRY_CAST(regexp_replace(age, '^\\s+|\\s+$', '', 'g') AS INTEGER) END AS age,
+  tobacco_premium AS premium, loaded_at
+FROM rate_quotes WHERE plan_year IN (2016, 2017)
+"""
