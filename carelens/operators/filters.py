@@ -60,7 +60,9 @@ def property_condition(df: DataFrame, prop: str, op: str, value,
 
     A nested column path (``user.age``) takes its type from the schema, so the text
     ``'50'`` compares as the integer 50. A JSON property (``json_column`` and ``kind``)
-    is read with that type. A null or missing property fails the comparison.
+    is read with that type. A null or missing property makes the comparison null,
+    which a filter treats as no match; plain comparisons on stored columns stay
+    simple enough to be pushed into the Parquet scan.
     """
     if json_column is not None:
         column = json_text_value(F.col(json_column), "$." + prop, kind or "string")
@@ -68,16 +70,15 @@ def property_condition(df: DataFrame, prop: str, op: str, value,
     else:
         column = F.col(prop)
         literal = F.lit(value).cast(_field_type(df.schema, prop))
-    return F.coalesce(_OPS[op](column, literal), F.lit(False))
+    return _OPS[op](column, literal)
 
 
 def filter_properties(df: DataFrame, filters: Iterable[tuple]) -> DataFrame:
     """AND of property comparisons. Each filter is ``(prop, op, value)`` for a column path
     or ``(prop, op, value, json_column, kind)`` for a JSON property."""
-    cond = F.lit(True)
     for f in filters:
-        cond = cond & property_condition(df, *f)
-    return df.where(cond)
+        df = df.where(property_condition(df, *f))
+    return df
 
 
 def filter_timeframe(df: DataFrame, ts: str, end: datetime | str,

@@ -77,8 +77,15 @@ def stack_cohorts(frames: Mapping[str, DataFrame], ids: Sequence[str],
 
 
 def domain_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A small, fixed category table (the declared domain of a report)."""
-    return spark.createDataFrame(list(rows), schema)
+    """A small, fixed category table (the declared domain of a report).
+
+    Built from literals inside the plan, so it runs on the JVM like any other
+    expression and needs no Python worker.
+    """
+    fields = StructType.fromDDL(schema).fields
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)])
+               for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
 
 
 def complete_domain(df: DataFrame, domain: DataFrame, on: Sequence[str],

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from carelens.functions.text import strip_ws
+from carelens.operators.reshape import domain_frame
 
 
 def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType,
@@ -45,7 +46,7 @@ def infer_columns(spark: SparkSession, path: str, sep: str = ",",
                 .csv(path)).schema
     rows = [(i + 1, f.name.strip().lstrip("﻿"), f.dataType.simpleString())
             for i, f in enumerate(inferred.fields)]
-    return spark.createDataFrame(rows, "position int, name string, type string")
+    return domain_frame(spark, rows, "position int, name string, type string")
 
 
 def read_indicators(spark: SparkSession, sources: Mapping[str, str], schema: StructType,
