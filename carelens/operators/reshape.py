@@ -12,11 +12,12 @@ from pyspark.sql.types import StructType
 def conform_columns(df: DataFrame, aliases: Mapping[str, str], schema: StructType) -> DataFrame:
     """Select drifting headers under one schema.
 
-    ``aliases`` maps each source header (compared after stripping white space) to a
+    ``aliases`` maps each source header (compared after stripping white space and a
+    byte-order mark) to a
     schema column; values are converted with ``try_cast``. Schema columns with no
     source become null.
     """
-    by_clean = {c.strip(): c for c in df.columns}
+    by_clean = {c.strip().lstrip("\ufeff").strip(): c for c in df.columns}
     cols = []
     for field in schema.fields:
         sources = [src for src, dst in aliases.items() if dst == field.name and src.strip() in by_clean]

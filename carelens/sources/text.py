@@ -9,27 +9,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from carelens.functions.text import strip_ws
-from carelens.operators.reshape import domain_frame
+from carelens.operators.reshape import conform_columns, domain_frame
 
 
 def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType,
-             sep: str = ",", null_value: str | None = None) -> DataFrame:
+             sep: str = ",", null_value: str | None = None,
+             aliases: Mapping[str, str] | None = None) -> DataFrame:
     """Read delimited text with a header line into a declared schema.
 
-    The header is matched to the schema by name, not position, so a file whose
-    columns are reordered is rejected rather than silently misread. Surrounding
-    white space around headers and values is ignored.
+    Columns bind by header name (stripped of white space and a byte-order mark, or
+    renamed through ``aliases``), never by position, and values convert with
+    ``try_cast``; a schema column the file lacks is null. All ``paths`` must share one
+    layout; read differing layouts separately (see ``read_indicators``).
     """
-    reader = (spark.read.schema(schema)
-              .option("header", True)
-              .option("enforceSchema", False)
+    reader = (spark.read.option("header", True)
+              .option("inferSchema", False)
               .option("sep", sep)
               .option("ignoreLeadingWhiteSpace", True)
               .option("ignoreTrailingWhiteSpace", True)
               .option("mode", "PERMISSIVE"))
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
-    return reader.csv(list(paths) if not isinstance(paths, str) else paths)
+    raw = reader.csv(list(paths) if not isinstance(paths, str) else paths)
+    return conform_columns(raw, aliases or {}, schema)
 
 
 def infer_columns(spark: SparkSession, path: str, sep: str = ",",
