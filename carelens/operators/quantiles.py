@@ -23,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelens.operators.reshape import join_null_safe
 from carelens.session import checkpoint_root
 
 STATE_BROADCAST_ROWS = 100_000
@@ -32,7 +33,7 @@ def _join_state(vals: DataFrame, state: DataFrame, keys: list[str], state_rows:
     """Equi-join on the group keys; the state (one row per group and rank) is broadcast
     only while its counted size is small."""
     side = F.broadcast(state) if state_rows <= STATE_BROADCAST_ROWS else state
-    return vals.join(side, keys)
+    return join_null_safe(vals, side, keys)
 
 
 def exact_median(df: DataFrame, groups: Sequence[str], value: str, name: str = "median_value",
@@ -71,7 +72,7 @@ def exact_median(df: DataFrame, groups: Sequence[str], value: str, name: str = "
                 .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_blo"), F.max("_v").alias("_bhi")))
         # At most ``buckets`` rows per (group, rank) meet in this window.
         w = Window.partitionBy(*keys, "_t").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-        hist = hist.join(opened.select(*keys, "_t", "_n", "_k", "_below"), [*keys, "_t"])
+        hist = join_null_safe(hist, opened.select(*keys, "_t", "_n", "_k", "_below"), [*keys, "_t"])
         hist = hist.withColumn("_cum", F.sum("_c").over(w))
         chosen = hist.where((F.col("_below") + F.col("_cum") - F.col("_c") < F.col("_k"))
                             & (F.col("_below") + F.col("_cum") >= F.col("_k")))

@@ -89,6 +89,16 @@ def domain_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Dat
     return spark.range(1).select(F.inline(F.array(*structs)))
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where a null key matches a null key (a null group is a group).
+
+    The result carries the keys once, taken from ``left``.
+    """
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def complete_domain(df: DataFrame, domain: DataFrame, on: Sequence[str],
                     fill: Mapping[str, object] | None = None) -> DataFrame:
     """One row per domain entry, in the domain's columns first; missing groups get nulls

@@ -9,18 +9,18 @@ JSON ``props`` text with typed, path-based reads. Time buckets are UTC.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta, timezone
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.functions.json import json_value, parse_props
 from carelens.functions.labels import map_labels
 from carelens.functions.time import utc_date, utc_hour, utc_month
 from carelens.functions.util import mean_of
+from carelens.operators import events as ops
+from carelens.operators.events import unique_events
 from carelens.operators.filters import filter_properties, filter_radius, filter_recent, filter_timeframe, with_point
-from carelens.operators.quantiles import exact_median
-from carelens.operators.reshape import complete_domain
 from carelens.operators.versions import distinct_rows
 from carelens.operators.windows import stack_series
 from carelens.sources.tables import read_table
@@ -37,17 +37,10 @@ def events(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "app_events")
 
 
-def unique_events(df: DataFrame, *columns: Column | str) -> DataFrame:
-    """``event_id`` plus ``columns``, one row per event."""
-    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
-    projected = df.select(F.col("event_id"), *cols)
-    return distinct_rows(projected, projected.columns)
-
-
 def event_count(spark: SparkSession, root: str) -> DataFrame:
     """Events per collection and device family; null devices form their own group (A14)."""
-    ev = unique_events(events(spark, root), "collection", F.col("user.device_family").alias("device_family"))
-    return ev.groupBy("collection", "device_family").agg(F.count(F.lit(1)).alias("events"))
+    return ops.event_count(events(spark, root),
+                           ["collection", F.col("user.device_family").alias("device_family")])
 
 
 EVENT_COUNT_SQL = """
@@ -58,9 +51,7 @@ FROM app_events GROUP BY ALL
 
 def event_sum(spark: SparkSession, root: str) -> DataFrame:
     """Sum of event values per collection and UTC day (A15)."""
-    ev = unique_events(events(spark, root), "collection", utc_date("ts").alias("day"), "value")
-    return ev.groupBy("collection", "day").agg(F.sum("value").alias("total_value"),
-                                               F.count("value").alias("valued_events"))
+    return ops.event_sum(events(spark, root), "value", ["collection", utc_date("ts").alias("day")])
 
 
 EVENT_SUM_SQL = f"""
@@ -72,10 +63,8 @@ FROM ev GROUP BY ALL
 
 def event_average(spark: SparkSession, root: str) -> DataFrame:
     """Mean event value per collection and browser family, skipping events without one (A16)."""
-    ev = unique_events(events(spark, root), "collection",
-                       F.col("user.browser_family").alias("browser_family"), "value")
-    return ev.groupBy("collection", "browser_family").agg(mean_of("value").alias("avg_value"),
-                                                          F.count("value").alias("valued_events"))
+    return ops.event_average(events(spark, root), "value",
+                             ["collection", F.col("user.browser_family").alias("browser_family")])
 
 
 EVENT_AVERAGE_SQL = f"""
@@ -91,11 +80,7 @@ def event_median(spark: SparkSession, root: str) -> DataFrame:
 
     Collections without any value still get a row with a null median.
     """
-    ev = unique_events(events(spark, root), "collection", "value")
-    med = exact_median(ev, ["collection"], "value")
-    names = ev.select("collection").distinct()
-    out = names.join(med, "collection", "left").fillna({"valued_events": 0})
-    return out.select("collection", "median_value", F.col("valued_events").cast("long"))
+    return ops.event_median(events(spark, root), "value", ["collection"])
 
 
 EVENT_MEDIAN_SQL = f"""
@@ -108,17 +93,13 @@ FROM ev GROUP BY collection
 def event_median_approx(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median per collection: a value of the collection within 1/accuracy of
     the middle rank, from mergeable sketches (no value list per group)."""
-    ev = unique_events(events(spark, root), "collection", "value")
-    return ev.groupBy("collection").agg(
-        F.percentile_approx("value", 0.5, accuracy).alias("median_value"),
-        F.count("value").alias("valued_events"))
+    return ops.event_median(events(spark, root), "value", ["collection"], approx=True, accuracy=accuracy)
 
 
 def event_count_unique(spark: SparkSession, root: str) -> DataFrame:
     """Distinct users per collection and UTC month (A18)."""
-    ev = events(spark, root).select("collection", utc_month("ts").alias("month"),
-                                    F.col("user.id").alias("user_id"))
-    return ev.groupBy("collection", "month").agg(F.count_distinct("user_id").alias("users"))
+    out = ops.event_count_unique(events(spark, root), "user.id", ["collection", utc_month("ts").alias("month")])
+    return out.withColumnRenamed("unique", "users")
 
 
 EVENT_COUNT_UNIQUE_SQL = """
@@ -128,27 +109,17 @@ FROM app_events GROUP BY ALL
 """
 
 
-def approx_distinct(c: Column | str, lg_k: int = 14) -> Column:
-    """Mergeable HyperLogLog estimate of distinct non-null values.
-
-    The sketch keeps exact hash lists while a group is small and about 1% relative
-    error (lg_k = 14) once it is large; per group it holds at most 2**lg_k registers.
-    """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
-
-
 def event_count_unique_approx(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
     """Estimated distinct users per collection and UTC month, from mergeable sketches."""
-    ev = events(spark, root).select("collection", utc_month("ts").alias("month"),
-                                    F.col("user.id").alias("user_id"))
-    return ev.groupBy("collection", "month").agg(approx_distinct("user_id", lg_k).alias("users_approx"))
+    out = ops.event_count_unique(events(spark, root), "user.id", ["collection", utc_month("ts").alias("month")],
+                                 approx=True, lg_k=lg_k)
+    return out.withColumnRenamed("unique", "users_approx")
 
 
 def event_select_unique(spark: SparkSession, root: str) -> DataFrame:
     """Distinct coordinate pairs with the number of events at each (A19)."""
     pts = with_point(events(spark, root).select("event_id", "coords"))
-    ev = distinct_rows(pts, ["event_id", "lon", "lat"])
-    return ev.groupBy("lon", "lat").agg(F.count(F.lit(1)).alias("events"))
+    return ops.event_select_unique(pts, ["lon", "lat"])
 
 
 EVENT_SELECT_UNIQUE_SQL = """
@@ -158,27 +129,12 @@ GROUP BY ALL
 """
 
 
-def day_collection_domain(spark: SparkSession, start: date, end: date,
-                          collections=COLLECTIONS) -> DataFrame:
-    """Every (day, collection) of ``[start, end)``: one generated row per pair."""
-    last = end - timedelta(days=1)
-    return spark.range(1).select(
-        F.explode(F.sequence(F.lit(start), F.lit(last), F.expr("INTERVAL 1 DAY"))).alias("day")
-    ).select("day", F.explode(F.array(*[F.lit(c) for c in collections])).alias("collection"))
-
-
 def event_series(spark: SparkSession, root: str, start: str = "2024-01-01",
                  end: str = "2024-04-01") -> DataFrame:
     """Daily events and mean value per collection, every day of ``[start, end)`` present (A20)."""
     lo, hi = date.fromisoformat(start), date.fromisoformat(end)
-    ev = unique_events(filter_timeframe(events(spark, root), "ts",
-                                        datetime(hi.year, hi.month, hi.day, tzinfo=timezone.utc),
-                                        datetime(lo.year, lo.month, lo.day, tzinfo=timezone.utc)),
-                       "collection", utc_date("ts").alias("day"), "value")
-    agg = ev.where(F.col("collection").isin(COLLECTIONS)).groupBy("day", "collection").agg(
-        F.count(F.lit(1)).alias("events"), mean_of("value").alias("avg_value"))
-    out = complete_domain(agg, day_collection_domain(spark, lo, hi), ["day", "collection"], {"events": 0})
-    return out.select("day", "collection", "events", "avg_value")
+    return ops.event_series(events(spark, root), "day", lo, hi, by=["collection"], groups=COLLECTIONS,
+                            target="value").select("day", "collection", "events", "avg_value")
 
 
 EVENT_SERIES_SQL = f"""
@@ -216,15 +172,6 @@ FROM s
 """
 
 
-def top_groups(df: DataFrame, by: str, score: str, k: int = 10) -> DataFrame:
-    """Leaderboard: best ``score`` and number of events per ``by``; the ``k`` best, ties by
-    key (O3). Each task keeps its own best ``k`` before the merge."""
-    per = df.groupBy(by).agg(F.max(score).alias("best"), F.count(F.lit(1)).alias("games"))
-    top = per.orderBy(F.col("best").desc(), F.col(by).asc()).limit(k)
-    w = Window.orderBy(F.col("best").desc(), F.col(by).asc())
-    return top.withColumn("rank", F.row_number().over(w).cast("int"))
-
-
 def top_event_groups(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ten users with the highest best game score."""
     ev = events(spark, root).where(F.col("collection") == "game_scores")
@@ -232,7 +179,7 @@ def top_event_groups(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
                        json_value(parse_props("props"), "$.score", "double").alias("score"))
     scored = distinct_rows(scored.where(F.col("user_id").isNotNull() & F.col("score").isNotNull()),
                            ["event_id", "user_id", "score"])
-    top = top_groups(scored, "user_id", "score", k)
+    top = ops.top_groups(scored, "user_id", "score", k)
     return top.select("rank", "user_id", F.col("best").cast("long").alias("best_score"), "games")
 
 
@@ -248,32 +195,11 @@ FROM u ORDER BY best DESC, user_id ASC LIMIT 10
 """
 
 
-def funnel(df: DataFrame, actor: str, steps: list[tuple[str, Column]]) -> DataFrame:
-    """Actors left at each step: an actor reaches step i when it matches steps 1..i, in any
-    time order (J5).
-
-    One aggregate per actor records which steps it matched (combined map-side, so an
-    actor with very many events is a single row per task before the shuffle); a
-    second counts the actors reaching each step. Null actors are ignored.
-    """
-    flagged = df.where(F.col(actor).isNotNull()).groupBy(actor).agg(
-        *[F.bool_or(cond).alias(f"_s{i}") for i, (_, cond) in enumerate(steps, start=1)])
-    reach = []
-    cond = F.lit(True)
-    for i in range(1, len(steps) + 1):
-        cond = cond & F.col(f"_s{i}")
-        reach.append(F.count_if(cond).alias(f"_r{i}"))
-    counts = flagged.agg(*reach)
-    entries = [F.struct(F.lit(i).alias("step"), F.lit(label).alias("collection"),
-                        F.col(f"_r{i}").alias("users")) for i, (label, _) in enumerate(steps, start=1)]
-    return counts.select(F.inline(F.array(*entries)))
-
-
 def funnel_by_user(spark: SparkSession, root: str) -> DataFrame:
     """Users left at each step of pageview -> signup -> purchase."""
     ev = events(spark, root).select(F.col("user.id").alias("user_id"), "collection")
     names = ["pageviews", "signups", "purchases"]
-    return funnel(ev, "user_id", [(n, F.col("collection") == n) for n in names])
+    return ops.funnel(ev, "user_id", [(n, F.col("collection") == n) for n in names])
 
 
 FUNNEL_BY_USER_SQL = """

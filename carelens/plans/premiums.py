@@ -19,7 +19,7 @@ from carelens.functions.categories import AGE_BANDS, MARKETS, METAL_TIERS, age_b
 from carelens.functions.matching import matched_categories
 from carelens.functions.text import whole_number
 from carelens.functions.util import mean_of
-from carelens.operators.reshape import complete_domain, domain_frame
+from carelens.operators.reshape import complete_domain, domain_frame, join_null_safe
 from carelens.operators.versions import latest_rows
 from carelens.operators.windows import share_of_total
 from carelens.session import job_dir
@@ -75,6 +75,29 @@ def premium_change_by_age(rates: DataFrame, base_year: int = 2016, year: int = 2
                       (F.col(cur_col) - F.col(base_col)).alias("delta"))
 
 
+def _per_group_domain(rates: DataFrame, by: list[str], entries: list) -> DataFrame:
+    """Every declared entry for every group value present: one ``inline`` per group row,
+    over the distinct group values (a small aggregate), so no cross join is needed."""
+    return rates.select(*by).distinct().select(*by, F.inline(F.array(*entries)))
+
+
+def premium_by_age_band(rates: DataFrame, by: list[str] | tuple = ("plan_year",),
+                        bands=AGE_BANDS) -> DataFrame:
+    """Mean premium per age band and group ``(by, ordinal, band, avg_premium, quotes)``.
+
+    ``rates`` has integer ``age`` and ``premium``. Every band appears for every group
+    value present; an empty band has a null mean and 0 quotes.
+    """
+    by = list(by)
+    agg = (rates.select(*by, "premium", age_band("age", bands).alias("band"))
+           .groupBy(*by, "band").agg(mean_of("premium").alias("avg_premium"),
+                                     F.count(F.lit(1)).alias("quotes")))
+    entries = [F.struct(F.lit(i + 1).alias("ordinal"), F.lit(b[0]).alias("band")) for i, b in enumerate(bands)]
+    domain = _per_group_domain(rates, by, entries)
+    out = join_null_safe(domain, agg, [*by, "band"], "left").fillna({"quotes": 0})
+    return out.select(*by, "ordinal", "band", "avg_premium", "quotes")
+
+
 def premium_age_band_report(spark: SparkSession, root: str) -> DataFrame:
     """Mean tobacco premium per age band, 2016 against 2017, stored as a table."""
     cur = current_quotes(spark, root, ["plan_year", "age", "tobacco_premium"])
@@ -140,6 +163,22 @@ def compare_market_metal(rates: DataFrame, base_year: int = 2016, year: int = 20
         f"quotes_{base_year}", f"quotes_{year}")
 
 
+def premium_by_market_metal(rates: DataFrame, by: list[str] | tuple = ("plan_year",),
+                            match: str = "substring") -> DataFrame:
+    """Mean premium and quotes per metal tier x marketplace cell and group
+    ``(by, metal_order, metal, market, avg_premium, quotes)``; all eight cells appear for
+    every group value present, and a quote can fall in several cells."""
+    by = list(by)
+    cells = (rates.select(*by, "premium", F.explode(metal_market_cells(match=match)).alias("c"))
+             .select(*by, "premium", "c.metal", "c.market"))
+    agg = cells.groupBy(*by, "metal", "market").agg(mean_of("premium").alias("avg_premium"),
+                                                     F.count(F.lit(1)).alias("quotes"))
+    entries = [F.struct(F.lit(mi + 1).alias("metal_order"), F.lit(m).alias("metal"), F.lit(k).alias("market"))
+               for mi, m in enumerate(METAL_TIERS) for k in MARKETS]
+    out = join_null_safe(_per_group_domain(rates, by, entries), agg, [*by, "metal", "market"], "left")
+    return out.fillna({"quotes": 0}).select(*by, "metal_order", "metal", "market", "avg_premium", "quotes")
+
+
 def market_metal_report(spark: SparkSession, root: str) -> DataFrame:
     """Metal tier x marketplace mean premiums, 2016 and 2017 side by side, stored."""
     cur = current_quotes(spark, root, ["plan_year", "metal_level", "market_place", "tobacco_premium"])

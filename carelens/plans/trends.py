@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.functions.labels import era
-from carelens.operators.reshape import complete_domain, domain_frame, unpivot_columns
+from carelens.operators.reshape import complete_domain, unpivot_columns
 from carelens.operators.versions import distinct_rows, latest_rows
 from carelens.plans.coverage import primary_coverage
 from carelens.session import job_dir

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carelens.functions.time import utc_date
-from carelens.plans.events import approx_distinct, sensor_hour_aggregate, sensor_readings
+from carelens.operators.events import approx_distinct
+from carelens.plans.events import sensor_hour_aggregate, sensor_readings
 from carelens.plans.loads import QUOTE_COLUMNS, merge_into_table
 from carelens.session import job_dir, stream_checkpoint
 from carelens.sources.sinks import read_if_exists

@@ -20,7 +20,7 @@ from carelens.plans.premiums import metal_market_cells
 def test_exact_median_rounds_match_brute_force(spark):
     rng = random.Random(7)
     rows = []
-    for g, n in [("a", 1), ("b", 2), ("c", 101), ("d", 1000), ("e", 999)]:
+    for g, n in [("a", 1), ("b", 2), ("c", 101), ("d", 1000), ("e", 999), (None, 60)]:
         for _ in range(n):
             rows.append((g, float(rng.choice([rng.randint(0, 50), rng.random() * 1e6, -rng.random()]))))
     rows += [("d", 5.0)] * 300  # a heavily repeated value
@@ -28,7 +28,7 @@ def test_exact_median_rounds_match_brute_force(spark):
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r["g"]: (r["median_value"], r["valued_events"])
            for r in exact_median(df, ["g"], "v", buckets=4, finish_at=3).collect()}
-    for g in "abcde":
+    for g in ["a", "b", "c", "d", "e", None]:
         vals = [v for k, v in rows if k == g and v is not None]
         assert got[g][1] == len(vals)
         assert got[g][0] == pytest.approx(statistics.median(vals), rel=1e-12)
@@ -112,3 +112,49 @@ def test_time_ranges():
     assert lo.isoformat().startswith("2024-03-08T00:00") and hi.isoformat().startswith("2024-03-15T00:00")
     lo, hi = recent_range("2024-03-15T12:00:00+00:00", 1, "years", include_current=True)
     assert lo.isoformat().startswith("2024-01-01") and hi.hour == 12
+
+
+def test_generic_band_and_cell_means_agree_with_reports(spark, sf001):
+    from carelens.plans import premiums
+
+    cur = premiums.current_quotes(spark, sf001, ["plan_year", "age", "metal_level", "market_place",
+                                                 "tobacco_premium"])
+    rates = cur.select("plan_year", whole_number("age").alias("age"), "metal_level", "market_place",
+                       F.col("tobacco_premium").alias("premium"))
+    bands = {(r["plan_year"], r["band"]): r["avg_premium"] for r in premiums.premium_by_age_band(rates).collect()}
+    report = premiums.premium_change_by_age(rates).collect()
+    assert len(bands) == 5 * rates.select("plan_year").distinct().count()
+    for r in report:
+        assert bands[(2016, r["band"])] == pytest.approx(r["avg_2016"]) if r["avg_2016"] is not None else True
+        assert bands[(2017, r["band"])] == pytest.approx(r["avg_2017"]) if r["avg_2017"] is not None else True
+    cells = {(r["plan_year"], r["metal"], r["market"]): r["quotes"]
+             for r in premiums.premium_by_market_metal(rates).collect()}
+    for r in premiums.compare_market_metal(rates).collect():
+        assert cells[(2016, r["metal"], r["market"])] == r["quotes_2016"]
+        assert cells[(2017, r["metal"], r["market"])] == r["quotes_2017"]
+
+
+def test_generic_event_measures(spark):
+    from carelens.operators import events as ops
+
+    # Made-up events: one redelivered copy, a null value and a null group.
+    t = lambda d, h: datetime(2024, 1, d, h, 30, tzinfo=timezone.utc)
+    rows = [(1, "a", t(1, 0), 1.0), (1, "a", t(1, 0), 1.0), (2, "a", t(1, 0), 3.0), (3, "a", t(1, 2), None),
+            (4, None, t(2, 5), 10.0), (5, "b", t(3, 1), 4.0)]
+    ev = spark.createDataFrame(rows, "event_id long, g string, ts timestamp, value double")
+    counts = {r["g"]: r["events"] for r in ops.event_count(ev, ["g"]).collect()}
+    assert counts == {"a": 3, None: 1, "b": 1}
+    sums = {r["g"]: (r["total_value"], r["valued_events"]) for r in ops.event_sum(ev, "value", ["g"]).collect()}
+    assert sums["a"] == (4.0, 2)
+    med = {r["g"]: r["median_value"] for r in ops.event_median(ev, "value", ["g"]).collect()}
+    assert med == {"a": 2.0, None: 10.0, "b": 4.0}
+    uniq = ops.event_count_unique(ev, "g", approx=True).collect()[0]["unique"]
+    assert uniq == 2.0
+    hours = ops.event_series(ev, "hour", datetime(2024, 1, 1, tzinfo=timezone.utc),
+                             datetime(2024, 1, 1, 4, tzinfo=timezone.utc), target="value").collect()
+    got = sorted((r["hour"].hour, r["events"], r["avg_value"]) for r in hours)
+    assert got == [(0, 2, 2.0), (1, 0, None), (2, 1, None), (3, 0, None)]
+    months = ops.event_series(ev, "month", datetime(2024, 1, 1).date(), datetime(2024, 3, 1).date()).collect()
+    assert sorted((r["month"].month, r["events"]) for r in months) == [(1, 5), (2, 0)]
+    pairs = ops.event_select_unique(ev, ["g"]).count()
+    assert pairs == 3
