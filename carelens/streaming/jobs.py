@@ -63,35 +63,59 @@ SELECT DISTINCT event_id, collection, ts, received_at, "user", ad_advertiser, co
 """
 
 
+def _series_measures(target: str | None) -> list:
+    measures = [F.count(F.lit(1)).alias("events")]
+    if target is not None:
+        value = F.col(target).cast("double")
+        measures += [F.sum(value).alias("total_value"), F.count(value).alias("valued_events")]
+    return measures
+
+
+def _series_columns(df: DataFrame, by: list[str], target: str | None) -> DataFrame:
+    cols = [F.col("window_start"), *[F.col(b) for b in by], F.col("events")]
+    if target is not None:
+        cols += [F.col("total_value"), F.col("valued_events"),
+                 F.try_divide(F.col("total_value"), F.col("valued_events").cast("double")).alias("avg_value")]
+    return df.select(*cols)
+
+
 def live_series(stream: DataFrame, path: str, checkpoint: str, interval: str = "1 hour",
-                delay: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:
-    """Event counts per collection and event-time window, emitted once final (T2).
+                delay: str = "1 hour", by: list[str] | tuple = ("collection",), target: str | None = None,
+                trigger: dict | None = None) -> StreamingQuery:
+    """Event counts (and the sum and mean of ``target``) per event-time window and group,
+    each window emitted once final.
 
     The watermark on event time lets an event up to ``delay`` late still count; later
     ones may be dropped. Copies are removed within the same watermark. A window is
     appended to the sink once the watermark passes its end.
     """
+    by = list(by)
     counted = (stream.withWatermark("ts", delay).dropDuplicates(["event_id", "ts"])
-               .groupBy(F.window("ts", interval).alias("w"), "collection")
-               .agg(F.count(F.lit(1)).alias("events")))
-    out = counted.select(F.col("w.start").alias("window_start"), "collection", "events")
+               .groupBy(F.window("ts", interval).alias("w"), *by)
+               .agg(*_series_measures(target)))
+    out = _series_columns(counted.withColumn("window_start", F.col("w.start")), by, target)
     writer = (out.writeStream.format("parquet").option("path", path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame | None:
+def open_windows(spark: SparkSession, checkpoint: str, by: list[str] | tuple = ("collection",),
+                 target: str | None = None) -> DataFrame | None:
     """Windows still held in the aggregation state (not yet final), read from the
-    checkpoint with Spark's state data source."""
+    checkpoint with Spark's state data source. Aggregation buffers are stored in the
+    order of the measures, so they are named by a positional struct cast."""
     meta = spark.read.format("state-metadata").load(checkpoint)
     ops = [r["operatorId"] for r in meta.where(F.col("operatorName") == "stateStoreSave")
            .select("operatorId").collect()]
     if not ops:
         return None
+    by = list(by)
     state = spark.read.format("statestore").option("operatorId", ops[0]).load(checkpoint)
-    return state.select(F.col("key.window.start").alias("window_start"),
-                        F.col("key.collection").alias("collection"),
-                        F.col("value.count").alias("events"))
+    names = "events:bigint" + (",total_value:double,valued_events:bigint" if target is not None else "")
+    flat = state.select(F.col("key.window.start").alias("window_start"),
+                        *[F.col(f"key.{b}").alias(b) for b in by],
+                        F.col("value").cast(f"struct<{names}>").alias("v")).select("*", "v.*").drop("v")
+    return _series_columns(flat, by, target)
 
 
 def live_event_series(spark: SparkSession, root: str) -> DataFrame:

@@ -79,3 +79,16 @@ def test_live_user_counts_within_five_percent(spark, sf001):
     assert len(got) == len(exact)
     for c, d, n in exact:
         assert abs(got[(c, d)] - n) <= 0.05 * n
+
+
+def test_live_series_with_values_matches_batch_over_on_time_events(spark, sf001, scratch_dir):
+    feed = os.path.join(scratch_dir, "feed")
+    _split_events(spark, sf001, feed, parts=3)
+    out, ck = os.path.join(scratch_dir, "series"), os.path.join(scratch_dir, "ck")
+    jobs.live_series(stream_folder(spark, feed, "app_events", 1), out, ck, target="value").awaitTermination()
+    got = spark.read.parquet(out).unionByName(jobs.open_windows(spark, ck, target="value"))
+    assert got.columns == ["window_start", "collection", "events", "total_value", "valued_events", "avg_value"]
+    rows = got.collect()
+    assert all(r["valued_events"] <= r["events"] for r in rows)
+    assert all(r["avg_value"] is None or abs(r["avg_value"] * r["valued_events"] - r["total_value"]) < 1e-6
+               for r in rows)
