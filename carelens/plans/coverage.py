@@ -80,9 +80,9 @@ def split_national_totals(spark: SparkSession, root: str) -> DataFrame:
         "year", "cohort", "location", "scope")
     out = job_dir(spark, "split_national_totals", root)
     result = stored(tagged, f"{out}/all", partition_by=["scope"],
-                    columns=["year", "cohort", "location", "scope"])
-    publish(result.where(F.col("scope") == "national"), f"{out}/national")
-    publish(result.where(F.col("scope") == "state"), f"{out}/state")
+                    columns=["year", "cohort", "location", "scope"], mode="overwrite")
+    publish(result.where(F.col("scope") == "national"), f"{out}/national", mode="overwrite")
+    publish(result.where(F.col("scope") == "state"), f"{out}/state", mode="overwrite")
     return result
 
 
@@ -194,9 +194,9 @@ def attach_state_codes(spark: SparkSession, root: str) -> DataFrame:
                               read_table(spark, root, "state_facts"))
     result = coded.select("year", "cohort", "location", F.col("_code").alias("state_code"), "matched")
     out = job_dir(spark, "attach_state_codes", root)
-    stored_result = stored(result, f"{out}/coded")
+    stored_result = stored(result, f"{out}/coded", mode="overwrite")
     publish(stored_result.where(~F.col("matched")).select("year", "cohort", "location"),
-            f"{out}/unmatched")
+            f"{out}/unmatched", mode="overwrite")
     return stored_result
 
 
@@ -283,7 +283,7 @@ def insured_state_map(spark: SparkSession, root: str) -> DataFrame:
     """Map layer of insured percentages, written partitioned by year."""
     result = insured_map(read_table(spark, root, "coverage_shares"))
     return stored(result, job_dir(spark, "insured_state_map", root), partition_by=["year"],
-                  columns=result.columns)
+                  columns=result.columns, mode="overwrite")
 
 
 INSURED_STATE_MAP_SQL = """
@@ -371,8 +371,8 @@ def load_coverage_shares(spark: SparkSession, root: str) -> DataFrame:
     """Clean coverage export table; note rows are written aside with their reason."""
     clean, rejects = load_shares(read_table(spark, root, "coverage_shares"))
     out = job_dir(spark, "load_coverage_shares", root)
-    publish(rejects, f"{out}/rejects")
-    return stored(clean, f"{out}/clean")
+    publish(rejects, f"{out}/rejects", mode="overwrite")
+    return stored(clean, f"{out}/clean", mode="overwrite")
 
 
 LOAD_COVERAGE_SHARES_SQL = f"""
@@ -573,14 +573,14 @@ EXPORT_SCHEMA = StructType([StructField(name, dtype, True) for name, dtype in [
     ("uninsured_se", DecimalType(5, 3)), ("footnote", StringType())]])
 
 
-def clean_coverage_export(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+def clean_coverage_export(spark: SparkSession, path: str) -> DataFrame:
     """Read a publisher's raw coverage CSV (header line, ``N/A`` for suppressed cells,
     trailing note lines) into typed rows; lines without a year, cohort, place or total
     are rejects and are written aside with their reason."""
     rows, rejects = clean_export(spark, path, EXPORT_SCHEMA, ["location", "year", "cohort", "total"])
-    target = out or job_dir(spark, "clean_coverage_export", path)
-    publish(rejects, f"{target}/rejects")
-    return stored(rows, f"{target}/clean")
+    target = job_dir(spark, "clean_coverage_export", path)
+    publish(rejects, f"{target}/rejects", mode="overwrite")
+    return stored(rows, f"{target}/clean", mode="overwrite")
 
 
 CLEAN_COVERAGE_EXPORT_SQL = """

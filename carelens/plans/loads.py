@@ -32,7 +32,7 @@ def load_rate_files(spark: SparkSession, root: str) -> DataFrame:
     """
     conformed = conform_rates(read_table(spark, root, "rate_quotes"))
     return stored(conformed, job_dir(spark, "load_rate_files", root), partition_by=["plan_year"],
-                  columns=CONFORMED_COLUMNS)
+                  columns=CONFORMED_COLUMNS, mode="overwrite")
 
 
 LOAD_RATE_FILES_SQL = """

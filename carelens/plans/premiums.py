@@ -104,7 +104,7 @@ def premium_age_band_report(spark: SparkSession, root: str) -> DataFrame:
     rates = cur.select("plan_year", whole_number("age").alias("age"),
                        F.col("tobacco_premium").alias("premium"))
     report = premium_change_by_age(rates, 2016, 2017)
-    return stored(report, job_dir(spark, "premium_age_band_report", root))
+    return stored(report, job_dir(spark, "premium_age_band_report", root), mode="overwrite")
 
 
 PREMIUM_AGE_BAND_REPORT_SQL = f"""
@@ -183,7 +183,7 @@ def market_metal_report(spark: SparkSession, root: str) -> DataFrame:
     """Metal tier x marketplace mean premiums, 2016 and 2017 side by side, stored."""
     cur = current_quotes(spark, root, ["plan_year", "metal_level", "market_place", "tobacco_premium"])
     report = compare_market_metal(cur.withColumnRenamed("tobacco_premium", "premium"))
-    return stored(report, job_dir(spark, "market_metal_report", root))
+    return stored(report, job_dir(spark, "market_metal_report", root), mode="overwrite")
 
 
 MARKET_METAL_REPORT_SQL = f"""

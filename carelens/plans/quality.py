@@ -101,9 +101,9 @@ def validate_plan_reviews(spark: SparkSession, root: str) -> DataFrame:
     violations."""
     checked = validate_reviews(read_table(spark, root, "plan_reviews"))
     out = job_dir(spark, "validate_plan_reviews", root)
-    result = stored(checked.select("review_id", "violations", "valid"), f"{out}/checked")
+    result = stored(checked.select("review_id", "violations", "valid"), f"{out}/checked", mode="overwrite")
     quarantine = checked.where(~F.col("valid"))
-    publish(quarantine, f"{out}/quarantine")
+    publish(quarantine, f"{out}/quarantine", mode="overwrite")
     return result
 
 

@@ -11,8 +11,13 @@ from carelens.session import checkpoint_root
 
 
 def publish(df: DataFrame, path: str, fmt: str = "parquet",
-            partition_by: Sequence[str] | None = None, mode: str = "overwrite") -> None:
-    """Save a result as files. ``overwrite`` replaces the whole folder on rerun."""
+            partition_by: Sequence[str] | None = None, mode: str = "errorifexists") -> None:
+    """Save a result as files.
+
+    By default an existing folder is an error, so nothing a caller owns is deleted;
+    jobs pass ``mode="overwrite"`` only for their own output folders, which reruns
+    replace.
+    """
     writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":
         writer = writer.option("header", True)
@@ -22,13 +27,14 @@ def publish(df: DataFrame, path: str, fmt: str = "parquet",
 
 
 def stored(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
-           columns: Sequence[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (replacing it) and return the stored table.
+           columns: Sequence[str] | None = None, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return the stored table (``mode`` as in
+    ``publish``).
 
     Reading the written files back cuts the lineage: later actions scan the table
     instead of recomputing the job.
     """
-    publish(df, path, "parquet", partition_by)
+    publish(df, path, "parquet", partition_by, mode)
     out = df.sparkSession.read.parquet(path)
     return out.select(*(columns or df.columns))
 
@@ -43,12 +49,13 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
-    """Overwrite ``path`` with ``df`` even when ``df`` reads ``path`` itself.
+    """Replace the table a job maintains at ``path`` with ``df``, even when ``df`` reads
+    ``path`` itself (a merge of new rows into the stored table).
 
     The new contents are first checkpointed to the session's checkpoint folder, so
     the overwrite never deletes files the result still depends on.
     """
     checkpoint_root(df.sparkSession)
     frozen = df.checkpoint(eager=True)
-    publish(frozen, path, "parquet", partition_by)
+    publish(frozen, path, "parquet", partition_by, mode="overwrite")
     return df.sparkSession.read.parquet(path).select(*df.columns)

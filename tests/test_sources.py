@@ -88,8 +88,8 @@ def test_stack_cohorts_keeps_suppressed_and_skips_absent(spark):
 
 def test_stored_replaces_on_rerun(spark, scratch_dir):
     path = os.path.join(scratch_dir, "table")
-    stored(spark.range(5).withColumn("p", F.col("id") % 2), path, partition_by=["p"])
-    again = stored(spark.range(3).withColumn("p", F.col("id") % 2), path, partition_by=["p"])
+    stored(spark.range(5).withColumn("p", F.col("id") % 2), path, partition_by=["p"], mode="overwrite")
+    again = stored(spark.range(3).withColumn("p", F.col("id") % 2), path, partition_by=["p"], mode="overwrite")
     assert sorted(r["id"] for r in again.collect()) == [0, 1, 2]
 
 
@@ -97,7 +97,7 @@ def test_publish_formats(spark, scratch_dir):
     df = spark.range(3).withColumn("label", F.concat(F.lit("n"), F.col("id").cast("string")))
     for fmt in ("parquet", "csv", "json"):
         path = os.path.join(scratch_dir, fmt)
-        publish(df, path, fmt)
+        publish(df, path, fmt, mode="overwrite")
         reader = spark.read.option("header", True) if fmt == "csv" else spark.read
         assert reader.format(fmt).load(path).count() == 3
 
@@ -107,3 +107,14 @@ def test_query_tables_reregistering_replaces(spark):
     second = query_tables(spark, {"t": spark.range(7)}, "SELECT count(*) AS n FROM t WHERE id >= :lo",
                           {"lo": 2}).collect()[0]["n"]
     assert (first, second) == (3, 5)
+
+
+def test_publish_never_replaces_by_default(spark, scratch_dir):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    path = os.path.join(scratch_dir, "kept")
+    publish(spark.range(2), path)
+    with pytest.raises(AnalysisException):
+        publish(spark.range(3), path)
+    assert spark.read.parquet(path).count() == 2
