@@ -14,9 +14,9 @@ from carelens.operators.reshape import conform_columns, stack_years
 from carelens.operators.versions import merge_latest
 from carelens.functions.text import whole_number
 from carelens.plans.premiums import conform_rates
-from carelens.session import job_dir
+from carelens.session import checkpoint_root, job_dir
 from carelens.sources.schemas import RATE_QUOTES
-from carelens.sources.sinks import read_if_exists, replace_table, stored
+from carelens.sources.sinks import read_if_exists, stored
 from carelens.sources.sql import query_tables
 from carelens.sources.tables import read_table
 
@@ -46,17 +46,34 @@ FROM rate_quotes
 QUOTE_COLUMNS = [f.name for f in RATE_QUOTES.fields]
 
 
+BUCKET_COLUMN = "key_bucket"
+
+
 def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, key: str = "quote_id",
-                     order: str = "loaded_at") -> DataFrame:
+                     order: str = "loaded_at", buckets: int = 64) -> DataFrame:
     """Merge a batch into the keyed table stored at ``path``: latest version per key wins.
 
-    Replaying a batch, or applying batches in another order, gives the same table.
-    The merged result is checkpointed before it replaces the stored files.
+    The table is partitioned by a hash bucket of the key. A merge reads only the
+    buckets the batch touches (partition pruning), checkpoints their merged rows, and
+    replaces just those bucket folders (dynamic partition overwrite), so its cost
+    follows the batch, not the whole table. Replaying a batch, or applying batches in
+    another order, gives the same table. ``buckets`` is fixed for a table's lifetime.
     """
+    columns = batch.columns
+    bucketed = batch.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+    touched = [r[0] for r in bucketed.select(BUCKET_COLUMN).distinct().collect()]
+    if not touched:
+        current = read_if_exists(spark, path)
+        return current.select(*columns) if current is not None else batch
     current = read_if_exists(spark, path)
-    merged = merge_latest(current.select(*batch.columns) if current is not None else None,
-                          batch, key, order)
-    return replace_table(merged, path)
+    if current is not None:
+        current = current.where(F.col(BUCKET_COLUMN).isin(touched)).select(*columns, BUCKET_COLUMN)
+    merged = merge_latest(current, bucketed, key, order)
+    checkpoint_root(spark)
+    frozen = merged.checkpoint(eager=True)
+    (frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET_COLUMN).parquet(path))
+    return spark.read.parquet(path).select(*columns)
 
 
 def upsert_rate_corrections(spark: SparkSession, root: str) -> DataFrame:

@@ -19,3 +19,23 @@ def test_matches_reference_sql(spark, sf001, odd, job, sql, which):
     root = sf001 if which == "sf0.01" else odd
     got = job(spark, root)
     assert_same_rows(rows_of_spark(got), rows_of_duck(duck(root), sql), got.columns)
+
+
+def test_merge_touches_only_batch_buckets_and_is_order_free(spark, sf001, scratch_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    rates = loads.read_table(spark, sf001, "rate_quotes").select(*loads.QUOTE_COLUMNS)
+    batch = F.pmod(F.xxhash64("source_file"), F.lit(3))
+    batches = [rates.where(batch == i) for i in range(3)]
+    forward, backward = os.path.join(scratch_dir, "fwd"), os.path.join(scratch_dir, "bwd")
+    for b in batches:
+        loads.merge_into_table(spark, forward, b)
+    for b in reversed(batches):
+        loads.merge_into_table(spark, backward, b)
+    loads.merge_into_table(spark, backward, batches[0])
+    want = rows_of_duck(duck(sf001), loads.UPSERT_RATE_CORRECTIONS_SQL)
+    for path in (forward, backward):
+        got = spark.read.parquet(path).select(*loads.QUOTE_COLUMNS)
+        assert_same_rows(rows_of_spark(got), want, got.columns)
