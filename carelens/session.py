@@ -61,12 +61,3 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder = configured or f"{output_root(spark)}/_checkpoints"
     sc.setCheckpointDir(folder)
     return (sc.getCheckpointDir() or folder).rstrip("/")
-
-
-def stream_checkpoint(spark: SparkSession, job: str, source: str, sink: str) -> str:
-    """Checkpoint folder of one streaming job from one source into one sink.
-
-    Keyed by both, so a checkpoint is only ever resumed against the sink it wrote.
-    """
-    tag = hashlib.sha1(f"{source.rstrip('/')}|{sink.rstrip('/')}".encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/carelens-streams/{job}/{tag}"

@@ -1,4 +1,4 @@
-"""Writing results: published tables, write-then-read-back, and keyed merges."""
+"""Writing results: published tables and write-then-read-back."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from carelens.session import checkpoint_root
 
 
 def publish(df: DataFrame, path: str, fmt: str = "parquet",
@@ -46,16 +45,3 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
-
-
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
-    """Replace the table a job maintains at ``path`` with ``df``, even when ``df`` reads
-    ``path`` itself (a merge of new rows into the stored table).
-
-    The new contents are first checkpointed to the session's checkpoint folder, so
-    the overwrite never deletes files the result still depends on.
-    """
-    checkpoint_root(df.sparkSession)
-    frozen = df.checkpoint(eager=True)
-    publish(frozen, path, "parquet", partition_by, mode="overwrite")
-    return df.sparkSession.read.parquet(path).select(*df.columns)

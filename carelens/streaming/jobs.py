@@ -11,7 +11,7 @@ from carelens.functions.time import utc_date
 from carelens.operators.events import approx_distinct
 from carelens.plans.events import sensor_hour_aggregate, sensor_readings
 from carelens.plans.loads import QUOTE_COLUMNS, merge_into_table
-from carelens.session import job_dir, stream_checkpoint
+from carelens.session import job_dir
 from carelens.sources.sinks import read_if_exists
 from carelens.streaming.sources import stream_table
 
@@ -19,6 +19,16 @@ EVENT_COLUMNS = ["event_id", "collection", "ts", "received_at", "user", "ad_adve
                  "value", "props", "date"]
 
 
+def stream_paths(spark: SparkSession, job: str, root: str) -> tuple[str, str]:
+    """Table and checkpoint folders of one streaming job over one input.
+
+    The checkpoint sits beside the table it feeds, so the two are kept or removed
+    together and a restart always resumes against the table it wrote.
+    """
+    base = job_dir(spark, job, root)
+    return f"{base}/table", f"{base}/_checkpoint"
+
+
 def drop_redeliveries(stream: DataFrame, arrival: str = "received_at", delay: str = "1 hour") -> DataFrame:
     """Drop redelivered copies of an event.
 
@@ -50,9 +60,8 @@ def ingest_events(stream: DataFrame, path: str, checkpoint: str, delay: str = "1
 
 def ingest_app_events(spark: SparkSession, root: str) -> DataFrame:
     """Run the ingestion over what is available and return the stored collection table."""
-    path = job_dir(spark, "ingest_app_events", root)
-    q = ingest_events(stream_table(spark, root, "app_events"), path,
-                      stream_checkpoint(spark, "ingest_app_events", root, path))
+    path, checkpoint = stream_paths(spark, "ingest_app_events", root)
+    q = ingest_events(stream_table(spark, root, "app_events"), path, checkpoint)
     q.awaitTermination()
     return spark.read.parquet(path).select(*EVENT_COLUMNS)
 
@@ -121,8 +130,7 @@ def open_windows(spark: SparkSession, checkpoint: str, by: list[str] | tuple = (
 def live_event_series(spark: SparkSession, root: str) -> DataFrame:
     """Hourly counts per collection: the windows the stream has emitted as final plus
     those still open at the end of the available input."""
-    path = job_dir(spark, "live_event_series", root)
-    checkpoint = stream_checkpoint(spark, "live_event_series", root, path)
+    path, checkpoint = stream_paths(spark, "live_event_series", root)
     q = live_series(stream_table(spark, root, "app_events"), path, checkpoint)
     q.awaitTermination()
     emitted = read_if_exists(spark, path)
@@ -153,9 +161,8 @@ def live_sensor_means(stream: DataFrame, path: str, checkpoint: str, delay: str
 
 
 def sensor_hourly_means(spark: SparkSession, root: str) -> DataFrame:
-    path = job_dir(spark, "sensor_hourly_means", root)
-    q = live_sensor_means(stream_table(spark, root, "app_events"), path,
-                          stream_checkpoint(spark, "sensor_hourly_means", root, path))
+    path, checkpoint = stream_paths(spark, "sensor_hourly_means", root)
+    q = live_sensor_means(stream_table(spark, root, "app_events"), path, checkpoint)
     q.awaitTermination()
     return spark.read.parquet(path).select("hour", "readings", "avg_temp", "avg_humidity", "avg_light",
                                            "avg_sound")
@@ -176,9 +183,8 @@ def live_user_counts(stream: DataFrame, path: str, checkpoint: str, lg_k: int =
 
 
 def live_user_counts_approx(spark: SparkSession, root: str) -> DataFrame:
-    path = job_dir(spark, "live_user_counts_approx", root)
-    q = live_user_counts(stream_table(spark, root, "app_events"), path,
-                         stream_checkpoint(spark, "live_user_counts_approx", root, path))
+    path, checkpoint = stream_paths(spark, "live_user_counts_approx", root)
+    q = live_user_counts(stream_table(spark, root, "app_events"), path, checkpoint)
     q.awaitTermination()
     return spark.read.parquet(path).select("collection", "day", "users_approx")
 
@@ -198,9 +204,8 @@ def apply_rate_loads(stream: DataFrame, path: str, checkpoint: str,
 
 
 def stream_rate_corrections(spark: SparkSession, root: str) -> DataFrame:
-    path = job_dir(spark, "stream_rate_corrections", root)
-    q = apply_rate_loads(stream_table(spark, root, "rate_quotes"), path,
-                         stream_checkpoint(spark, "stream_rate_corrections", root, path))
+    path, checkpoint = stream_paths(spark, "stream_rate_corrections", root)
+    q = apply_rate_loads(stream_table(spark, root, "rate_quotes"), path, checkpoint)
     q.awaitTermination()
     return spark.read.parquet(path).select(*QUOTE_COLUMNS)
 
