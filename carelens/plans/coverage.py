@@ -51,7 +51,7 @@ def insured_pct(uninsured: Column | str = "uninsured") -> Column:
 
 
 def insured_percent(shares: DataFrame) -> DataFrame:
-    """Insured percentage of every data row (P6)."""
+    """Insured percentage of every data row."""
     return data_rows(shares).select("year", "cohort", "location", "state_code",
                                     insured_pct().alias("insured_pct"))
 
@@ -96,7 +96,7 @@ FROM data_rows
 
 def suppress_unreliable(df: DataFrame, estimate: str, std_err: str, max_rse: float = 0.30,
                         name: str | None = None) -> DataFrame:
-    """Null estimates whose relative standard error exceeds ``max_rse`` (P8).
+    """Null estimates whose relative standard error exceeds ``max_rse``.
 
     A zero estimate with zero error is kept; a null error keeps the value.
     """
@@ -134,7 +134,7 @@ def coverage_columns_of(cohort: Column) -> list[tuple[str, Column]]:
 
 
 def reconcile_shares(df: DataFrame, tolerance: str = "0.01") -> DataFrame:
-    """Check that a row's known shares add up to its total (A13).
+    """Check that a row's known shares add up to its total.
 
     With every share known, ``|total - sum| <= tolerance``; with suppressed shares only
     an excess over the total fails.
@@ -176,7 +176,7 @@ FROM s
 
 
 def attach_state_code(df: DataFrame, states: DataFrame, name_col: str = "location") -> DataFrame:
-    """Add the code of the state whose name equals ``name_col`` (stripped, any case) (J3).
+    """Add the code of the state whose name equals ``name_col`` (stripped, any case).
 
     The state table has one row per state, a fixed and small size, so it is broadcast.
     """
@@ -217,7 +217,7 @@ def state_rows(shares: DataFrame, cohort: str = "all") -> DataFrame:
 
 def insured_trend(shares: DataFrame, states: DataFrame) -> DataFrame:
     """National insured percentage per year: plain mean over states and the mean
-    weighted by state population (A7)."""
+    weighted by state population."""
     rows = state_rows(shares).where(F.col("uninsured").isNotNull()).select(
         "year", "state_code", insured_pct().cast("double").alias("v"))
     pops = states.select("state_code", "population")
@@ -247,7 +247,7 @@ FROM r GROUP BY year
 
 
 def state_trend(shares: DataFrame) -> DataFrame:
-    """Each state's insured percentage per year and its change from the year before (A9).
+    """Each state's insured percentage per year and its change from the year before.
 
     The window is partitioned by state, so each task sees one state's few years.
     """
@@ -271,7 +271,7 @@ FROM r a LEFT JOIN r b ON b.state_code = a.state_code AND b.year = a.year - 1
 
 def insured_map(shares: DataFrame, buckets: int = 5) -> DataFrame:
     """Insured percentage per state and year, min-max scaled within the year to colour
-    buckets, with a ``'Name: 92.00'`` map label (W2, F1)."""
+    buckets, with a ``'Name: 92.00'`` map label."""
     rows = state_rows(shares).select("year", "state_code", strip_ws("location").alias("location"),
                                      insured_pct().alias("insured_pct"))
     scaled = scale_by_group(rows, "insured_pct", ["year"], buckets)
@@ -302,7 +302,7 @@ FROM s
 
 
 def stack_shares(shares: DataFrame) -> DataFrame:
-    """One long table of shares: one row per data row and coverage type (U2).
+    """One long table of shares: one row per data row and coverage type.
 
     Only the ``all`` cohort reports Medicare, so other cohorts give five rows per data
     row; a suppressed share stays a row with a null share.
@@ -357,7 +357,7 @@ FROM r GROUP BY year, state_code
 
 
 def load_shares(shares: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the raw export into clean data rows and note rows with a reason (S4)."""
+    """Split the raw export into clean data rows and note rows with a reason."""
     share_cols = ["employer", "non_group", "medicaid", "medicare", "other_public", "uninsured", "total"]
     clean = data_rows(shares).select("year", "cohort", "location", "state_code", *share_cols)
     reason = (F.when(F.col("footnote").isNotNull(), F.lit("note row"))
@@ -416,7 +416,7 @@ AGE_GROUPS = [("0-18", "age_0_18"), ("19-25", "age_19_25"), ("26-34", "age_26_34
 
 def age_distribution(ages: DataFrame, groups=AGE_GROUPS) -> DataFrame:
     """Population share per location and age group as percentages, in declared order,
-    with each group's share of the location's six shares (P5, W1).
+    with each group's share of the location's six shares.
 
     The location's sum is taken across its own columns, so no window or shuffle is needed.
     """
@@ -452,7 +452,7 @@ FROM l
 def state_profile(states: DataFrame, shares: DataFrame, year: int = 2016,
                   cohort: str = "low_income_adults") -> DataFrame:
     """One row per state with expenditure, 2013 premium, median income and the uninsured
-    share of a cohort matched by state name (J4)."""
+    share of a cohort matched by state name."""
     named = states.withColumn("state_name", strip_ws("state_name"))
     cohort_rows = (shares.where((F.col("cohort") == cohort) & (F.col("year") == year))
                    .groupBy(F.lower(strip_ws("location")).alias("_name"))
@@ -492,7 +492,7 @@ def primary_from_mask(mask: Column | str) -> Column:
 
 def primary_coverage(reports: DataFrame, person: str | list[str] = "person_id") -> DataFrame:
     """One primary coverage per person by fixed priority, and the number of distinct known
-    types (A12).
+    types.
 
     One hash aggregate per person ORs the types into a bit mask, so repeated answers
     count once without a distinct aggregate; a person's many rows combine map-side.

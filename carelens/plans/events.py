@@ -38,7 +38,7 @@ def events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_count(spark: SparkSession, root: str) -> DataFrame:
-    """Events per collection and device family; null devices form their own group (A14)."""
+    """Events per collection and device family; null devices form their own group."""
     return ops.event_count(events(spark, root),
                            ["collection", F.col("user.device_family").alias("device_family")])
 
@@ -50,7 +50,7 @@ FROM app_events GROUP BY ALL
 
 
 def event_sum(spark: SparkSession, root: str) -> DataFrame:
-    """Sum of event values per collection and UTC day (A15)."""
+    """Sum of event values per collection and UTC day."""
     return ops.event_sum(events(spark, root), "value", ["collection", utc_date("ts").alias("day")])
 
 
@@ -62,7 +62,7 @@ FROM ev GROUP BY ALL
 
 
 def event_average(spark: SparkSession, root: str) -> DataFrame:
-    """Mean event value per collection and browser family, skipping events without one (A16)."""
+    """Mean event value per collection and browser family, skipping events without one."""
     return ops.event_average(events(spark, root), "value",
                              ["collection", F.col("user.browser_family").alias("browser_family")])
 
@@ -76,7 +76,7 @@ FROM ev GROUP BY ALL
 
 
 def event_median(spark: SparkSession, root: str) -> DataFrame:
-    """Exact (interpolating) median of the event value per collection (A17).
+    """Exact (interpolating) median of the event value per collection.
 
     Collections without any value still get a row with a null median.
     """
@@ -97,7 +97,7 @@ def event_median_approx(spark: SparkSession, root: str, accuracy: int = 10_000)
 
 
 def event_count_unique(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct users per collection and UTC month (A18)."""
+    """Distinct users per collection and UTC month."""
     out = ops.event_count_unique(events(spark, root), "user.id", ["collection", utc_month("ts").alias("month")])
     return out.withColumnRenamed("unique", "users")
 
@@ -117,7 +117,7 @@ def event_count_unique_approx(spark: SparkSession, root: str, lg_k: int = 14) ->
 
 
 def event_select_unique(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct coordinate pairs with the number of events at each (A19)."""
+    """Distinct coordinate pairs with the number of events at each."""
     pts = with_point(events(spark, root).select("event_id", "coords"))
     return ops.event_select_unique(pts, ["lon", "lat"])
 
@@ -131,7 +131,7 @@ GROUP BY ALL
 
 def event_series(spark: SparkSession, root: str, start: str = "2024-01-01",
                  end: str = "2024-04-01") -> DataFrame:
-    """Daily events and mean value per collection, every day of ``[start, end)`` present (A20)."""
+    """Daily events and mean value per collection, every day of ``[start, end)`` present."""
     lo, hi = date.fromisoformat(start), date.fromisoformat(end)
     return ops.event_series(events(spark, root), "day", lo, hi, by=["collection"], groups=COLLECTIONS,
                             target="value").select("day", "collection", "events", "avg_value")
@@ -151,7 +151,7 @@ FROM d CROSS JOIN c LEFT JOIN a ON a.day = d.day AND a.collection = c.collection
 
 def stacked_series(spark: SparkSession, root: str, start: str = "2024-01-01",
                    end: str = "2024-04-01") -> DataFrame:
-    """Daily events per collection with running lower and upper bounds for stacking (W3)."""
+    """Daily events per collection with running lower and upper bounds for stacking."""
     series = event_series(spark, root, start, end).select("day", "collection", "events")
     stacked = stack_series(series, ["day"], "collection", "events")
     return stacked.select("day", "collection", "events", "lower", "upper")
@@ -213,7 +213,7 @@ UNION ALL SELECT 3, 'purchases', count(*) FILTER (WHERE a AND b AND c)::BIGINT F
 
 def events_within_radius(spark: SparkSession, root: str, lon: float = -122.4, lat: float = 37.8,
                          radius_km: float = 10.0) -> DataFrame:
-    """Events within ``radius_km`` of a point, with their distance in metres (P13)."""
+    """Events within ``radius_km`` of a point, with their distance in metres."""
     pts = with_point(events(spark, root).select("event_id", "collection", "coords"))
     near = filter_radius(pts, (lon, lat), radius_km, "km")
     return distinct_rows(near, ["event_id", "collection", "distance_m"])
@@ -231,7 +231,7 @@ SELECT event_id, collection, distance_m FROM d WHERE distance_m <= 10000
 
 def events_in_timeframe(spark: SparkSession, root: str, end: str = "2024-03-01T00:00:00+00:00",
                         start: str | None = None) -> DataFrame:
-    """Events per collection in ``[start, end)``; start defaults to 14 days before end (P11).
+    """Events per collection in ``[start, end)``; start defaults to 14 days before end.
 
     The time bounds are literals, so the scan reads only matching row groups.
     """
@@ -248,7 +248,7 @@ GROUP BY collection
 
 def events_recent_window(spark: SparkSession, root: str, now: str = "2024-03-15T12:00:00+00:00",
                          days: int = 7) -> DataFrame:
-    """Distinct users and events per collection over the previous ``days`` whole UTC days (P12)."""
+    """Distinct users and events per collection over the previous ``days`` whole UTC days."""
     ev = filter_recent(events(spark, root), "ts", days, "days", now, include_current=False)
     ev = unique_events(ev, "collection", F.col("user.id").alias("user_id"))
     return ev.groupBy("collection").agg(F.count_distinct("user_id").alias("users"),
@@ -263,7 +263,7 @@ GROUP BY collection
 
 
 def filter_event_properties(spark: SparkSession, root: str) -> DataFrame:
-    """User actions of users over 50 that report an error (P10).
+    """User actions of users over 50 that report an error.
 
     The age literal is given as text and cast to the column's type.
     """
@@ -296,7 +296,7 @@ EXTRACTED_PROPERTIES = [
 
 
 def extract_properties(df: DataFrame, source: str, fields=EXTRACTED_PROPERTIES) -> DataFrame:
-    """Typed columns read by path from a JSON text column (F4); props are parsed once."""
+    """Typed columns read by path from a JSON text column; props are parsed once."""
     parsed = df.withColumn("_props", parse_props(source))
     return parsed.select(*[c for c in df.columns if c != source],
                          *[json_value(F.col("_props"), path, kind).alias(name) for name, path, kind in fields])
@@ -330,7 +330,7 @@ DEVICE_LABELS = {"iPhone": "Apple", "iPad": "Apple", "Pixel": "Google", "Galaxy"
 
 
 def map_device_labels(spark: SparkSession, root: str) -> DataFrame:
-    """Events per recoded device label; null devices count as Other (F3)."""
+    """Events per recoded device label; null devices count as Other."""
     ev = unique_events(events(spark, root), F.col("user.device_family").alias("device_family"))
     labelled = ev.select(map_labels("device_family", DEVICE_LABELS, "Other").alias("label"))
     return labelled.groupBy("label").agg(F.count(F.lit(1)).alias("events"))

@@ -261,7 +261,7 @@ FROM current_quotes GROUP BY state_code, rating_area
 
 def plan_options(rates: DataFrame, age: int, state: str, metal: str, lo, hi,
                  years=(2016, 2017), markets=MARKETS) -> DataFrame:
-    """Premiums on offer for one profile per plan year and marketplace (A8).
+    """Premiums on offer for one profile per plan year and marketplace.
 
     Qualifying quotes: whole-number age equal to ``age``, exact state, metal text
     containing ``metal``, premium within ``[lo, hi]``. All year x market rows present.
@@ -307,7 +307,7 @@ FROM cells c
 
 
 def premium_trend_by_policy(rates: DataFrame, tiers=METAL_TIERS) -> DataFrame:
-    """Quotes, priced quotes and mean premium per state, metal tier and plan year (A10)."""
+    """Quotes, priced quotes and mean premium per state, metal tier and plan year."""
     tiered = rates.select("state_code", "plan_year", "tobacco_premium", F.explode(
         matched_categories("metal_level", tiers, "substring", "tier_order", "metal")).alias("t"))
     return tiered.groupBy("state_code", "t.metal", "plan_year").agg(

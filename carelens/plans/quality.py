@@ -67,7 +67,7 @@ REVIEW_RULES = ["name_required", "name_too_short", "email_required", "email_inva
 
 
 def review_violations(df: DataFrame, min_name: int = 5, min_premium: int = 5) -> Column:
-    """Array of the form rules a review breaks, in rule order (P9)."""
+    """Array of the form rules a review breaks, in rule order."""
     def empty(c: str) -> Column:
         t = strip_ws(c)
         return t.isNull() | (F.length(t) == 0)

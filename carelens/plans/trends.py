@@ -26,7 +26,7 @@ def year_domain(spark: SparkSession, first: int, last: int) -> DataFrame:
 
 
 def deaths_by_year(records: DataFrame, first: int = 2006, last: int = 2016) -> DataFrame:
-    """Total deaths per year ``first..last``; a year without known deaths is null (A5)."""
+    """Total deaths per year ``first..last``; a year without known deaths is null."""
     spark = records.sparkSession
     per_year = (records.where(F.col("year").between(first, last))
                 .groupBy("year").agg(F.sum("deaths").alias("deaths")))
@@ -79,7 +79,7 @@ ISSUER_COLUMNS = [(2014, "market_issuers_14"), (2015, "market_issuers_15"), (201
 
 
 def issuers_by_year(filings: DataFrame, columns=ISSUER_COLUMNS, by: list[str] | None = None) -> DataFrame:
-    """Sum of each yearly issuer column, unpivoted to ``(by, year, issuers)`` (A6).
+    """Sum of each yearly issuer column, unpivoted to ``(by, year, issuers)``.
 
     One aggregate sums every column at once; the unpivot is on aggregated rows.
     """
@@ -130,7 +130,7 @@ def latest_claims(spark: SparkSession, root: str, columns: list[str]) -> DataFra
 
 
 def claims_by_year(spark: SparkSession, root: str, first: int = 2013, last: int = 2015) -> DataFrame:
-    """Claims, amount and paid claims per service year (A11)."""
+    """Claims, amount and paid claims per service year."""
     claims = latest_claims(spark, root, ["service_date", "amount", "status"])
     per_year = (claims.withColumn("year", F.year("service_date"))
                 .where(F.col("year").between(first, last))
