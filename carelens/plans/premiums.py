@@ -420,3 +420,45 @@ FROM cells c LEFT JOIN current_quotes q
 GROUP BY c.plan_year, c.metal, c.market
 """
 
+
+
+def premium_change_by_state(spark: SparkSession, root: str, base_year: int = 2016,
+                            year: int = 2017) -> DataFrame:
+    """Change of the mean current tobacco premium per state and metal tier between two plan
+    years, with the quotes behind each mean.
+
+    Tiers match by case-sensitive substring (a quote can count for several). One row per
+    state and tier that has a matching quote in either year; a mean is null when its year
+    has no priced quote, and so is the change.
+    """
+    cur = current_quotes(spark, root, ["state_code", "plan_year", "metal_level", "tobacco_premium"])
+    tiered = (cur.where(F.col("plan_year").isin(base_year, year))
+              .select("state_code", "plan_year", "tobacco_premium", F.explode(
+                  matched_categories("metal_level", METAL_TIERS, "substring", "tier_order", "metal")).alias("t"))
+              .select("state_code", "plan_year", "tobacco_premium", "t.metal"))
+    is_base, is_cur = F.col("plan_year") == base_year, F.col("plan_year") == year
+    agg = tiered.groupBy("state_code", "metal").agg(
+        mean_of("tobacco_premium", is_base).alias(f"avg_{base_year}"),
+        mean_of("tobacco_premium", is_cur).alias(f"avg_{year}"),
+        F.count_if(is_base).alias(f"quotes_{base_year}"), F.count_if(is_cur).alias(f"quotes_{year}"))
+    return agg.withColumn("change", F.col(f"avg_{year}") - F.col(f"avg_{base_year}"))
+
+
+PREMIUM_CHANGE_BY_STATE_SQL = f"""
+WITH {CURRENT_QUOTES_SQL},
+tiers(metal) AS (VALUES ('Bronze'), ('Silver'), ('Gold'), ('Platinum')),
+q AS (SELECT c.state_code, c.plan_year, c.tobacco_premium, t.metal FROM current_quotes c
+      JOIN tiers t ON contains(c.metal_level, t.metal) WHERE c.plan_year IN (2016, 2017))
+SELECT state_code, metal,
+  sum(tobacco_premium) FILTER (WHERE plan_year = 2016)::DOUBLE
+    / nullif(count(tobacco_premium) FILTER (WHERE plan_year = 2016), 0) AS avg_2016,
+  sum(tobacco_premium) FILTER (WHERE plan_year = 2017)::DOUBLE
+    / nullif(count(tobacco_premium) FILTER (WHERE plan_year = 2017), 0) AS avg_2017,
+  count(*) FILTER (WHERE plan_year = 2016)::BIGINT AS quotes_2016,
+  count(*) FILTER (WHERE plan_year = 2017)::BIGINT AS quotes_2017,
+  sum(tobacco_premium) FILTER (WHERE plan_year = 2017)::DOUBLE
+    / nullif(count(tobacco_premium) FILTER (WHERE plan_year = 2017), 0)
+  - sum(tobacco_premium) FILTER (WHERE plan_year = 2016)::DOUBLE
+    / nullif(count(tobacco_premium) FILTER (WHERE plan_year = 2016), 0) AS change
+FROM q GROUP BY state_code, metal
+"""

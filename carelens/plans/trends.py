@@ -212,3 +212,47 @@ SELECT primary_coverage, count(DISTINCT person_id)::BIGINT AS persons, count(*):
 FROM j GROUP BY primary_coverage
 """
 
+
+
+def claims_denial_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of claims denied per state and service year, each claim at its latest
+    submission. Claims without a service date are left out; a null state is its own
+    group."""
+    claims = latest_claims(spark, root, ["state_code", "service_date", "status"])
+    rows = claims.where(F.col("service_date").isNotNull()).select(
+        "state_code", F.year("service_date").alias("year"), F.lower(F.col("status")).alias("status"))
+    agg = rows.groupBy("state_code", "year").agg(F.count(F.lit(1)).alias("claims"),
+                                                 F.count_if(F.col("status") == "denied").alias("denied"))
+    return agg.withColumn("denial_rate", F.col("denied").cast("double") / F.col("claims").cast("double"))
+
+
+CLAIMS_DENIAL_RATE_SQL = f"""
+WITH {LATEST_CLAIMS_SQL}
+SELECT state_code, year(service_date)::INT AS year, count(*)::BIGINT AS claims,
+  count(*) FILTER (WHERE lower(status) = 'denied')::BIGINT AS denied,
+  (count(*) FILTER (WHERE lower(status) = 'denied'))::DOUBLE / count(*)::DOUBLE AS denial_rate
+FROM latest_claims WHERE service_date IS NOT NULL GROUP BY ALL
+"""
+
+
+def mortality_rate_by_state(spark: SparkSession, root: str, per: int = 100_000) -> DataFrame:
+    """Deaths per ``per`` residents for each state and year, repeated records counted once.
+
+    Population comes from the state table (one row per state, so it is broadcast);
+    states without a population or without known deaths get a null rate.
+    """
+    per_state = deaths_by_state_year(spark, root).select("state_code", "year", "deaths")
+    pops = read_table(spark, root, "state_facts").select("state_code", "population")
+    joined = per_state.join(F.broadcast(pops), "state_code", "left")
+    rate = F.when(F.col("population") > 0,
+                  F.col("deaths").cast("double") * F.lit(float(per)) / F.col("population").cast("double"))
+    return joined.select("state_code", "year", "deaths", "population", rate.alias("deaths_per_100k"))
+
+
+MORTALITY_RATE_BY_STATE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM mortality_records),
+s AS (SELECT state_code, year, sum(deaths)::BIGINT AS deaths FROM d WHERE year IS NOT NULL GROUP BY ALL)
+SELECT s.state_code, s.year, s.deaths, f.population,
+  CASE WHEN f.population > 0 THEN s.deaths::DOUBLE * 100000.0 / f.population::DOUBLE END AS deaths_per_100k
+FROM s LEFT JOIN state_facts f ON f.state_code = s.state_code
+"""

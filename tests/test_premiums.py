@@ -13,6 +13,7 @@ CASES = [
     (premiums.rate_preview, premiums.RATE_PREVIEW_SQL),
     (premiums.premium_affordability_by_state, premiums.PREMIUM_AFFORDABILITY_BY_STATE_SQL),
     (premiums.market_metal_exact, premiums.MARKET_METAL_EXACT_SQL),
+    (premiums.premium_change_by_state, premiums.PREMIUM_CHANGE_BY_STATE_SQL),
 ]
 
 

@@ -12,6 +12,8 @@ CASES = [
     (trends.claims_by_year, trends.CLAIMS_BY_YEAR_SQL),
     (trends.claims_monthly_series, trends.CLAIMS_MONTHLY_SERIES_SQL),
     (trends.claims_cost_by_primary_coverage, trends.CLAIMS_COST_BY_PRIMARY_COVERAGE_SQL),
+    (trends.claims_denial_rate, trends.CLAIMS_DENIAL_RATE_SQL),
+    (trends.mortality_rate_by_state, trends.MORTALITY_RATE_BY_STATE_SQL),
 ]
 
 
