@@ -158,7 +158,7 @@ def compare_market_metal(rates: DataFrame, base_year: int = 2016, year: int = 20
         F.count_if(F.col("plan_year") == year).alias(f"quotes_{year}"))
     out = complete_domain(agg.drop("metal_order", "market_order"), cell_domain(spark),
                           ["metal", "market"], {f"quotes_{base_year}": 0, f"quotes_{year}": 0})
-    return out.orderBy("metal_order", "market_order").select(
+    return out.select(
         "metal_order", "metal", "market", f"avg_{base_year}", f"avg_{year}",
         f"quotes_{base_year}", f"quotes_{year}")
 
@@ -279,7 +279,7 @@ def plan_options(rates: DataFrame, age: int, state: str, metal: str, lo, hi,
     domain = domain_frame(spark, [(y, mi + 1, m) for y in years for mi, m in enumerate(markets)],
                           "plan_year int, market_order int, market string")
     out = complete_domain(agg, domain, ["plan_year", "market"], {"n": 0})
-    return out.orderBy("plan_year", "market_order").select(
+    return out.select(
         "plan_year", "market", "n", "min_premium", "avg_premium", "max_premium")
 
 
@@ -403,7 +403,7 @@ def market_metal_exact(spark: SparkSession, root: str, years=(2016, 2017)) -> Da
                                   for mi, m in enumerate(METAL_TIERS) for ki, k in enumerate(MARKETS)],
                           "plan_year int, metal_order int, metal string, market_order int, market string")
     out = complete_domain(agg, domain, ["plan_year", "metal", "market"], {"quotes": 0})
-    return out.orderBy("plan_year", "metal_order", "market_order").select(
+    return out.select(
         "plan_year", "metal", "market", "avg_premium", "quotes")
 
 

@@ -37,7 +37,7 @@ def deaths_trend_report(spark: SparkSession, root: str) -> DataFrame:
     """Deaths per year 2006-2016 tagged with their era, stored as a table."""
     records = distinct_rows(read_table(spark, root, "mortality_records"), ["record_id", "year", "deaths"])
     report = deaths_by_year(records).select("year", era("year", [2010], 2006, 2016).alias("era"), "deaths")
-    return stored(report.orderBy("year"), job_dir(spark, "deaths_trend_report", root), mode="overwrite")
+    return stored(report, job_dir(spark, "deaths_trend_report", root), mode="overwrite")
 
 
 DEATHS_TREND_REPORT_SQL = """
