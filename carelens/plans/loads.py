@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampType
 
 from carelens.operators.reshape import conform_columns, stack_years
-from carelens.operators.versions import merge_latest
+from carelens.operators.versions import latest_rows
 from carelens.functions.text import whole_number
 from carelens.plans.premiums import conform_rates
 from carelens.session import checkpoint_root, job_dir
@@ -50,14 +50,15 @@ BUCKET_COLUMN = "key_bucket"
 
 
 def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, key: str = "quote_id",
-                     order: str = "loaded_at", buckets: int = 64) -> DataFrame:
+                     order: str = "loaded_at", buckets: int = 16) -> DataFrame:
     """Merge a batch into the keyed table stored at ``path``: latest version per key wins.
 
     The table is partitioned by a hash bucket of the key. A merge reads only the
     buckets the batch touches (partition pruning), checkpoints their merged rows, and
     replaces just those bucket folders (dynamic partition overwrite), so its cost
     follows the batch, not the whole table. Replaying a batch, or applying batches in
-    another order, gives the same table. ``buckets`` is fixed for a table's lifetime.
+    another order, gives the same table. ``buckets`` is fixed for a table's lifetime;
+    size it so a bucket holds about a gigabyte of the full table.
     """
     columns = batch.columns
     bucketed = batch.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
@@ -68,7 +69,11 @@ def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, key: str
     current = read_if_exists(spark, path)
     if current is not None:
         current = current.where(F.col(BUCKET_COLUMN).isin(touched)).select(*columns, BUCKET_COLUMN)
-    merged = merge_latest(current, bucketed, key, order)
+    combined = bucketed if current is None else current.unionByName(bucketed)
+    # One exchange on the bucket serves both the latest-version aggregate (grouped by
+    # bucket and key) and the write, so each bucket folder gets a single file.
+    merged = latest_rows(combined.repartition(BUCKET_COLUMN), [BUCKET_COLUMN, key], order,
+                         [*columns, BUCKET_COLUMN])
     checkpoint_root(spark)
     frozen = merged.checkpoint(eager=True)
     (frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
