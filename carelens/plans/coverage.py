@@ -75,15 +75,12 @@ def split_totals(df: DataFrame, location: str = "location",
 
 
 def split_national_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Scope of each data row; national and state rows are also written separately."""
+    """Scope of each data row. The stored table is partitioned by scope, so national and
+    state rows are written as separate outputs (``scope=national`` and ``scope=state``)."""
     tagged = split_totals(data_rows(read_table(spark, root, "coverage_shares"))).select(
         "year", "cohort", "location", "scope")
-    out = job_dir(spark, "split_national_totals", root)
-    result = stored(tagged, f"{out}/all", partition_by=["scope"],
-                    columns=["year", "cohort", "location", "scope"], mode="overwrite")
-    publish(result.where(F.col("scope") == "national"), f"{out}/national", mode="overwrite")
-    publish(result.where(F.col("scope") == "state"), f"{out}/state", mode="overwrite")
-    return result
+    return stored(tagged, job_dir(spark, "split_national_totals", root), partition_by=["scope"],
+                  columns=["year", "cohort", "location", "scope"], mode="overwrite")
 
 
 SPLIT_NATIONAL_TOTALS_SQL = f"""
