@@ -33,3 +33,33 @@ def test_matches_reference_sql(spark, sf001, odd, job, sql, which):
     root = sf001 if which == "sf0.01" else odd
     got = job(spark, root)
     assert_same_rows(rows_of_spark(got), rows_of_duck(duck(root), sql), got.columns)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_approx_median_rank_rule(spark, sf001, odd, which):
+    root = sf001 if which == "sf0.01" else odd
+    got = {r["collection"]: (r["median_value"], r["valued_events"])
+           for r in events.event_median_approx(spark, root).collect()}
+    values = duck(root).execute(f"""WITH {events.EVENTS_SQL}
+        SELECT collection, list(value) FILTER (WHERE value IS NOT NULL) FROM ev GROUP BY collection""").fetchall()
+    assert len(got) == len(values)
+    for collection, vals in values:
+        med, n = got[collection]
+        assert n == len(vals)
+        if not vals:
+            assert med is None
+            continue
+        assert med in vals
+        assert sum(v <= med for v in vals) >= 0.49 * n
+        assert sum(v < med for v in vals) <= 0.51 * n
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_approx_unique_users_within_five_percent(spark, sf001, odd, which):
+    root = sf001 if which == "sf0.01" else odd
+    got = {(r["collection"], r["month"]): r["users_approx"]
+           for r in events.event_count_unique_approx(spark, root).collect()}
+    exact = rows_of_duck(duck(root), events.EVENT_COUNT_UNIQUE_SQL)
+    assert len(got) == len(exact)
+    for collection, month, users in exact:
+        assert abs(got[(collection, month)] - users) <= 0.05 * users

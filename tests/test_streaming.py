@@ -15,10 +15,12 @@ from tests.support import assert_same_rows, duck, rows_of_duck, rows_of_spark
     (jobs.sensor_hourly_means, SENSOR_HOURLY_MEANS_SQL),
     (jobs.stream_rate_corrections, jobs.STREAM_RATE_CORRECTIONS_SQL),
 ], ids=["ingest_app_events", "sensor_hourly_means", "stream_rate_corrections"])
-def test_stream_result_matches_reference_sql(spark, sf001, job, sql):
-    got = job(spark, sf001)
-    assert_same_rows(rows_of_spark(got), rows_of_duck(duck(sf001), sql), got.columns)
-    again = job(spark, sf001)
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_stream_result_matches_reference_sql(spark, sf001, odd, job, sql, which):
+    root = sf001 if which == "sf0.01" else odd
+    got = job(spark, root)
+    assert_same_rows(rows_of_spark(got), rows_of_duck(duck(root), sql), got.columns)
+    again = job(spark, root)
     assert again.count() == got.count()
 
 
