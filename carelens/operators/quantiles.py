@@ -28,14 +28,12 @@ from carelens.session import checkpoint_root
 
 STATE_BROADCAST_ROWS = 100_000
 
-
 def _join_state(vals: DataFrame, state: DataFrame, keys: list[str], state_rows: int) -> DataFrame:
     """Equi-join on the group keys; the state (one row per group and rank) is broadcast
     only while its counted size is small."""
     side = F.broadcast(state) if state_rows <= STATE_BROADCAST_ROWS else state
     return join_null_safe(vals, side, keys)
 
-
 def exact_median(df: DataFrame, groups: Sequence[str], value: str, name: str = "median_value",
                  count_name: str = "valued_events", buckets: int = 1024,
                  finish_at: int = 200_000, max_rounds: int = 64) -> DataFrame:
@@ -50,15 +48,21 @@ def exact_median(df: DataFrame, groups: Sequence[str], value: str, name: str = "
     spark = df.sparkSession
     checkpoint_root(spark)
     vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    vals = vals.checkpoint(eager=True)
     stats = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"),
                                     F.max("_v").alias("_hi"))
+
+    summary = stats.agg(F.max("_n"), F.count(F.lit(1))).collect()[0]
+    largest, state_rows = summary[0] or 0, 2 * summary[1]
     ranks = F.array(F.struct(F.lit(1).alias("_t"), F.floor((F.col("_n") + 1) / 2).alias("_k")),
                     F.struct(F.lit(2).alias("_t"), (F.floor(F.col("_n") / 2) + 1).alias("_k")))
     state = stats.select(*keys, "_n", F.inline(ranks), "_lo", "_hi",
                          F.lit(0).cast("long").alias("_below"), F.col("_n").alias("_cnt"))
-    state = state.checkpoint(eager=True)
-    state_rows = state.count()
+    if largest > finish_at:
+        # Rounds rescan the values and update the state, so both are materialised.
+        vals = vals.checkpoint(eager=True)
+        state = state.checkpoint(eager=True)
+    else:
+        max_rounds = 0
     open_cond = (F.col("_lo") < F.col("_hi")) & (F.col("_cnt") > finish_at)
     for _ in range(max_rounds):
         opened = state.where(open_cond)
