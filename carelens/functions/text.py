@@ -25,23 +25,12 @@ def whole_number(c: Column | str, dtype: str = "int") -> Column:
     return digits.try_cast(dtype)
 
 
-def is_blank(c: Column | str) -> Column:
-    """True when the value is null or empty once stripped."""
-    text = strip_ws(c)
-    return text.isNull() | (F.length(text) == 0)
-
-
 def capitalized(c: Column | str) -> Column:
     """Stripped text with its first letter upper-case and the rest lower-case."""
     text = strip_ws(c)
     return F.concat(F.upper(F.substring(text, 1, 1)), F.lower(F.substring(text, 2, 1 << 30)))
 
 
-def same_name(a: Column | str, b: Column | str) -> Column:
-    """Names equal once stripped, ignoring case (no Unicode normalisation)."""
-    return F.lower(strip_ws(a)) == F.lower(strip_ws(b))
-
-
 def money_text(c: Column | str, scale: int = 2) -> Column:
     """Parse a typed amount such as ``'$1,200.50'`` or ``'412 per month'``.
 

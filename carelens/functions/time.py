@@ -34,10 +34,6 @@ def utc_hour(ts: Column | str) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
 
 
-def month_start(d: Column | str) -> Column:
-    return F.trunc(as_col(d), "month")
-
-
 def as_utc(value: datetime | str) -> datetime:
     """A timezone-aware UTC datetime from an ISO string or datetime (naive means UTC)."""
     if isinstance(value, str):

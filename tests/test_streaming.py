@@ -2,7 +2,6 @@ import os
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from carelens.plans.events import SENSOR_HOURLY_MEANS_SQL
 from carelens.streaming import jobs
