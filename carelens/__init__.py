@@ -11,8 +11,8 @@ The package is organised by role:
   is a folder holding one ``<table>.parquet`` per input table, and returns a DataFrame.
 * ``carelens.streaming`` holds the Structured Streaming jobs over the event and rate feeds.
 
-Everything runs as Spark SQL expressions planned by Catalyst; no operator collects rows
-to the driver.
+Everything runs as Spark SQL expressions planned by Catalyst; no operator brings table
+rows to the driver.
 """
 
 __version__ = "0.1.0"

@@ -1 +1 @@
-"""DataFrame -> DataFrame building blocks. None of them collects rows to the driver."""
+"""DataFrame -> DataFrame building blocks. None of them brings table rows to the driver."""
