@@ -585,3 +585,43 @@ SELECT regexp_replace(location, '^\\s+|\\s+$', '', 'g') AS location, state_code,
   non_group, medicaid, medicare, other_public, uninsured, total, uninsured_se, footnote
 FROM coverage_shares WHERE total IS NOT NULL
 """
+
+
+def coverage_change_by_income(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted uninsured share per state, income band and survey year from person-level
+    answers, with its change from the survey year before.
+
+    A respondent is a person in a survey year: smallest known state and income band,
+    largest weight, and the primary coverage of its answers; respondents missing any of
+    these are left out. ``change`` is null unless the previous year has a row.
+    """
+    answers = read_table(spark, root, "coverage_responses").select(
+        "person_id", "survey_year", "state_code", "income_band", "weight", "coverage")
+    respondents = answers.groupBy("person_id", "survey_year").agg(
+        F.min("state_code").alias("state_code"), F.min("income_band").alias("income_band"),
+        F.max("weight").alias("weight"), F.bit_or(coverage_mask("coverage")).alias("_mask"))
+    kept = (respondents.withColumn("coverage", primary_from_mask("_mask"))
+            .where(F.col("state_code").isNotNull() & F.col("income_band").isNotNull()
+                   & F.col("weight").isNotNull() & F.col("coverage").isNotNull()))
+    cells = kept.groupBy("state_code", "income_band", "survey_year").agg(
+        F.count(F.lit(1)).alias("respondents"),
+        F.sum(F.when(F.col("coverage") == "Uninsured", F.col("weight")).otherwise(0)).alias("_u"),
+        F.sum("weight").alias("_w"))
+    cells = cells.withColumn("uninsured_share", F.col("_u").cast("double") / F.col("_w").cast("double"))
+    change = change_from_previous(cells, ["state_code", "income_band"], "survey_year", "uninsured_share")
+    return cells.select("state_code", "income_band", "survey_year", "respondents", "uninsured_share", change)
+
+
+COVERAGE_CHANGE_BY_INCOME_SQL = f"""
+WITH r AS (SELECT person_id, survey_year, min(state_code) AS state_code, min(income_band) AS income_band,
+             max(weight) AS weight, min({COVERAGE_RANK_SQL}) AS rk FROM coverage_responses GROUP BY ALL),
+k AS (SELECT * FROM r WHERE state_code IS NOT NULL AND income_band IS NOT NULL AND weight IS NOT NULL
+      AND rk IS NOT NULL),
+c AS (SELECT state_code, income_band, survey_year, count(*)::BIGINT AS respondents,
+  sum(CASE WHEN rk = 6 THEN weight ELSE 0 END)::DOUBLE / sum(weight)::DOUBLE AS uninsured_share
+  FROM k GROUP BY ALL)
+SELECT a.state_code, a.income_band, a.survey_year, a.respondents, a.uninsured_share,
+  a.uninsured_share - b.uninsured_share AS change
+FROM c a LEFT JOIN c b ON b.state_code = a.state_code AND b.income_band = a.income_band
+  AND b.survey_year = a.survey_year - 1
+"""

@@ -462,3 +462,40 @@ SELECT state_code, metal,
     / nullif(count(tobacco_premium) FILTER (WHERE plan_year = 2016), 0) AS change
 FROM q GROUP BY state_code, metal
 """
+
+
+def premium_spread_by_rating_area(spark: SparkSession, root: str, metal: str = "Silver") -> DataFrame:
+    """Spread between the cheapest and the dearest current premium of one metal tier per
+    state, rating area and age band: how much shopping around can save.
+
+    Quotes count when their metal text contains ``metal`` (case-sensitive), their age is a
+    whole number inside a band and their premium is known. ``spread_pct`` is the spread
+    as a percentage of the cheapest premium, null when that is 0.
+    """
+    cur = current_quotes(spark, root, ["state_code", "rating_area", "metal_level", "age", "tobacco_premium"])
+    rows = (cur.where(F.col("metal_level").contains(metal) & F.col("tobacco_premium").isNotNull())
+            .select("state_code", "rating_area", age_band(whole_number("age")).alias("band"), "tobacco_premium")
+            .where(F.col("band").isNotNull()))
+    agg = rows.groupBy("state_code", "rating_area", "band").agg(
+        F.count(F.lit(1)).alias("quotes"), F.min("tobacco_premium").alias("min_premium"),
+        F.max("tobacco_premium").alias("max_premium"))
+    spread = F.col("max_premium") - F.col("min_premium")
+    return agg.select("state_code", "rating_area", "band", "quotes", "min_premium", "max_premium",
+                      spread.alias("spread"),
+                      F.when(F.col("min_premium") != 0, F.lit(100.0) * spread.cast("double")
+                             / F.col("min_premium").cast("double")).alias("spread_pct"))
+
+
+PREMIUM_SPREAD_BY_RATING_AREA_SQL = f"""
+WITH {CURRENT_QUOTES_SQL},
+q AS (SELECT state_code, rating_area, tobacco_premium, {AGE_SQL} AS a FROM current_quotes
+      WHERE contains(metal_level, 'Silver') AND tobacco_premium IS NOT NULL),
+b AS (SELECT *, CASE WHEN a BETWEEN 20 AND 29 THEN '20-29' WHEN a BETWEEN 30 AND 39 THEN '30-39'
+  WHEN a BETWEEN 40 AND 49 THEN '40-49' WHEN a BETWEEN 50 AND 59 THEN '50-59' WHEN a >= 60 THEN '60+' END AS band
+  FROM q)
+SELECT state_code, rating_area, band, count(*)::BIGINT AS quotes, min(tobacco_premium) AS min_premium,
+  max(tobacco_premium) AS max_premium, max(tobacco_premium) - min(tobacco_premium) AS spread,
+  CASE WHEN min(tobacco_premium) <> 0 THEN 100.0 * (max(tobacco_premium) - min(tobacco_premium))::DOUBLE
+       / min(tobacco_premium)::DOUBLE END AS spread_pct
+FROM b WHERE band IS NOT NULL GROUP BY ALL
+"""

@@ -14,6 +14,7 @@ CASES = [
     (premiums.premium_affordability_by_state, premiums.PREMIUM_AFFORDABILITY_BY_STATE_SQL),
     (premiums.market_metal_exact, premiums.MARKET_METAL_EXACT_SQL),
     (premiums.premium_change_by_state, premiums.PREMIUM_CHANGE_BY_STATE_SQL),
+    (premiums.premium_spread_by_rating_area, premiums.PREMIUM_SPREAD_BY_RATING_AREA_SQL),
 ]
 
 

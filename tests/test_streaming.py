@@ -93,3 +93,18 @@ def test_live_series_with_values_matches_batch_over_on_time_events(spark, sf001,
     assert all(r["valued_events"] <= r["events"] for r in rows)
     assert all(r["avg_value"] is None or abs(r["avg_value"] * r["valued_events"] - r["total_value"]) < 1e-6
                for r in rows)
+
+
+def test_ingest_ignores_replayed_files(spark, sf001, scratch_dir):
+    import shutil
+
+    feed = os.path.join(scratch_dir, "feed")
+    _split_events(spark, sf001, feed, parts=3)
+    out, ck = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "ck")
+    jobs.ingest_events(stream_folder(spark, feed, "app_events"), out, ck).awaitTermination()
+    before = spark.read.parquet(out).count()
+    shutil.copy(os.path.join(feed, "part-000.parquet"), os.path.join(feed, "part-999.parquet"))
+    jobs.ingest_events(stream_folder(spark, feed, "app_events"), out, ck).awaitTermination()
+    got = spark.read.parquet(out).select(*jobs.EVENT_COLUMNS)
+    assert got.count() == before
+    assert_same_rows(rows_of_spark(got), rows_of_duck(duck(sf001), jobs.INGEST_APP_EVENTS_SQL), got.columns)
