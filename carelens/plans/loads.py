@@ -49,7 +49,7 @@ QUOTE_COLUMNS = [f.name for f in RATE_QUOTES.fields]
 BUCKET_COLUMN = "key_bucket"
 
 
-def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, key: str = "quote_id",
+def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, key: str | list[str] = "quote_id",
                      order: str = "loaded_at", buckets: int = 16) -> DataFrame:
     """Merge a batch into the keyed table stored at ``path``: latest version per key wins.
 
@@ -61,7 +61,9 @@ def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, key: str
     size it so a bucket holds about a gigabyte of the full table.
     """
     columns = batch.columns
-    bucketed = batch.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+    keys = [key] if isinstance(key, str) else list(key)
+    bucketed = batch.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(*[F.col(k) for k in keys]),
+                                                      F.lit(buckets)).cast("int"))
     touched = [r[0] for r in bucketed.select(BUCKET_COLUMN).distinct().collect()]
     if not touched:
         current = read_if_exists(spark, path)
@@ -72,7 +74,7 @@ def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, key: str
     combined = bucketed if current is None else current.unionByName(bucketed)
     # One exchange on the bucket serves both the latest-version aggregate (grouped by
     # bucket and key) and the write, so each bucket folder gets a single file.
-    merged = latest_rows(combined.repartition(BUCKET_COLUMN), [BUCKET_COLUMN, key], order,
+    merged = latest_rows(combined.repartition(BUCKET_COLUMN), [BUCKET_COLUMN, *keys], order,
                          [*columns, BUCKET_COLUMN])
     checkpoint_root(spark)
     frozen = merged.checkpoint(eager=True)

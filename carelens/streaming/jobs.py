@@ -142,21 +142,32 @@ def live_event_series(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def complete_to_table(batch: DataFrame, path: str) -> None:
-    batch.write.mode("overwrite").parquet(path)
+BATCH_COLUMN = "micro_batch"
+
+
+def upsert_groups(batch: DataFrame, batch_id: int, path: str, keys: list[str]) -> None:
+    """Merge the groups a micro-batch changed into the keyed result table at ``path``.
+
+    Rows carry their micro-batch id and the latest one wins, so a batch replayed after a
+    failure rewrites the same values; only the buckets holding changed groups are
+    rewritten.
+    """
+    stamped = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+    merge_into_table(batch.sparkSession, path, stamped, keys, BATCH_COLUMN)
 
 
 def live_sensor_means(stream: DataFrame, path: str, checkpoint: str, delay: str = "1 hour",
                       trigger: dict | None = None) -> StreamingQuery:
-    """Hourly sensor means kept current, all arrivals included (complete output).
+    """Hourly sensor means kept current, all arrivals included.
 
-    State is one running aggregate per hour; each micro-batch rewrites the table.
+    State is one running aggregate per hour; each micro-batch merges only the hours it
+    changed into the table (update output).
     """
     readings = drop_redeliveries(sensor_readings(stream.where(F.col("collection") == "sensor_readings")),
                                  delay=delay)
     agg = sensor_hour_aggregate(readings)
-    return (agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, _id: complete_to_table(df, path))
+    return (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda df, batch_id: upsert_groups(df, batch_id, path, ["hour"]))
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
@@ -173,12 +184,13 @@ def live_user_counts(stream: DataFrame, path: str, checkpoint: str, lg_k: int =
     """Approximate distinct users per collection and UTC day, kept current.
 
     Each group keeps one HyperLogLog sketch, so state is bounded and redeliveries
-    change nothing; no event is dropped for lateness.
+    change nothing; no event is dropped for lateness. Each micro-batch merges only the
+    groups it changed into the table (update output).
     """
     agg = (stream.groupBy("collection", utc_date("ts").alias("day"))
            .agg(approx_distinct("user.id", lg_k).alias("users_approx")))
-    return (agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, _id: complete_to_table(df, path))
+    return (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda df, batch_id: upsert_groups(df, batch_id, path, ["collection", "day"]))
             .trigger(**(trigger or {"availableNow": True})).start())
 
 

@@ -108,3 +108,17 @@ def test_ingest_ignores_replayed_files(spark, sf001, scratch_dir):
     got = spark.read.parquet(out).select(*jobs.EVENT_COLUMNS)
     assert got.count() == before
     assert_same_rows(rows_of_spark(got), rows_of_duck(duck(sf001), jobs.INGEST_APP_EVENTS_SQL), got.columns)
+
+
+def test_sensor_means_over_many_batches_and_a_restart(spark, sf001, scratch_dir):
+    feed = os.path.join(scratch_dir, "feed")
+    _split_events(spark, sf001, feed, parts=4)
+    out, ck = os.path.join(scratch_dir, "means"), os.path.join(scratch_dir, "ck")
+    first = jobs.live_sensor_means(stream_folder(spark, feed, "app_events", 1), out, ck,
+                                   trigger={"processingTime": "0 seconds"})
+    while first.lastProgress is None or first.lastProgress["numInputRows"] == 0:
+        first.awaitTermination(0.5)
+    first.stop()
+    jobs.live_sensor_means(stream_folder(spark, feed, "app_events", 1), out, ck).awaitTermination()
+    got = spark.read.parquet(out).select("hour", "readings", "avg_temp", "avg_humidity", "avg_light", "avg_sound")
+    assert_same_rows(rows_of_spark(got), rows_of_duck(duck(sf001), SENSOR_HOURLY_MEANS_SQL), got.columns)
