@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from carelens.functions.labels import era
 from carelens.operators.reshape import complete_domain, unpivot_columns
 from carelens.operators.versions import distinct_rows, latest_rows
+from carelens.operators.windows import change_from_previous
 from carelens.plans.coverage import primary_coverage
 from carelens.session import job_dir
 from carelens.sources.sinks import stored
@@ -256,3 +257,27 @@ SELECT s.state_code, s.year, s.deaths, f.population,
   CASE WHEN f.population > 0 THEN s.deaths::DOUBLE * 100000.0 / f.population::DOUBLE END AS deaths_per_100k
 FROM s LEFT JOIN state_facts f ON f.state_code = s.state_code
 """
+
+
+def issuer_entry_exit(spark: SparkSession, root: str) -> DataFrame:
+    """States and markets whose issuer total rose or fell from one filing year to the next.
+
+    ``change`` is this year's total minus last year's; rows with no earlier year, a null
+    total or no change are left out. ``direction`` is ``entry`` for a rise, ``exit`` for
+    a fall.
+    """
+    totals = issuers_by_state_year(spark, root)
+    change = change_from_previous(totals, ["state_code", "market"], "year", "issuers")
+    moved = totals.select("state_code", "market", "year", "issuers", change).where(
+        F.col("change").isNotNull() & (F.col("change") != 0))
+    return moved.withColumn("direction", F.when(F.col("change") > 0, "entry").otherwise("exit"))
+
+
+ISSUER_ENTRY_EXIT_SQL = f"""
+WITH t AS ({ISSUERS_BY_STATE_YEAR_SQL}),
+c AS (SELECT a.state_code, a.market, a.year, a.issuers, a.issuers - b.issuers AS change
+      FROM t a JOIN t b ON b.state_code = a.state_code AND b.market = a.market AND b.year = a.year - 1)
+SELECT state_code, market, year, issuers, change,
+  CASE WHEN change > 0 THEN 'entry' ELSE 'exit' END AS direction
+FROM c WHERE change IS NOT NULL AND change <> 0
+"""

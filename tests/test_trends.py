@@ -14,6 +14,7 @@ CASES = [
     (trends.claims_cost_by_primary_coverage, trends.CLAIMS_COST_BY_PRIMARY_COVERAGE_SQL),
     (trends.claims_denial_rate, trends.CLAIMS_DENIAL_RATE_SQL),
     (trends.mortality_rate_by_state, trends.MORTALITY_RATE_BY_STATE_SQL),
+    (trends.issuer_entry_exit, trends.ISSUER_ENTRY_EXIT_SQL),
 ]
 
 
