@@ -20,6 +20,7 @@ MODULES = ["carelens.plans.premiums", "carelens.plans.coverage", "carelens.plans
 
 
 def find_job(name: str):
+    """The job function called ``name`` in the plan and streaming modules."""
     for module_name in MODULES:
         job = getattr(importlib.import_module(module_name), name, None)
         if callable(job):
@@ -28,6 +29,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and print (and optionally save) its result."""
     parser = argparse.ArgumentParser(prog="python -m carelens", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job")

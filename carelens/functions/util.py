@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def as_col(c: Column | str) -> Column:
+    """A Column from a column name or a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 

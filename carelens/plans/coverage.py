@@ -57,6 +57,7 @@ def insured_percent(shares: DataFrame) -> DataFrame:
 
 
 def insured_percent_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Insured percentage of every place, cohort and year of the coverage export."""
     return insured_percent(read_table(spark, root, "coverage_shares"))
 
 
@@ -105,6 +106,7 @@ def suppress_unreliable(df: DataFrame, estimate: str, std_err: str, max_rse: flo
 
 
 def suppress_unreliable_shares(spark: SparkSession, root: str, max_rse: float = 0.30) -> DataFrame:
+    """Uninsured shares with estimates whose relative standard error exceeds ``max_rse`` nulled."""
     rows = data_rows(read_table(spark, root, "coverage_shares"))
     return suppress_unreliable(rows, "uninsured", "uninsured_se", max_rse).select(
         "year", "cohort", "location", "uninsured", "uninsured_se", "uninsured_reliable", "suppressed")
@@ -151,6 +153,7 @@ def reconcile_shares(df: DataFrame, tolerance: str = "0.01") -> DataFrame:
 
 
 def reconcile_coverage_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each export row's coverage shares add up to its total, allowing for rounding and suppressed cells."""
     return reconcile_shares(data_rows(read_table(spark, root, "coverage_shares")))
 
 
@@ -227,6 +230,7 @@ def insured_trend(shares: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def insured_trend_national(spark: SparkSession, root: str) -> DataFrame:
+    """National insured percentage per year, as the plain mean of states and weighted by population."""
     return insured_trend(read_table(spark, root, "coverage_shares"),
                          read_table(spark, root, "state_facts"))
 
@@ -254,6 +258,7 @@ def state_trend(shares: DataFrame) -> DataFrame:
 
 
 def state_insured_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Each state's insured percentage per year with the change from the year before."""
     return state_trend(read_table(spark, root, "coverage_shares"))
 
 
@@ -311,6 +316,7 @@ def stack_shares(shares: DataFrame) -> DataFrame:
 
 
 def stack_cohort_shares(spark: SparkSession, root: str) -> DataFrame:
+    """One long table of coverage shares over all cohorts and years."""
     return stack_shares(read_table(spark, root, "coverage_shares"))
 
 
@@ -337,6 +343,7 @@ def gap_between_cohorts(shares: DataFrame, first: str = "men", second: str = "wo
 
 
 def coverage_gap_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Women's minus men's uninsured share per state and year."""
     return gap_between_cohorts(read_table(spark, root, "coverage_shares")).select(
         "year", "state_code", "uninsured_men", "uninsured_women", "gap")
 
@@ -391,6 +398,7 @@ def state_indicators(states: DataFrame) -> DataFrame:
 
 
 def load_state_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """The state measures as one long table tagged by indicator name."""
     return state_indicators(read_table(spark, root, "state_facts"))
 
 
@@ -427,6 +435,7 @@ def age_distribution(ages: DataFrame, groups=AGE_GROUPS) -> DataFrame:
 
 
 def age_distribution_pie(spark: SparkSession, root: str) -> DataFrame:
+    """Population share per location and age group as percentages, in declared group order."""
     return age_distribution(read_table(spark, root, "age_shares"))
 
 
@@ -460,6 +469,7 @@ def state_profile(states: DataFrame, shares: DataFrame, year: int = 2016,
 
 
 def state_profile_page(spark: SparkSession, root: str, year: int = 2016) -> DataFrame:
+    """One row per state with expenditure, 2013 premium, median income and low-income adults' uninsured share."""
     return state_profile(read_table(spark, root, "state_facts"),
                          read_table(spark, root, "coverage_shares"), year)
 
@@ -501,6 +511,7 @@ def primary_coverage(reports: DataFrame, person: str | list[str] = "person_id")
 
 
 def primary_coverage_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """One primary coverage type per surveyed person, by fixed priority."""
     return primary_coverage(read_table(spark, root, "coverage_responses").select("person_id", "coverage"))
 
 
@@ -544,6 +555,7 @@ def share_within(cells: DataFrame, weight: str, within: list[str]) -> DataFrame:
 
 
 def coverage_shares_from_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted share of respondents by primary coverage per state and survey year."""
     return coverage_shares_from_answers(read_table(spark, root, "coverage_responses").select(
         "person_id", "survey_year", "state_code", "weight", "coverage"))
 

@@ -34,6 +34,7 @@ ev AS (SELECT DISTINCT * REPLACE (CASE WHEN json_valid(props) THEN props END AS
 
 
 def events(spark: SparkSession, root: str) -> DataFrame:
+    """The raw event table (copies included; each measure removes them itself)."""
     return read_table(spark, root, "app_events")
 
 
@@ -303,6 +304,7 @@ def extract_properties(df: DataFrame, source: str, fields=EXTRACTED_PROPERTIES)
 
 
 def extract_event_properties(spark: SparkSession, root: str) -> DataFrame:
+    """Typed columns read from nested and oddly named JSON properties, one row per event."""
     ev = extract_properties(events(spark, root).select("event_id", "props"), "props")
     return distinct_rows(ev, ev.columns)
 
@@ -427,12 +429,14 @@ def sensor_readings(ev: DataFrame) -> DataFrame:
 
 
 def sensor_means(ev: DataFrame) -> DataFrame:
+    """Hourly sensor means over sensor events, one reading per event."""
     readings = distinct_rows(sensor_readings(ev).drop("received_at"),
                              ["event_id", "hour", "temp", "humidity", "light", "sound"])
     return sensor_hour_aggregate(readings)
 
 
 def sensor_hour_aggregate(readings: DataFrame) -> DataFrame:
+    """Readings per hour and the mean of each measure over the readings that have it."""
     return readings.groupBy("hour").agg(
         F.count(F.lit(1)).alias("readings"),
         *[mean_of(k).alias(f"avg_{k}") for k in ("temp", "humidity", "light", "sound")])

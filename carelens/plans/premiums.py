@@ -136,6 +136,7 @@ def metal_market_cells(metal: str = "metal_level", market: str = "market_place",
 
 
 def cell_domain(spark: SparkSession) -> DataFrame:
+    """The eight metal tier x marketplace cells in report order."""
     rows = [(mi + 1, m, ki + 1, k) for mi, m in enumerate(METAL_TIERS) for ki, k in enumerate(MARKETS)]
     return domain_frame(spark, rows, "metal_order int, metal string, market_order int, market string")
 
@@ -247,6 +248,7 @@ def premium_by_rating_area(rates: DataFrame) -> DataFrame:
 
 
 def rating_area_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Highest premium, county entries and quotes per state and rating area, over current quotes."""
     cur = current_quotes(spark, root, ["state_code", "rating_area", "counties", "tobacco_premium"])
     return premium_by_rating_area(cur)
 
@@ -316,6 +318,7 @@ def premium_trend_by_policy(rates: DataFrame, tiers=METAL_TIERS) -> DataFrame:
 
 
 def policy_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Mean premium by state, metal tier and plan year, for insurers comparing policy types."""
     cur = current_quotes(spark, root, ["state_code", "plan_year", "metal_level", "tobacco_premium"])
     return premium_trend_by_policy(cur).select("state_code", "metal", "plan_year", "quotes", "n",
                                                "avg_premium")
@@ -374,6 +377,7 @@ def premium_affordability(rates: DataFrame, states: DataFrame, year: int = 2017)
 
 
 def premium_affordability_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly 2017 premium per state against median income and the 2013 average premium."""
     cur = current_quotes(spark, root, ["state_code", "plan_year", "individual_rate"])
     return premium_affordability(cur, read_table(spark, root, "state_facts"), 2017)
 

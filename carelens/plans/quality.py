@@ -40,6 +40,7 @@ def rate_quality(rates: DataFrame) -> DataFrame:
 
 
 def rate_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Data quality counts per source file of raw rate quotes."""
     return rate_quality(read_table(spark, root, "rate_quotes"))
 
 
@@ -134,6 +135,7 @@ def review_metals(reviews: DataFrame) -> DataFrame:
 
 
 def review_metal_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Review counts and mean stated monthly premium per metal level."""
     return review_metals(read_table(spark, root, "plan_reviews"))
 
 

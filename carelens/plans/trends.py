@@ -23,6 +23,7 @@ from carelens.sources.tables import read_table
 
 
 def year_domain(spark: SparkSession, first: int, last: int) -> DataFrame:
+    """One row per year from ``first`` to ``last``."""
     return spark.range(first, last + 1).select(F.col("id").cast("int").alias("year"))
 
 
@@ -91,6 +92,7 @@ def issuers_by_year(filings: DataFrame, columns=ISSUER_COLUMNS, by: list[str] |
 
 
 def issuers_trend_report(spark: SparkSession, root: str) -> DataFrame:
+    """Total market issuer count for each filing year 2014-2016."""
     return issuers_by_year(read_table(spark, root, "issuer_filings"))
 
 
@@ -102,6 +104,7 @@ UNION ALL SELECT 2016, sum(market_issuers_16)::BIGINT FROM issuer_filings
 
 
 def issuers_by_state_year(spark: SparkSession, root: str) -> DataFrame:
+    """Market issuer totals per state, market (case and padding ignored) and year."""
     filings = read_table(spark, root, "issuer_filings").withColumn(
         "market", F.lower(F.regexp_replace("market", r"^\s+|\s+$", "")))
     return issuers_by_year(filings, by=["state_code", "market"])

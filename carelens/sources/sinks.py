@@ -39,6 +39,7 @@ def stored(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing is stored there yet."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as err:

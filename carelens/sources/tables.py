@@ -8,6 +8,7 @@ from carelens.sources.schemas import TABLES
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -172,6 +172,7 @@ def live_sensor_means(stream: DataFrame, path: str, checkpoint: str, delay: str
 
 
 def sensor_hourly_means(spark: SparkSession, root: str) -> DataFrame:
+    """Run the sensor-means stream over what is available and return its table."""
     path, checkpoint = stream_paths(spark, "sensor_hourly_means", root)
     q = live_sensor_means(stream_table(spark, root, "app_events"), path, checkpoint)
     q.awaitTermination()
@@ -195,6 +196,7 @@ def live_user_counts(stream: DataFrame, path: str, checkpoint: str, lg_k: int =
 
 
 def live_user_counts_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Run the daily-users stream over what is available and return its table."""
     path, checkpoint = stream_paths(spark, "live_user_counts_approx", root)
     q = live_user_counts(stream_table(spark, root, "app_events"), path, checkpoint)
     q.awaitTermination()
@@ -216,6 +218,7 @@ def apply_rate_loads(stream: DataFrame, path: str, checkpoint: str,
 
 
 def stream_rate_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Run the rate-load stream into the current-quotes table and return it."""
     path, checkpoint = stream_paths(spark, "stream_rate_corrections", root)
     q = apply_rate_loads(stream_table(spark, root, "rate_quotes"), path, checkpoint)
     q.awaitTermination()
