@@ -16,7 +16,7 @@ from carelens.functions.labels import era
 from carelens.operators.reshape import complete_domain, unpivot_columns
 from carelens.operators.versions import distinct_rows, latest_rows
 from carelens.operators.windows import change_from_previous
-from carelens.plans.coverage import primary_coverage
+from carelens.plans.coverage import coverage_mask, primary_coverage, primary_from_mask
 from carelens.session import job_dir
 from carelens.sources.sinks import stored
 from carelens.sources.tables import read_table
@@ -284,3 +284,53 @@ SELECT state_code, market, year, issuers, change,
   CASE WHEN change > 0 THEN 'entry' ELSE 'exit' END AS direction
 FROM c WHERE change IS NOT NULL AND change <> 0
 """
+
+
+def claims_per_insured_person(spark: SparkSession, root: str) -> DataFrame:
+    """Claims and spending per insured respondent by state, survey year and coverage type.
+
+    A respondent is a person in a survey year (smallest known state, primary coverage by
+    priority); insured means a known primary coverage other than Uninsured. Claims, each
+    at its latest submission, belong to the respondent of the same person and the
+    calendar year of their service date. Claims are reduced to one row per person and
+    year before the join, so a person with very many claims is one row.
+    """
+    claims = latest_claims(spark, root, ["person_id", "service_date", "amount"])
+    per_person_year = (claims.where(F.col("service_date").isNotNull())
+                       .groupBy("person_id", F.year("service_date").alias("survey_year"))
+                       .agg(F.count(F.lit(1)).alias("claims"), F.sum("amount").alias("amount")))
+    answers = read_table(spark, root, "coverage_responses").select(
+        "person_id", "survey_year", "state_code", "coverage")
+    respondents = answers.groupBy("person_id", "survey_year").agg(
+        F.min("state_code").alias("state_code"), F.bit_or(coverage_mask("coverage")).alias("_mask"))
+    insured = (respondents.withColumn("coverage", primary_from_mask("_mask"))
+               .where(F.col("state_code").isNotNull() & F.col("coverage").isNotNull()
+                      & (F.col("coverage") != "Uninsured")))
+    joined = insured.join(per_person_year, ["person_id", "survey_year"], "left")
+    out = joined.groupBy("state_code", "survey_year", "coverage").agg(
+        F.count(F.lit(1)).alias("respondents"), F.count("claims").alias("claimants"),
+        F.coalesce(F.sum("claims"), F.lit(0)).alias("claims"),
+        F.sum("amount").cast("decimal(22,2)").alias("amount"))
+    return out.withColumn("amount_per_respondent",
+                          F.col("amount").cast("double") / F.col("respondents").cast("double"))
+
+
+CLAIMS_PER_INSURED_PERSON_SQL = f"""
+WITH {LATEST_CLAIMS_SQL},
+c AS (SELECT person_id, year(service_date) AS survey_year, count(*) AS claims, sum(amount) AS amount
+      FROM latest_claims WHERE service_date IS NOT NULL GROUP BY ALL),
+r AS (SELECT person_id, survey_year, min(state_code) AS state_code,
+        min(CASE replace(lower(regexp_replace(coverage, '^\\s+|\\s+$', '', 'g')), ' ', '-')
+          WHEN 'medicaid' THEN 1 WHEN 'medicare' THEN 2 WHEN 'employer' THEN 3 WHEN 'other-public' THEN 4
+          WHEN 'non-group' THEN 5 WHEN 'uninsured' THEN 6 END) AS rk
+      FROM coverage_responses GROUP BY ALL),
+i AS (SELECT person_id, survey_year, state_code, CASE rk WHEN 1 THEN 'Medicaid' WHEN 2 THEN 'Medicare'
+        WHEN 3 THEN 'Employer' WHEN 4 THEN 'Other Public' WHEN 5 THEN 'Non-Group' END AS coverage
+      FROM r WHERE state_code IS NOT NULL AND rk BETWEEN 1 AND 5)
+SELECT i.state_code, i.survey_year, i.coverage, count(*)::BIGINT AS respondents,
+  count(c.claims)::BIGINT AS claimants, coalesce(sum(c.claims), 0)::BIGINT AS claims,
+  CAST(sum(c.amount) AS DECIMAL(22,2)) AS amount,
+  sum(c.amount)::DOUBLE / count(*)::DOUBLE AS amount_per_respondent
+FROM i LEFT JOIN c ON c.person_id = i.person_id AND c.survey_year = i.survey_year
+GROUP BY ALL
+"""

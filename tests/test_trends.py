@@ -15,6 +15,7 @@ CASES = [
     (trends.claims_denial_rate, trends.CLAIMS_DENIAL_RATE_SQL),
     (trends.mortality_rate_by_state, trends.MORTALITY_RATE_BY_STATE_SQL),
     (trends.issuer_entry_exit, trends.ISSUER_ENTRY_EXIT_SQL),
+    (trends.claims_per_insured_person, trends.CLAIMS_PER_INSURED_PERSON_SQL),
 ]
 
 
