@@ -503,3 +503,31 @@ SELECT state_code, rating_area, band, count(*)::BIGINT AS quotes, min(tobacco_pr
        / min(tobacco_premium)::DOUBLE END AS spread_pct
 FROM b WHERE band IS NOT NULL GROUP BY ALL
 """
+
+
+def premium_by_issuer(spark: SparkSession, root: str) -> DataFrame:
+    """Mean current premium and quotes per issuer, state and metal tier, with the issuer's
+    share of the state's quotes in that tier.
+
+    Tiers match by case-sensitive substring. The share divides by the tier's quotes in
+    the state over all issuers, a window over the aggregated rows of one state and tier.
+    """
+    cur = current_quotes(spark, root, ["issuer_id", "state_code", "metal_level", "tobacco_premium"])
+    tiered = cur.select("issuer_id", "state_code", "tobacco_premium", F.explode(
+        matched_categories("metal_level", METAL_TIERS, "substring", "tier_order", "metal")).alias("t"))
+    agg = tiered.groupBy("issuer_id", "state_code", "t.metal").agg(
+        F.count(F.lit(1)).alias("quotes"), mean_of("tobacco_premium").alias("avg_premium"))
+    share = share_of_total(agg, "quotes", ["state_code", "metal"], "share_of_state", scale=1.0)
+    return share.select("issuer_id", "state_code", "metal", "quotes", "avg_premium", "share_of_state")
+
+
+PREMIUM_BY_ISSUER_SQL = f"""
+WITH {CURRENT_QUOTES_SQL},
+tiers(metal) AS (VALUES ('Bronze'), ('Silver'), ('Gold'), ('Platinum')),
+a AS (SELECT q.issuer_id, q.state_code, t.metal, count(*) AS quotes,
+        sum(q.tobacco_premium)::DOUBLE / nullif(count(q.tobacco_premium), 0) AS avg_premium
+      FROM current_quotes q JOIN tiers t ON contains(q.metal_level, t.metal) GROUP BY ALL)
+SELECT issuer_id, state_code, metal, quotes::BIGINT AS quotes, avg_premium,
+  quotes::DOUBLE / (sum(quotes) OVER (PARTITION BY state_code, metal))::DOUBLE AS share_of_state
+FROM a
+"""
