@@ -531,3 +531,20 @@ SELECT issuer_id, state_code, metal, quotes::BIGINT AS quotes, avg_premium,
   quotes::DOUBLE / (sum(quotes) OVER (PARTITION BY state_code, metal))::DOUBLE AS share_of_state
 FROM a
 """
+
+
+def issuer_market_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Per state and metal tier, the number of issuers quoting and the Herfindahl index of
+    their quote shares (1 means a single issuer): where consumers have little choice."""
+    shares = premium_by_issuer(spark, root)
+    return shares.groupBy("state_code", "metal").agg(
+        F.count(F.lit(1)).alias("issuers"), F.sum("quotes").alias("quotes"),
+        F.sum(F.col("share_of_state") * F.col("share_of_state")).alias("hhi"))
+
+
+ISSUER_MARKET_CONCENTRATION_SQL = f"""
+WITH s AS ({PREMIUM_BY_ISSUER_SQL})
+SELECT state_code, metal, count(*)::BIGINT AS issuers, sum(quotes)::BIGINT AS quotes,
+  sum(share_of_state * share_of_state) AS hhi
+FROM s GROUP BY state_code, metal
+"""

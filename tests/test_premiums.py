@@ -16,6 +16,7 @@ CASES = [
     (premiums.premium_change_by_state, premiums.PREMIUM_CHANGE_BY_STATE_SQL),
     (premiums.premium_spread_by_rating_area, premiums.PREMIUM_SPREAD_BY_RATING_AREA_SQL),
     (premiums.premium_by_issuer, premiums.PREMIUM_BY_ISSUER_SQL),
+    (premiums.issuer_market_concentration, premiums.ISSUER_MARKET_CONCENTRATION_SQL),
 ]
 
 
