@@ -24,7 +24,10 @@ LAZY_JOBS = [
     events.funnel_by_user, events.events_within_radius, events.events_in_timeframe, events.events_recent_window,
     events.filter_event_properties, events.extract_event_properties, events.map_device_labels,
     events.device_error_rate, events.purchase_cost_by_state, events.late_arrival_audit,
-    events.sensor_hourly_means,
+    events.sensor_hourly_means, premiums.premium_change_by_state, premiums.premium_spread_by_rating_area,
+    premiums.premium_by_issuer, premiums.issuer_market_concentration, coverage.coverage_change_by_income,
+    trends.claims_denial_rate, trends.mortality_rate_by_state, trends.issuer_entry_exit,
+    trends.claims_per_insured_person,
 ]
 
 
