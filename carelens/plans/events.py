@@ -454,3 +454,33 @@ SELECT hour, count(*)::BIGINT AS readings, avg(t) AS avg_temp, avg(h) AS avg_hum
   avg(s) AS avg_sound
 FROM e GROUP BY hour
 """
+
+
+def late_data_effect(spark: SparkSession, root: str, allowed_s: int = 3600) -> DataFrame:
+    """Per hourly window and collection, how many events arrive later than the live
+    series' allowed lateness, and so how far its counts can fall short of the full ones.
+
+    ``events`` counts all events of the window, ``on_time`` those within the allowance,
+    ``beyond_allowance`` the rest and ``shortfall_pct`` their share in percent.
+    """
+    lateness_us = F.unix_micros("received_at") - F.unix_micros("ts")
+    ev = unique_events(events(spark, root), "collection", utc_hour("ts").alias("window_start"),
+                       lateness_us.alias("_late_us"))
+    agg = ev.groupBy("window_start", "collection").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("_late_us") <= allowed_s * 1_000_000).alias("on_time"))
+    beyond = F.col("events") - F.col("on_time")
+    return agg.select("window_start", "collection", "events", "on_time", beyond.alias("beyond_allowance"),
+                      (F.lit(100.0) * beyond.cast("double") / F.col("events").cast("double")).alias("shortfall_pct"))
+
+
+LATE_DATA_EFFECT_SQL = f"""
+WITH {EVENTS_SQL},
+e AS (SELECT date_trunc('hour', timezone('UTC', ts)) AS window_start, collection,
+        epoch_us(received_at) - epoch_us(ts) AS late_us FROM ev)
+SELECT window_start, collection, count(*)::BIGINT AS events,
+  count(*) FILTER (WHERE late_us <= 3600000000)::BIGINT AS on_time,
+  count(*) FILTER (WHERE late_us > 3600000000)::BIGINT AS beyond_allowance,
+  100.0 * (count(*) FILTER (WHERE late_us > 3600000000))::DOUBLE / count(*)::DOUBLE AS shortfall_pct
+FROM e GROUP BY ALL
+"""

@@ -24,6 +24,7 @@ CASES = [
     (events.purchase_cost_by_state, events.PURCHASE_COST_BY_STATE_SQL),
     (events.late_arrival_audit, events.LATE_ARRIVAL_AUDIT_SQL),
     (events.sensor_hourly_means, events.SENSOR_HOURLY_MEANS_SQL),
+    (events.late_data_effect, events.LATE_DATA_EFFECT_SQL),
 ]
 
 
