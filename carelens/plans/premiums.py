@@ -548,3 +548,38 @@ SELECT state_code, metal, count(*)::BIGINT AS issuers, sum(quotes)::BIGINT AS qu
   sum(share_of_state * share_of_state) AS hhi
 FROM s GROUP BY state_code, metal
 """
+
+
+def premium_rate_gap_by_age(spark: SparkSession, root: str) -> DataFrame:
+    """Tobacco surcharge per age band and metal tier over current quotes: mean tobacco
+    premium against mean individual rate, over quotes that carry both.
+
+    ``ratio`` is the tobacco mean over the individual mean, null when the latter is 0.
+    """
+    cur = current_quotes(spark, root, ["age", "metal_level", "tobacco_premium", "individual_rate"])
+    both = cur.where(F.col("tobacco_premium").isNotNull() & F.col("individual_rate").isNotNull())
+    rows = (both.select(age_band(whole_number("age")).alias("band"), "tobacco_premium", "individual_rate",
+                        F.explode(matched_categories("metal_level", METAL_TIERS, "substring", "tier_order",
+                                                     "metal")).alias("t"))
+            .where(F.col("band").isNotNull()).select("band", "t.metal", "tobacco_premium", "individual_rate"))
+    agg = rows.groupBy("band", "metal").agg(
+        F.count(F.lit(1)).alias("quotes"), mean_of("tobacco_premium").alias("avg_tobacco"),
+        mean_of("individual_rate").alias("avg_individual"))
+    return agg.withColumn("ratio", F.when(F.col("avg_individual") != 0,
+                                          F.col("avg_tobacco") / F.col("avg_individual")))
+
+
+PREMIUM_RATE_GAP_BY_AGE_SQL = f"""
+WITH {CURRENT_QUOTES_SQL},
+tiers(metal) AS (VALUES ('Bronze'), ('Silver'), ('Gold'), ('Platinum')),
+q AS (SELECT {AGE_SQL} AS a, metal_level, tobacco_premium, individual_rate FROM current_quotes
+      WHERE tobacco_premium IS NOT NULL AND individual_rate IS NOT NULL),
+b AS (SELECT CASE WHEN a BETWEEN 20 AND 29 THEN '20-29' WHEN a BETWEEN 30 AND 39 THEN '30-39'
+  WHEN a BETWEEN 40 AND 49 THEN '40-49' WHEN a BETWEEN 50 AND 59 THEN '50-59' WHEN a >= 60 THEN '60+' END AS band,
+  t.metal, tobacco_premium, individual_rate FROM q JOIN tiers t ON contains(q.metal_level, t.metal)),
+g AS (SELECT band, metal, count(*) AS quotes, sum(tobacco_premium)::DOUBLE / count(*) AS avg_tobacco,
+        sum(individual_rate)::DOUBLE / count(*) AS avg_individual FROM b WHERE band IS NOT NULL GROUP BY ALL)
+SELECT band, metal, quotes::BIGINT AS quotes, avg_tobacco, avg_individual,
+  CASE WHEN avg_individual <> 0 THEN avg_tobacco / avg_individual END AS ratio
+FROM g
+"""

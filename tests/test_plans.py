@@ -27,7 +27,7 @@ LAZY_JOBS = [
     events.sensor_hourly_means, premiums.premium_change_by_state, premiums.premium_spread_by_rating_area,
     premiums.premium_by_issuer, premiums.issuer_market_concentration, coverage.coverage_change_by_income,
     trends.claims_denial_rate, trends.mortality_rate_by_state, trends.issuer_entry_exit,
-    trends.claims_per_insured_person, events.late_data_effect,
+    trends.claims_per_insured_person, events.late_data_effect, premiums.premium_rate_gap_by_age,
 ]
 
 

@@ -17,6 +17,7 @@ CASES = [
     (premiums.premium_spread_by_rating_area, premiums.PREMIUM_SPREAD_BY_RATING_AREA_SQL),
     (premiums.premium_by_issuer, premiums.PREMIUM_BY_ISSUER_SQL),
     (premiums.issuer_market_concentration, premiums.ISSUER_MARKET_CONCENTRATION_SQL),
+    (premiums.premium_rate_gap_by_age, premiums.PREMIUM_RATE_GAP_BY_AGE_SQL),
 ]
 
 
