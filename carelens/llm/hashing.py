@@ -8,10 +8,12 @@ with a chance of about 2^-64.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
@@ -31,6 +33,17 @@ class Words(NamedTuple):
     first: np.ndarray  # one more entry than texts: text i has words first[i]:first[i + 1]
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``most`` bytes of text, or one longer text."""
+    for batch in batches:
+        sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+        ends, at = np.cumsum(sizes), 0
+        while at < len(batch):
+            to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most, side="right")))
+            yield batch.slice(at, to - at)
+            at = to
+
+
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a string column and the bounds of its texts; a null text is empty."""
     column = column.cast(pa.large_string()).fill_null("")
