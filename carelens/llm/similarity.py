@@ -166,3 +166,16 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """Group of every document, linking those whose 4-word shingles are at least 85 % alike."""
     return similar_documents(read_table(spark, root, "documents"), words=4, percent=85)
+
+
+def one_per_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near copies, that with the smallest doc_id.
+
+    Rows that repeat both doc_id and text are reduced to one; rows that share a doc_id alone stay
+    or go together.
+    """
+    groups = similar_documents(docs, words, percent)
+    stays = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_doc")).distinct()
+    text_id = F.xxhash64("text")
+    return (docs.join(stays, F.col("doc_id").eqNullSafe(F.col("_doc")), "left_semi").withColumn("_text", text_id)
+            .dropDuplicates(["doc_id", "_text"]).drop("_text"))
