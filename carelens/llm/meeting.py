@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from carelens.llm.hashing import text_slices
 
 SENT = "part int, rows binary, ids binary, sizes binary, route binary, keys binary, places binary"
+RETURNED = "bucket int, rows binary, places binary, marks binary"
 FOUND = "row long, places binary, marks binary"
 
 
@@ -61,13 +62,31 @@ def joined(column: pa.ChunkedArray | pa.Array, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype)
 
 
+def _by_text(table: pa.Table) -> pa.Table:
+    """One row per text from all that the parts returned for a bucket of texts."""
+    rows, places, marks = joined(table["rows"], np.int64), joined(table["places"], np.int32), joined(table["marks"], np.uint8)
+    order = np.lexsort((places, rows))
+    rows, places, marks = rows[order], places[order], marks[order]
+    if len(rows):  # equal rows of the table sent the same places
+        new = np.flatnonzero(np.concatenate([[True], (rows[1:] != rows[:-1]) | (places[1:] != places[:-1])]))
+        rows, places, marks = rows[new], places[new], np.bitwise_or.reduceat(marks, new)
+    first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]])) if len(rows) else np.zeros(0, np.int64)
+    ends = np.append(first, len(rows))
+
+    def packed(values: np.ndarray) -> pa.Array:
+        bounds = pa.py_buffer((ends * values.itemsize).astype(np.int32))
+        return pa.Array.from_buffers(pa.binary(), len(first), [None, bounds, pa.py_buffer(values)])
+
+    return pa.table({"row": rows[first], "places": packed(places), "marks": packed(marks)})
+
+
 def meet(texts: DataFrame, keys_of: Callable[[pa.RecordBatch], Keys],
          judge: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
     """Send every text's keys to where equal ones meet and return what ``judge`` marks.
 
     ``judge(ids, route, keys, places)`` sees a whole part and gives each key a mark from 0 to
-    255. Returns a row per text with a mark above 0: ``places`` and ``marks``, packed, from all
-    parts. A missing doc_id counts as the largest id.
+    255. Returns a row per text with a mark above 0 and its packed ``places`` and ``marks``. What
+    was found travels back packed by bucket of texts. A missing doc_id counts as the largest id.
     """
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -82,23 +101,18 @@ def meet(texts: DataFrame, keys_of: Callable[[pa.RecordBatch], Keys],
         route = joined(table["route"], np.uint64)
         marks = judge(np.repeat(joined(table["ids"], np.int64), sizes), route if len(route) else keys, keys, places)
         found = np.flatnonzero(marks)
-        rows, places = np.repeat(joined(table["rows"], np.int64), sizes)[found], places[found]
-        order = np.lexsort((places, rows))
-        rows, places, marks = rows[order], places[order], marks[found][order].astype(np.uint8)
-        if len(rows):  # equal rows of the table sent the same places
-            new = np.flatnonzero(np.concatenate([[True], (rows[1:] != rows[:-1]) | (places[1:] != places[:-1])]))
-            rows, places, marks = rows[new], places[new], np.bitwise_or.reduceat(marks, new)
-        first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]])) if len(rows) else np.zeros(0, np.int64)
-        ends = np.append(first, len(rows))
-
-        def packed(values: np.ndarray) -> pa.Array:
-            bounds = pa.py_buffer((ends * values.itemsize).astype(np.int32))
-            return pa.Array.from_buffers(pa.binary(), len(first), [None, bounds, pa.py_buffer(values)])
-
-        return pa.table({"row": rows[first], "places": packed(places), "marks": packed(marks)})
+        rows = np.repeat(joined(table["rows"], np.int64), sizes)[found]
+        bucket = rows % parts
+        order = np.argsort(bucket, kind="stable")
+        cuts = np.searchsorted(bucket[order], np.arange(parts + 1))
+        own = [(p, order[cuts[p] : cuts[p + 1]]) for p in np.flatnonzero(np.diff(cuts)).tolist()]
+        places, marks = places[found], marks[found].astype(np.uint8)
+        return pa.table({"bucket": pa.array([p for p, _ in own], pa.int32()),
+                         **{name: pa.array([values[o].tobytes() for _, o in own], pa.binary())
+                            for name, values in (("rows", rows), ("places", places), ("marks", marks))}})
 
-    found = texts.mapInArrow(send, SENT).groupBy("part").applyInArrow(part, FOUND)
-    return found.groupBy("row").agg(F.collect_list("places").alias("places"), F.collect_list("marks").alias("marks"))
+    returned = texts.mapInArrow(send, SENT).groupBy("part").applyInArrow(part, RETURNED)
+    return returned.groupBy("bucket").applyInArrow(_by_text, FOUND)
 
 
 def answered(texts: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
@@ -108,9 +122,7 @@ def answered(texts: DataFrame, found: DataFrame, how: str = "inner") -> DataFram
 
 def places_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, place and mark of everything found for the texts of a batch, by text."""
-    places, marks = batch.column("places"), batch.column("marks")
-    ends = np.cumsum(pc.list_value_length(places).fill_null(0).to_numpy(zero_copy_only=False))
-    sizes = np.concatenate([[0], np.cumsum(pc.binary_length(places.flatten()).to_numpy(zero_copy_only=False) // 4)])
-    counts = np.diff(sizes[ends], prepend=0).astype(np.int64)
-    return (np.repeat(np.arange(len(batch)), counts), joined(places.flatten(), np.int32).astype(np.int64),
-            joined(marks.flatten(), np.uint8))
+    places = batch.column("places").fill_null(b"")
+    counts = pc.binary_length(places).to_numpy(zero_copy_only=False).astype(np.int64) // 4
+    return (np.repeat(np.arange(len(batch)), counts), joined(places, np.int32).astype(np.int64),
+            joined(batch.column("marks").fill_null(b""), np.uint8))
