@@ -95,10 +95,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     Words are lower-cased from A to Z. Documents with equal shingle sets form a class, and one
     set per class is compared. Two similar sets share a gram among the few that come first in a
-    common order, so only sets with such a gram meet, in blocks of at most 2 x ``BLOCK_SETS``; a
-    block is the product of its set by gram incidence matrix with itself. Long lists are dealt
-    over several blocks that together hold every pair. Nothing similar is missed, whatever the
-    number of partners.
+    common order, so only sets with such a gram meet. Sets that meet directly or through others
+    form a block, which is the product of its set by gram incidence matrix with itself. Where
+    over ``BLOCK_SETS`` sets hang together, each gram's list of sets is a block instead, and
+    longer lists are dealt over several blocks of at most twice that size that together hold
+    every pair. Nothing similar is missed, whatever the number of partners.
 
     Returns doc_id, n_shingles and component_id, the smallest doc_id reachable by links. A text
     that is null or has no words has no shingles and is alone. Repeated rows are all returned.
@@ -127,13 +128,25 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
                  pa.array(first, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "set_id", "first"])
 
     profiles = kept(docs.mapInArrow(profile, "doc_id long, n_shingles long, set_id long, first array<long>"), "profiles")
-    sets = (profiles.where("n_shingles > 0").groupBy("set_id")
-            .agg(F.min("doc_id").alias("doc_id"), F.first("first").alias("first")))
-    held = sets.select("set_id", "doc_id", F.explode("first").alias("gram"))
-    lists = (held.groupBy("gram").agg(F.count("*").alias("n"), F.expr("bit_xor(set_id)").alias("x"),
-                                      F.expr("bit_xor(xxhash64(set_id))").alias("y")).where("n > 1"))
-    lists = lists.groupBy("n", "x", "y").agg(F.min("gram").alias("gram"))
-    met = kept(held.join(lists.select("gram", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("parts")), "gram"), "met")
+    sets = profiles.where("n_shingles > 0").groupBy("set_id").agg(F.first("first").alias("first"))
+    held = sets.select("set_id", F.explode("first").alias("gram"))
+    often = held.groupBy("gram").count().where("count > 1")
+    met = kept(held.join(often, "gram", "left_semi"), "met")
+    lists = met.groupBy("gram").agg(F.count("*").alias("n"), F.min("set_id").alias("least"), F.expr("bit_xor(set_id)").alias("x"),
+                                    F.expr("bit_xor(xxhash64(set_id))").alias("y"))
+    lists = lists.groupBy("n", "least", "x", "y").agg(F.min("gram").alias("gram"))
+    met = kept(met.join(lists.drop("x", "y"), "gram"), "lists")
+
+    families = connected(met.select(F.col("set_id").alias("a"), F.col("least").alias("b")))
+    sizes = families.groupBy("root").agg(F.count("*").alias("size"))
+    families = kept(families.join(sizes, "root").select(F.col("node").alias("set_id"), "root", "size"), "families")
+    together = families.where(F.col("size") <= BLOCK_SETS).select("set_id", F.col("root").alias("block"))
+    parts = F.ceil(F.col("n") / BLOCK_SETS).cast("int")
+    own = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
+    apart = (met.join(families.where(F.col("size") > BLOCK_SETS), "set_id").withColumn("parts", parts).withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .select("set_id", F.xxhash64("gram", F.least("own", "other"), F.greatest("own", "other")).alias("block")))
+    blocks = together.union(apart)
 
     def incidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -141,12 +154,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
             yield pa.RecordBatch.from_arrays([pa.array(set_ids(found), pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())],
                                              names=["set_id", "grams"])
 
-    wanted = met.select(F.col("doc_id").alias("_id")).distinct()
+    wanted = (profiles.join(families, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("_id"))
+              .select("_id").distinct())
     grams = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").mapInArrow(
         incidence, "set_id long, grams binary")
-    own = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
-    blocks = (met.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-              .select("set_id", F.xxhash64("gram", F.least("own", "other"), F.greatest("own", "other")).alias("block")))
 
     def links(table: pa.Table) -> pa.Table:
         ids, at = np.unique(table.column("set_id").to_numpy(), return_index=True)
