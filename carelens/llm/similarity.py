@@ -75,12 +75,16 @@ def _block_links(grams: list[np.ndarray], ids: np.ndarray, percent: int) -> list
         part = np.zeros((len(grams), BLOCK_GRAMS if b - a > BLOCK_GRAMS else b - a), np.float32)
         part[row[a:b], np.unique(column[a:b], return_inverse=True)[1]] = 1
         overlap += part @ part.T
-    similar = (100 + percent) * overlap.astype(np.int64) >= percent * (sizes[:, None] + sizes[None, :])
-    links, waiting = [], np.ones(len(grams), bool)
-    for first in range(len(grams)):
+    return _spanning((100 + percent) * overlap.astype(np.int64) >= percent * (sizes[:, None] + sizes[None, :]), ids)
+
+
+def _spanning(similar: np.ndarray, ids: np.ndarray) -> list[tuple[int, int]]:
+    """Links enough to connect what a matrix of similar pairs connects."""
+    links, waiting = [], np.ones(len(ids), bool)
+    for first in range(len(ids)):
         if not waiting[first]:
             continue
-        reached, edge = np.zeros(len(grams), bool), np.array([first])
+        reached, edge = np.zeros(len(ids), bool), np.array([first])
         reached[first] = True
         while len(edge):
             edge = np.flatnonzero(similar[edge].any(axis=0) & ~reached)
@@ -90,15 +94,30 @@ def _block_links(grams: list[np.ndarray], ids: np.ndarray, percent: int) -> list
     return links
 
 
+def _spread(grams: np.ndarray) -> bytes:
+    """How many grams fall in each of 256 ranges, as bytes; 255 stands for that many or more."""
+    return np.minimum(np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=256), 255).astype(np.uint8).tobytes()
+
+
+def _possible_links(ids: np.ndarray, sizes: np.ndarray, spreads: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links between sets whose sizes, range by range, leave room for enough shared grams."""
+    room = np.zeros((len(ids), len(ids)), np.int32)
+    for counts in spreads.T:
+        least = np.minimum(counts[:, None], counts[None, :])
+        room += np.where(least == 255, 1 << 22, least) if counts.max() == 255 else least
+    room = np.minimum(room, np.minimum(sizes[:, None], sizes[None, :]))
+    return _spanning((100 + percent) * room.astype(np.int64) >= percent * (sizes[:, None] + sizes[None, :]), ids)
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``percent`` of their shingles.
 
     Words are lower-cased from A to Z. Documents with equal shingle sets form a class, and one
     set per class is compared. Two similar sets share a gram among the few that come first in a
-    common order, so only sets with such a gram meet. Sets that meet directly or through others
-    form a block, which is the product of its set by gram incidence matrix with itself. Where
-    over ``BLOCK_SETS`` sets hang together, each gram's list of sets is a block instead, and
-    longer lists are dealt over several blocks of at most twice that size that together hold
+    common order, so only sets with such a gram meet. Of those, pairs go on whose sizes, counted
+    in 256 ranges of grams, leave room for enough overlap. Sets that hang together by such pairs
+    form a block, which is the product of its set by gram incidence matrix with itself. Over
+    ``BLOCK_SETS`` sets are dealt over blocks of about twice that size at most that together hold
     every pair. Nothing similar is missed, whatever the number of partners.
 
     Returns doc_id, n_shingles and component_id, the smallest doc_id reachable by links. A text
@@ -125,28 +144,45 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
                 first.append(rare.view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(set_ids(sets), pa.int64()),
-                 pa.array(first, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "set_id", "first"])
+                 pa.array(first, pa.list_(pa.int64())), pa.array([_spread(s) for s in sets])],
+                names=["doc_id", "n_shingles", "set_id", "first", "spread"])
 
-    profiles = kept(docs.mapInArrow(profile, "doc_id long, n_shingles long, set_id long, first array<long>"), "profiles")
+    profiles = kept(docs.mapInArrow(profile, "doc_id long, n_shingles long, set_id long, first array<long>, spread binary"), "profiles")
     sets = profiles.where("n_shingles > 0").groupBy("set_id").agg(F.first("first").alias("first"))
     held = sets.select("set_id", F.explode("first").alias("gram"))
     often = held.groupBy("gram").count().where("count > 1")
     met = kept(held.join(often, "gram", "left_semi"), "met")
-    lists = met.groupBy("gram").agg(F.count("*").alias("n"), F.min("set_id").alias("least"), F.expr("bit_xor(set_id)").alias("x"),
+    lists = met.groupBy("gram").agg(F.count("*").alias("n"), F.expr("bit_xor(set_id)").alias("x"),
                                     F.expr("bit_xor(xxhash64(set_id))").alias("y"))
-    lists = lists.groupBy("n", "least", "x", "y").agg(F.min("gram").alias("gram"))
+    lists = lists.groupBy("n", "x", "y").agg(F.min("gram").alias("gram"))
     met = kept(met.join(lists.drop("x", "y"), "gram"), "lists")
 
-    families = connected(met.select(F.col("set_id").alias("a"), F.col("least").alias("b")))
-    sizes = families.groupBy("root").agg(F.count("*").alias("size"))
-    families = kept(families.join(sizes, "root").select(F.col("node").alias("set_id"), "root", "size"), "families")
-    together = families.where(F.col("size") <= BLOCK_SETS).select("set_id", F.col("root").alias("block"))
-    parts = F.ceil(F.col("n") / BLOCK_SETS).cast("int")
-    own = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
-    apart = (met.join(families.where(F.col("size") > BLOCK_SETS), "set_id").withColumn("parts", parts).withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("set_id", F.xxhash64("gram", F.least("own", "other"), F.greatest("own", "other")).alias("block")))
-    blocks = together.union(apart)
+    def dealt(table: DataFrame, key: str, size: str) -> DataFrame:
+        """A row per set and block; blocks of a key hold each pair of its sets at least once."""
+        own = F.pmod(F.xxhash64("set_id"), F.col("_parts")).cast("int")
+        return (table.withColumn("_parts", F.ceil(F.col(size) / BLOCK_SETS).cast("int")).withColumn("_own", own)
+                .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+                .select("set_id", F.xxhash64(key, F.least("_own", "_other"), F.greatest("_own", "_other")).alias("block")))
+
+    def possible(table: pa.Table) -> pa.Table:
+        table = table.sort_by("block")
+        blocks, ids, sizes = (table.column(c).to_numpy() for c in ("block", "set_id", "n_shingles"))
+        spreads = np.frombuffer(b"".join(table.column("spread").to_pylist()), np.uint8).reshape(-1, 256)
+        cuts, pairs = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)], []
+        for low, high in zip(cuts[:-1], cuts[1:]):
+            if high - low > 1:
+                pairs += _possible_links(ids[low:high], sizes[low:high], spreads[low:high], percent)
+        return pa.table({"a": pa.array([p[0] for p in pairs], pa.int64()), "b": pa.array([p[1] for p in pairs], pa.int64())})
+
+    shapes = (profiles.join(met.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id")
+              .agg(F.first("n_shingles").alias("n_shingles"), F.first("spread").alias("spread")))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    near = (dealt(met, "gram", "n").join(shapes, "set_id").withColumn("task", F.pmod("block", F.lit(tasks)))
+            .groupBy("task").applyInArrow(possible, "a long, b long"))
+    families = connected(near)
+    families = kept(families.join(families.groupBy("root").agg(F.count("*").alias("size")), "root")
+                    .select(F.col("node").alias("set_id"), "root", "size"), "families")
+    blocks = dealt(families, "root", "size")
 
     def incidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -167,7 +203,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     found = blocks.join(grams, "set_id").groupBy("block").applyInArrow(links, "a long, b long")
     roots = connected(found)
-    grouped = kept(profiles.drop("first").join(roots, F.col("set_id") == F.col("node"), "left")
+    grouped = kept(profiles.drop("first", "spread").join(roots, F.col("set_id") == F.col("node"), "left")
                    .select("doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root")), "grouped")
     names = grouped.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("name"))
     return (grouped.join(names, "root", "left")
