@@ -71,8 +71,8 @@ class WordEncoder:
         pieces = [t.split() for t in texts]
         new = set().union(*pieces).difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = set().union(*pieces)
+            seen = set().union(*pieces)  # what these texts use again is what most texts use
+            self.known = {p: self.known[p] for p in seen - new}
         self._learn(list(new))
         find = self.known.__getitem__
         return [b"".join(map(find, p)) for p in pieces]
