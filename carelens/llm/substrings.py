@@ -110,8 +110,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         text_of, places, _ = places_of(batch)
         at = texts.bounds[text_of] + places
         pairs = mix(texts.names(at, half) + np.uint64(3) * texts.names(at + half, core - half))
-        rows = batch.column("row").to_numpy().view(np.uint64)[text_of]
-        around = mix(rows ^ mix(places.astype(np.uint64)))  # unique unless the surroundings fit into the text
+        around = np.zeros(len(at), np.uint64)  # 0 where the text ends within the surroundings
         fits = (places >= REACH - 1) & (at + length <= texts.bounds[text_of + 1])
         around[fits] = texts.names(at[fits] - REACH + 1, length + REACH - 1)
         return Keys(text_of, pairs, around, places)
@@ -121,10 +120,13 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         pairs, around = pairs[order], around[order]
         same = _groups(pairs, around)
         sizes = np.diff(same, append=len(pairs))
-        marked = np.repeat(np.where(sizes > 1, WHOLE, 0), sizes)
+        cut_off = around == 0
+        marked = np.where(np.repeat(sizes > 1, sizes) & ~cut_off, WHOLE, 0)
         ranks = _groups(pairs[same])
         kinds = np.diff(ranks, append=len(same))
-        marked[same[np.repeat(kinds > 1, kinds)]] |= OPEN
+        differ = np.repeat(kinds > 1, kinds) | cut_off[same] & (sizes > 1)
+        marked[same[differ]] |= OPEN
+        marked[cut_off & np.repeat(differ, sizes)] |= OPEN
         marks = np.empty(len(pairs), np.uint8)
         marks[order] = marked
         return marks
