@@ -148,7 +148,7 @@ STACKED_RATE_COLUMNS = ["quote_id", "plan_year", "state_code", "rating_area", "c
 
 def read_rate_file(spark: SparkSession, path: str, aliases=RATE_FILE_ALIASES) -> DataFrame:
     """One yearly rate CSV, values kept as written, headers conformed to one schema."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
     return conform_columns(raw, aliases, RATE_FILE_SCHEMA)
 
 

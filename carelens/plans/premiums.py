@@ -473,12 +473,14 @@ def premium_spread_by_rating_area(spark: SparkSession, root: str, metal: str = "
     state, rating area and age band: how much shopping around can save.
 
     Quotes count when their metal text contains ``metal`` (case-sensitive), their age is a
-    whole number inside a band and their premium is known. ``spread_pct`` is the spread
+    whole number inside a band and their premium is known. ``rating_area`` is the area's
+    number, as its text is spelled in many ways (null without a number). ``spread_pct`` is the spread
     as a percentage of the cheapest premium, null when that is 0.
     """
     cur = current_quotes(spark, root, ["state_code", "rating_area", "metal_level", "age", "tobacco_premium"])
     rows = (cur.where(F.col("metal_level").contains(metal) & F.col("tobacco_premium").isNotNull())
-            .select("state_code", "rating_area", age_band(whole_number("age")).alias("band"), "tobacco_premium")
+            .select("state_code", F.regexp_extract("rating_area", "[0-9]+", 0).try_cast("int").alias("rating_area"),
+                    age_band(whole_number("age")).alias("band"), "tobacco_premium")
             .where(F.col("band").isNotNull()))
     agg = rows.groupBy("state_code", "rating_area", "band").agg(
         F.count(F.lit(1)).alias("quotes"), F.min("tobacco_premium").alias("min_premium"),
@@ -492,7 +494,8 @@ def premium_spread_by_rating_area(spark: SparkSession, root: str, metal: str = "
 
 PREMIUM_SPREAD_BY_RATING_AREA_SQL = f"""
 WITH {CURRENT_QUOTES_SQL},
-q AS (SELECT state_code, rating_area, tobacco_premium, {AGE_SQL} AS a FROM current_quotes
+q AS (SELECT state_code, TRY_CAST(regexp_extract(rating_area, '[0-9]+') AS INTEGER) AS rating_area,
+        tobacco_premium, {AGE_SQL} AS a FROM current_quotes
       WHERE contains(metal_level, 'Silver') AND tobacco_premium IS NOT NULL),
 b AS (SELECT *, CASE WHEN a BETWEEN 20 AND 29 THEN '20-29' WHEN a BETWEEN 30 AND 39 THEN '30-39'
   WHEN a BETWEEN 40 AND 49 THEN '40-49' WHEN a BETWEEN 50 AND 59 THEN '50-59' WHEN a >= 60 THEN '60+' END AS band

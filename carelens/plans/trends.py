@@ -311,8 +311,9 @@ def claims_per_insured_person(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("respondents"), F.count("claims").alias("claimants"),
         F.coalesce(F.sum("claims"), F.lit(0)).alias("claims"),
         F.sum("amount").cast("decimal(22,2)").alias("amount"))
-    return out.withColumn("amount_per_respondent",
-                          F.col("amount").cast("double") / F.col("respondents").cast("double"))
+    people = F.col("respondents").cast("double")
+    return (out.withColumn("claims_per_respondent", F.col("claims").cast("double") / people)
+            .withColumn("amount_per_respondent", F.col("amount").cast("double") / people))
 
 
 CLAIMS_PER_INSURED_PERSON_SQL = f"""
@@ -330,6 +331,7 @@ i AS (SELECT person_id, survey_year, state_code, CASE rk WHEN 1 THEN 'Medicaid'
 SELECT i.state_code, i.survey_year, i.coverage, count(*)::BIGINT AS respondents,
   count(c.claims)::BIGINT AS claimants, coalesce(sum(c.claims), 0)::BIGINT AS claims,
   CAST(sum(c.amount) AS DECIMAL(22,2)) AS amount,
+  coalesce(sum(c.claims), 0)::DOUBLE / count(*)::DOUBLE AS claims_per_respondent,
   sum(c.amount)::DOUBLE / count(*)::DOUBLE AS amount_per_respondent
 FROM i LEFT JOIN c ON c.person_id = i.person_id AND c.survey_year = i.survey_year
 GROUP BY ALL

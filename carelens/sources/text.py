@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from carelens.functions.text import strip_ws
 from carelens.operators.reshape import conform_columns, domain_frame
@@ -25,6 +25,7 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType
     reader = (spark.read.option("header", True)
               .option("inferSchema", False)
               .option("sep", sep)
+              .option("escape", '"')
               .option("ignoreLeadingWhiteSpace", True)
               .option("ignoreTrailingWhiteSpace", True)
               .option("mode", "PERMISSIVE"))
@@ -43,7 +44,7 @@ def infer_columns(spark: SparkSession, path: str, sep: str = ",",
     the driver.
     """
     inferred = (spark.read.option("header", True).option("inferSchema", True)
-                .option("sep", sep).option("samplingRatio", sampling_ratio)
+                .option("sep", sep).option("escape", '"').option("samplingRatio", sampling_ratio)
                 .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True)
                 .csv(path)).schema
     rows = [(i + 1, f.name.strip().lstrip("﻿"), f.dataType.simpleString())
@@ -71,20 +72,24 @@ def clean_export(spark: SparkSession, path: str, schema: StructType, required: I
                  sep: str = ",", null_value: str = "N/A") -> tuple[DataFrame, DataFrame]:
     """Turn a publisher's export into ``(rows, rejects)``.
 
-    Every field is read as text, stripped of a byte-order mark and white space, and
-    converted with ``try_cast``. A row is kept when all ``required`` columns convert to
+    Columns bind by header name, whatever its case, padding or byte-order mark; one that the
+    file lacks is null. Every field is read as text, stripped of white space, and converted
+    with ``try_cast``. A row is kept when all ``required`` columns convert to
     non-null values; trailing notes, blank lines and prose land in ``rejects`` with the
     raw text and a reason.
     """
-    raw_schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
-    raw = (spark.read.schema(raw_schema).option("header", True).option("enforceSchema", True)
+    raw = (spark.read.option("header", True).option("inferSchema", False).option("escape", '"')
            .option("sep", sep).option("mode", "PERMISSIVE").csv(path))
+    fields = [f"_{i}" for i in range(len(raw.columns))]
+    by_name = {name.strip("\ufeff \t\r\n").lower(): field for name, field in zip(raw.columns, fields)}
+    raw = raw.toDF(*fields)
     typed_cols: list[Column] = []
     for field in schema.fields:
-        text = strip_ws(F.regexp_replace(F.col(f"`{field.name}`"), "^﻿", ""))
+        own = by_name.get(field.name.lower())
+        text = strip_ws(F.regexp_replace(own, "^\ufeff", "")) if own else F.lit(None).cast("string")
         text = F.when(text == F.lit(null_value), None).otherwise(text)
         typed_cols.append(text.try_cast(field.dataType).alias(field.name))
-    typed = raw.select(*typed_cols, F.concat_ws(sep, *[F.col(f"`{f.name}`") for f in schema.fields])
+    typed = raw.select(*typed_cols, F.concat_ws(sep, *fields)
                        .alias("_raw"))
     missing = [F.when(F.col(c).isNull(), F.lit(c)) for c in required]
     typed = typed.withColumn("_missing", F.array_compact(F.array(*missing)))

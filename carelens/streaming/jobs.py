@@ -40,22 +40,30 @@ def drop_redeliveries(stream: DataFrame, arrival: str = "received_at", delay: st
     return stream.withWatermark(arrival, delay).dropDuplicates(["event_id", arrival])
 
 
-def ingest_events(stream: DataFrame, path: str, checkpoint: str, delay: str = "1 hour",
-                  trigger: dict | None = None) -> StreamingQuery:
-    """Append the event stream, copies removed, to Parquet partitioned by collection and
-    UTC date. Late events are kept: lateness in event time plays no part.
+def append_new_events(batch: DataFrame, path: str) -> None:
+    """Append the events of a micro-batch that the table at ``path`` does not hold yet.
 
-    Each micro-batch is range-partitioned on (collection, date, event_id) before the
-    write: a folder gets about one file per batch instead of one per task, and a
-    collection-day holding a large share of the batch is still split over several
-    tasks by event id.
+    Copies share their event time, so only the collection and date folders that the batch
+    touches are searched. However late an event comes it is kept, and a batch that is replayed
+    after a failure adds only what is missing. Range partitioning writes about one file per
+    folder and spreads a large collection-day over several tasks.
     """
-    out = (drop_redeliveries(stream, delay=delay).withColumn("date", utc_date("ts"))
-           .repartitionByRange("collection", "date", "event_id"))
-    writer = (out.writeStream.format("parquet").option("path", path)
-              .option("checkpointLocation", checkpoint).outputMode("append")
-              .partitionBy("collection", "date"))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    batch = batch.dropDuplicates(["event_id"]).withColumn("date", utc_date("ts"))
+    stored = read_if_exists(batch.sparkSession, path)
+    if stored is not None:
+        touched = batch.select("collection", "date").distinct()
+        known = stored.select("event_id", "collection", "date").join(touched, ["collection", "date"], "left_semi")
+        batch = batch.join(known, "event_id", "left_anti")
+    (batch.repartitionByRange("collection", "date", "event_id").write.mode("append")
+     .partitionBy("collection", "date").parquet(path))
+
+
+def ingest_events(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append the event stream, copies removed, to Parquet partitioned by collection and
+    UTC date. Neither late events nor files that land out of order lose anything."""
+    return (stream.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda batch, _: append_new_events(batch, path))
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def ingest_app_events(spark: SparkSession, root: str) -> DataFrame:
@@ -156,15 +164,15 @@ def upsert_groups(batch: DataFrame, batch_id: int, path: str, keys: list[str]) -
     merge_into_table(batch.sparkSession, path, stamped, keys, BATCH_COLUMN)
 
 
-def live_sensor_means(stream: DataFrame, path: str, checkpoint: str, delay: str = "1 hour",
+def live_sensor_means(stream: DataFrame, path: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Hourly sensor means kept current, all arrivals included.
 
-    State is one running aggregate per hour; each micro-batch merges only the hours it
+    State is one running aggregate per hour and the ids of readings seen, which are kept for
+    good so that no arrival is too late; each micro-batch merges only the hours it
     changed into the table (update output).
     """
-    readings = drop_redeliveries(sensor_readings(stream.where(F.col("collection") == "sensor_readings")),
-                                 delay=delay)
+    readings = sensor_readings(stream.where(F.col("collection") == "sensor_readings")).dropDuplicates(["event_id"])
     agg = sensor_hour_aggregate(readings)
     return (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .foreachBatch(lambda df, batch_id: upsert_groups(df, batch_id, path, ["hour"]))

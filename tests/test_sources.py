@@ -118,3 +118,14 @@ def test_publish_never_replaces_by_default(spark, scratch_dir):
     with pytest.raises(AnalysisException):
         publish(spark.range(3), path)
     assert spark.read.parquet(path).count() == 2
+
+
+def test_readers_bind_by_header_and_keep_doubled_quotes(spark, scratch_dir):
+    # Made-up export with reordered headers and a quoted field that holds quotes and a comma.
+    text = "Location,CODE,total,uninsured\n\"Zan \"\"A\"\", B\",ZI,1.00,0.08\n"
+    path = write(os.path.join(scratch_dir, "reordered.csv"), text)
+    rows, rejects = clean_export(spark, path, SCHEMA, ["code", "total"])
+    for row in (rows.collect()[0], read_csv(spark, path, SCHEMA.__class__(SCHEMA.fields),
+                                            aliases={"Location": "location", "CODE": "code"}).collect()[0]):
+        assert (row["code"], row["location"], float(row["uninsured"])) == ("ZI", 'Zan "A", B', 0.08)
+    assert rejects.count() == 0

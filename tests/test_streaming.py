@@ -4,6 +4,7 @@ import duckdb
 import pytest
 
 from carelens.plans.events import SENSOR_HOURLY_MEANS_SQL
+from carelens.sources.tables import read_table
 from carelens.streaming import jobs
 from carelens.streaming.sources import stream_folder
 from tests.support import assert_same_rows, duck, rows_of_duck, rows_of_spark
@@ -122,3 +123,14 @@ def test_sensor_means_over_many_batches_and_a_restart(spark, sf001, scratch_dir)
     jobs.live_sensor_means(stream_folder(spark, feed, "app_events", 1), out, ck).awaitTermination()
     got = spark.read.parquet(out).select("hour", "readings", "avg_temp", "avg_humidity", "avg_light", "avg_sound")
     assert_same_rows(rows_of_spark(got), rows_of_duck(duck(sf001), SENSOR_HOURLY_MEANS_SQL), got.columns)
+
+
+def test_ingest_keeps_events_that_land_out_of_order_and_replays_change_nothing(spark, sf001, scratch_dir):
+    events = read_table(spark, sf001, "app_events")
+    middle = events.selectExpr("percentile_approx(received_at, 0.5)").first()[0]
+    out, want = os.path.join(scratch_dir, "table"), events.dropDuplicates(["event_id"]).count()
+    newer, older = events.where(events.received_at > middle), events.where(events.received_at <= middle)
+    for batch in (newer, older, newer):
+        jobs.append_new_events(batch, out)
+    stored = spark.read.parquet(out)
+    assert stored.count() == stored.select("event_id").distinct().count() == want
