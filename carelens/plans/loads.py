@@ -3,6 +3,7 @@ table, and SQL over named tables."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from typing import Any
 
@@ -10,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampType
 
-from carelens.operators.reshape import conform_columns, stack_years
-from carelens.operators.versions import latest_rows
+from carelens.operators.reshape import conform_columns, domain_frame, stack_years
+from carelens.operators.versions import latest_rows, merge_latest
 from carelens.functions.text import whole_number
 from carelens.plans.premiums import conform_rates
-from carelens.session import checkpoint_root, job_dir
+from carelens.session import job_dir
 from carelens.sources.schemas import RATE_QUOTES
 from carelens.sources.sinks import read_if_exists, stored
 from carelens.sources.sql import query_tables
@@ -47,40 +48,75 @@ QUOTE_COLUMNS = [f.name for f in RATE_QUOTES.fields]
 
 
 BUCKET_COLUMN = "key_bucket"
+SLOT_COLUMN = "slot"
+
+
+def _live_slots(spark: SparkSession, path: str) -> tuple[int, int, dict[int, int]]:
+    """Number of the last finished merge, the table's bucket count and each bucket's live slot."""
+    found = read_if_exists(spark, f"{path}/live")
+    rows = found.collect() if found is not None else []  # at most two rows per bucket
+    if not rows:
+        return 0, 0, {}
+    last = max(r.merge for r in rows)
+    return last, rows[0].buckets, {r[BUCKET_COLUMN]: r[SLOT_COLUMN] for r in rows if r.merge == last}
+
+
+def _live_rows(spark: SparkSession, path: str, slots: Mapping[int, int]) -> DataFrame:
+    """Rows of the given buckets' live slots; other folders are pruned."""
+    live = F.lit(False)
+    for slot in (0, 1):
+        live = live | ((F.col(SLOT_COLUMN) == slot) & F.col(BUCKET_COLUMN).isin([b for b, s in slots.items() if s == slot]))
+    return spark.read.parquet(f"{path}/rows").where(live).drop(BUCKET_COLUMN, SLOT_COLUMN)
+
+
+def merged_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table that ``merge_into_table`` keeps at ``path``, or None before its first merge."""
+    slots = _live_slots(spark, path)[2]
+    return _live_rows(spark, path, slots) if slots else None
+
+
+def _switch_slots(spark: SparkSession, path: str, merge: int, buckets: int, slots: Mapping[int, int]) -> None:
+    """Make ``slots`` the live ones. Merges take turns between two folders, so the last
+    finished list stays readable while the next is written."""
+    rows = [(merge, buckets, b, s, merge % 2) for b, s in sorted(slots.items())]
+    live = domain_frame(spark, rows, f"merge long, buckets int, {BUCKET_COLUMN} int, {SLOT_COLUMN} int, turn int")
+    (live.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("turn").parquet(f"{path}/live"))
 
 
 def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, key: str | list[str] = "quote_id",
                      order: str = "loaded_at", buckets: int = 16) -> DataFrame:
     """Merge a batch into the keyed table stored at ``path``: latest version per key wins.
 
-    The table is partitioned by a hash bucket of the key. A merge reads only the
-    buckets the batch touches (partition pruning), checkpoints their merged rows, and
-    replaces just those bucket folders (dynamic partition overwrite), so its cost
-    follows the batch, not the whole table. Replaying a batch, or applying batches in
-    another order, gives the same table. ``buckets`` is fixed for a table's lifetime;
-    size it so a bucket holds about a gigabyte of the full table.
+    The table is partitioned by a hash bucket of the key, and each bucket has two slots. A
+    merge reads the live slots of the buckets its batch touches and writes their new rows to
+    the spare ones. Only once these are complete does it switch over, so a merge that breaks
+    off leaves the table as it was. Replaying a batch, or applying batches in another order,
+    gives the same table. ``buckets`` counts for a new table; an existing one keeps its own.
+    Size it so a bucket holds about a gigabyte of the full table. One merge runs at a time.
+
+    Read the table with ``merged_table``.
     """
     columns = batch.columns
     keys = [key] if isinstance(key, str) else list(key)
-    bucketed = batch.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(*[F.col(k) for k in keys]),
-                                                      F.lit(buckets)).cast("int"))
-    touched = [r[0] for r in bucketed.select(BUCKET_COLUMN).distinct().collect()]
+    last, own_buckets, slots = _live_slots(spark, path)
+    buckets = own_buckets or buckets
+    # Spark deals shuffled keys to tasks by this same hash. Many tasks so share a bucket, while
+    # each task holds few buckets and writes few files.
+    bucket = F.pmod(F.hash(*keys), F.lit(buckets)).cast("int")
+    touched = [r[0] for r in batch.select(bucket.alias(BUCKET_COLUMN)).distinct().collect()]
     if not touched:
-        current = read_if_exists(spark, path)
-        return current.select(*columns) if current is not None else batch
-    current = read_if_exists(spark, path)
-    if current is not None:
-        current = current.where(F.col(BUCKET_COLUMN).isin(touched)).select(*columns, BUCKET_COLUMN)
-    combined = bucketed if current is None else current.unionByName(bucketed)
-    # One exchange on the bucket serves both the latest-version aggregate (grouped by
-    # bucket and key) and the write, so each bucket folder gets a single file.
-    merged = latest_rows(combined.repartition(BUCKET_COLUMN), [BUCKET_COLUMN, *keys], order,
-                         [*columns, BUCKET_COLUMN])
-    checkpoint_root(spark)
-    frozen = merged.checkpoint(eager=True)
-    (frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET_COLUMN).parquet(path))
-    return spark.read.parquet(path).select(*columns)
+        return _live_rows(spark, path, slots).select(*columns) if slots else batch
+    stored_slots = {b: slots[b] for b in touched if b in slots}
+    current = _live_rows(spark, path, stored_slots).select(*columns) if stored_slots else None
+    spare = {b: 1 - slots.get(b, 1) for b in touched}
+    in_second = F.col(BUCKET_COLUMN).isin([b for b, s in spare.items() if s == 1])
+    (merge_latest(current, batch, keys, order).withColumn(BUCKET_COLUMN, bucket)
+     .withColumn(SLOT_COLUMN, in_second.cast("int"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET_COLUMN, SLOT_COLUMN).parquet(f"{path}/rows"))
+    _switch_slots(spark, path, last + 1, buckets, slots | spare)
+    return _live_rows(spark, path, slots | spare).select(*columns)
 
 
 def upsert_rate_corrections(spark: SparkSession, root: str) -> DataFrame:
@@ -109,14 +145,15 @@ def sql_over_named_tables(spark: SparkSession, root: str, sql: str = STATE_PREMI
     """Run caller SQL over the input tables registered under names.
 
     ``quotes`` is first registered as the raw table, then re-registered as the current
-    quotes, so the SQL sees the replacement.
+    quotes, so the SQL sees the replacement. Only columns whose names occur in the
+    SQL are read and shuffled, or all if it holds a ``*`` other than ``count(*)``.
     """
     raw = read_table(spark, root, "rate_quotes")
     tables = {"quotes": raw, "state_facts": read_table(spark, root, "state_facts")}
     query_tables(spark, tables, "SELECT 1")
-    current = raw.groupBy("quote_id").agg(
-        F.max_by(F.struct(*[c for c in raw.columns if c != "quote_id"]), "loaded_at").alias("r")
-    ).select("quote_id", "r.*")
+    named = [c for c in raw.columns if "*" in re.sub(r"count\s*\(\s*\*\s*\)", "", sql, flags=re.I)
+             or re.search(rf"\b{c}\b", sql, re.I)]
+    current = latest_rows(raw, "quote_id", "loaded_at", ["quote_id", *(c for c in named if c != "quote_id")])
     return query_tables(spark, {"quotes": current}, sql, args or {"first_year": 2016})
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from carelens.functions.time import utc_date
 from carelens.operators.events import approx_distinct
 from carelens.plans.events import sensor_hour_aggregate, sensor_readings
-from carelens.plans.loads import QUOTE_COLUMNS, merge_into_table
+from carelens.plans.loads import QUOTE_COLUMNS, merge_into_table, merged_table
 from carelens.session import job_dir
 from carelens.sources.sinks import read_if_exists
 from carelens.streaming.sources import stream_table
@@ -160,8 +160,9 @@ def upsert_groups(batch: DataFrame, batch_id: int, path: str, keys: list[str]) -
     failure rewrites the same values; only the buckets holding changed groups are
     rewritten.
     """
-    stamped = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+    stamped = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).persist()
     merge_into_table(batch.sparkSession, path, stamped, keys, BATCH_COLUMN)
+    stamped.unpersist()
 
 
 def live_sensor_means(stream: DataFrame, path: str, checkpoint: str,
@@ -184,7 +185,7 @@ def sensor_hourly_means(spark: SparkSession, root: str) -> DataFrame:
     path, checkpoint = stream_paths(spark, "sensor_hourly_means", root)
     q = live_sensor_means(stream_table(spark, root, "app_events"), path, checkpoint)
     q.awaitTermination()
-    return spark.read.parquet(path).select("hour", "readings", "avg_temp", "avg_humidity", "avg_light",
+    return merged_table(spark, path).select("hour", "readings", "avg_temp", "avg_humidity", "avg_light",
                                            "avg_sound")
 
 
@@ -208,7 +209,7 @@ def live_user_counts_approx(spark: SparkSession, root: str) -> DataFrame:
     path, checkpoint = stream_paths(spark, "live_user_counts_approx", root)
     q = live_user_counts(stream_table(spark, root, "app_events"), path, checkpoint)
     q.awaitTermination()
-    return spark.read.parquet(path).select("collection", "day", "users_approx")
+    return merged_table(spark, path).select("collection", "day", "users_approx")
 
 
 def apply_rate_loads(stream: DataFrame, path: str, checkpoint: str,
@@ -219,7 +220,9 @@ def apply_rate_loads(stream: DataFrame, path: str, checkpoint: str,
     after a failure leaves the table unchanged.
     """
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        merge_into_table(batch.sparkSession, path, batch.select(*QUOTE_COLUMNS))
+        quotes = batch.select(*QUOTE_COLUMNS).persist()
+        merge_into_table(batch.sparkSession, path, quotes)
+        quotes.unpersist()
 
     return (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
             .trigger(**(trigger or {"availableNow": True})).start())
@@ -230,7 +233,7 @@ def stream_rate_corrections(spark: SparkSession, root: str) -> DataFrame:
     path, checkpoint = stream_paths(spark, "stream_rate_corrections", root)
     q = apply_rate_loads(stream_table(spark, root, "rate_quotes"), path, checkpoint)
     q.awaitTermination()
-    return spark.read.parquet(path).select(*QUOTE_COLUMNS)
+    return merged_table(spark, path).select(*QUOTE_COLUMNS)
 
 
 STREAM_RATE_CORRECTIONS_SQL = """

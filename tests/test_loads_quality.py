@@ -37,5 +37,25 @@ def test_merge_touches_only_batch_buckets_and_is_order_free(spark, sf001, scratc
     loads.merge_into_table(spark, backward, batches[0])
     want = rows_of_duck(duck(sf001), loads.UPSERT_RATE_CORRECTIONS_SQL)
     for path in (forward, backward):
-        got = spark.read.parquet(path).select(*loads.QUOTE_COLUMNS)
+        got = loads.merged_table(spark, path).select(*loads.QUOTE_COLUMNS)
         assert_same_rows(rows_of_spark(got), want, got.columns)
+
+
+def test_merge_that_breaks_off_leaves_the_table_as_it_was(spark, scratch_dir, monkeypatch):
+    path = f"{scratch_dir}/table"
+    old = spark.range(1000).selectExpr("id AS quote_id", "1 AS loaded_at")
+    new = spark.range(500, 1500).selectExpr("id AS quote_id", "2 AS loaded_at")
+    loads.merge_into_table(spark, path, old, buckets=4)
+
+    def stop(*_):
+        raise RuntimeError("stopped before the switch")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(loads, "_switch_slots", stop)
+        with pytest.raises(RuntimeError):
+            loads.merge_into_table(spark, path, new)
+    assert sorted(map(tuple, loads.merged_table(spark, path).collect())) == [(i, 1) for i in range(1000)]
+    for _ in range(2):  # the second is a replay, with another number of buckets asked for
+        loads.merge_into_table(spark, path, new, buckets=16)
+        got = sorted(map(tuple, loads.merged_table(spark, path).collect()))
+        assert got == [(i, 1 if i < 500 else 2) for i in range(1500)]

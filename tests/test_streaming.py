@@ -4,6 +4,7 @@ import duckdb
 import pytest
 
 from carelens.plans.events import SENSOR_HOURLY_MEANS_SQL
+from carelens.plans.loads import merged_table
 from carelens.sources.tables import read_table
 from carelens.streaming import jobs
 from carelens.streaming.sources import stream_folder
@@ -121,7 +122,7 @@ def test_sensor_means_over_many_batches_and_a_restart(spark, sf001, scratch_dir)
         first.awaitTermination(0.5)
     first.stop()
     jobs.live_sensor_means(stream_folder(spark, feed, "app_events", 1), out, ck).awaitTermination()
-    got = spark.read.parquet(out).select("hour", "readings", "avg_temp", "avg_humidity", "avg_light", "avg_sound")
+    got = merged_table(spark, out).select("hour", "readings", "avg_temp", "avg_humidity", "avg_light", "avg_sound")
     assert_same_rows(rows_of_spark(got), rows_of_duck(duck(sf001), SENSOR_HOURLY_MEANS_SQL), got.columns)
 
 
