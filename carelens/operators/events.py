@@ -19,6 +19,7 @@ from carelens.functions.time import as_utc, utc_date, utc_hour, utc_month
 from carelens.functions.util import mean_of
 from carelens.operators.quantiles import exact_median
 from carelens.operators.reshape import complete_domain, join_null_safe
+from carelens.session import checkpoint_root
 
 ByArg = Sequence[Column | str]
 
@@ -69,12 +70,15 @@ def event_median(events: DataFrame, target: Column | str, by: ByArg = (), approx
 
     Exact by default: even counts average the two middle values, and no group's values
     are gathered into one task. ``approx=True`` uses mergeable quantile sketches whose
-    answer is a value within ``1/accuracy`` of the middle rank.
+    answer is a value within ``1/accuracy`` of the middle rank. For the exact median, the events
+    without copies are checkpointed, so the source is read once.
     """
     ev, names = _prepared(events, by, target)
     if approx:
         return ev.groupBy(*names).agg(F.percentile_approx("_target", 0.5, accuracy).alias("median_value"),
                                       F.count("_target").alias("valued_events"))
+    checkpoint_root(events.sparkSession)
+    ev = ev.checkpoint()
     med = exact_median(ev, names, "_target")
     groups = ev.select(*names).distinct()
     joined = join_null_safe(groups, med, names, "left") if names else med
@@ -112,30 +116,34 @@ BUCKETS = {"hour": (utc_hour, "INTERVAL 1 HOUR"), "day": (utc_date, "INTERVAL 1
            "month": (utc_month, "INTERVAL 1 MONTH")}
 
 
-def _bucket_domain(events: DataFrame, interval: str, start: datetime | date, end: datetime | date,
-                   bucket_name: str) -> DataFrame:
-    spark = events.sparkSession
-    step = BUCKETS[interval][1]
+def bucket_sequence(interval: str, start: datetime | date, end: datetime | date) -> Column:
+    """Array of the starts of every hour, day or month of ``[start, end)``."""
+    step = F.expr(BUCKETS[interval][1])
     if interval == "hour":
-        lo, hi = as_utc(start), as_utc(end)
-        first, last = F.lit(lo), F.lit(hi) - F.expr(step)
-        seq = F.sequence(first, last, F.expr(step))
-    else:
-        lo = start if isinstance(start, date) and not isinstance(start, datetime) else as_utc(start).date()
-        hi = end if isinstance(end, date) and not isinstance(end, datetime) else as_utc(end).date()
-        seq = F.sequence(F.lit(lo), F.date_sub(F.lit(hi), 1), F.expr(step))
-    return spark.range(1).select(F.explode(seq).alias(bucket_name))
+        return F.sequence(F.lit(as_utc(start)), F.lit(as_utc(end)) - step, step)
+    lo, hi = (d if isinstance(d, date) and not isinstance(d, datetime) else as_utc(d).date() for d in (start, end))
+    return F.sequence(F.lit(lo), F.date_sub(F.lit(hi), 1), step)
+
+
+def in_every_bucket(measured: DataFrame, bucket: str, starts: Column, groups: Sequence[str]) -> DataFrame:
+    """``measured`` with a row for each of its groups and every bucket; measures of empty ones are null."""
+    found = measured.select(*groups).distinct().select(F.explode(starts).alias(bucket), *groups)
+    return join_null_safe(found, measured, [bucket, *groups], "left")
+
+
+SERIES_MEASURES = {"mean": ("avg_value", mean_of), "sum": ("total_value", F.sum), "distinct": ("unique_values", F.count_distinct)}
 
 
 def event_series(events: DataFrame, interval: str, start: datetime | date, end: datetime | date,
                  by: ByArg = (), groups: Sequence[str] | None = None, target: Column | str | None = None,
-                 ts: str = "ts", bucket_name: str | None = None) -> DataFrame:
-    """Events (and the mean of ``target``) per hour, day or month of ``[start, end)``, per group.
-
-    Without ``by`` every bucket is present. With ``groups`` (the declared values of a
-    single ``by`` column) every bucket x group pair is present. With ``by`` but no
-    declared ``groups``, only pairs that have events appear. Empty buckets have 0
-    events and a null mean. The bucket table is generated, not scanned.
+                 ts: str = "ts", bucket_name: str | None = None, measures: Sequence[str] = ("mean",)) -> DataFrame:
+    """Events (and measures of ``target``) per hour, day or month of ``[start, end)``, per group.
+
+    ``measures`` are any of mean (``avg_value``), sum (``total_value``), median
+    (``median_value``) and distinct (``unique_values``). Every bucket is present: on its own,
+    for each declared value ``groups`` of a single ``by`` column, or else for each group that
+    has events in the range. Empty buckets have 0 events and distinct values, other measures
+    are null. The buckets are generated, not scanned.
     """
     name = bucket_name or interval
     bucket = BUCKETS[interval][0](ts).alias(name)
@@ -143,21 +151,21 @@ def event_series(events: DataFrame, interval: str, start: datetime | date, end:
     hi_ts = as_utc(datetime(end.year, end.month, end.day) if not isinstance(end, datetime) else end)
     in_range = events.where((F.col(ts) >= F.lit(lo_ts)) & (F.col(ts) < F.lit(hi_ts)))
     ev, names = _prepared(in_range, [bucket, *by], target)
-    measures = [F.count(F.lit(1)).alias("events")]
-    if target is not None:
-        measures.append(mean_of("_target").alias("avg_value"))
     if groups is not None:
         ev = ev.where(F.col(names[1]).isin(list(groups)))
-    agg = ev.groupBy(*names).agg(*measures)
-    domain = _bucket_domain(events, interval, start, end, name)
+    wanted = list(measures) if target is not None else []
+    agg = ev.groupBy(*names).agg(F.count(F.lit(1)).alias("events"), *(
+        SERIES_MEASURES[m][1]("_target").alias(SERIES_MEASURES[m][0]) for m in wanted if m != "median"))
+    if "median" in wanted:
+        agg = join_null_safe(agg, exact_median(ev, names, "_target").drop("valued_events"), names, "left")
+    starts = bucket_sequence(interval, start, end)
+    empty = {"events": 0} | ({"unique_values": 0} if "distinct" in wanted else {})
+    if groups is None and len(names) > 1:
+        return in_every_bucket(agg, name, starts, names[1:]).fillna(empty)
+    domain = events.sparkSession.range(1).select(F.explode(starts).alias(name))
     if groups is not None:
         domain = domain.select(name, F.explode(F.array(*[F.lit(g) for g in groups])).alias(names[1]))
-        keys = [name, names[1]]
-    else:
-        keys = [name]
-    if groups is None and len(names) > 1:
-        return agg
-    return complete_domain(agg, domain, keys, {"events": 0})
+    return complete_domain(agg, domain, names, empty)
 
 
 def top_groups(df: DataFrame, by: str, score: Column | str, k: int = 10) -> DataFrame:

@@ -18,9 +18,10 @@ the plan does not grow with the number of rounds.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.operators.reshape import join_null_safe
@@ -28,18 +29,31 @@ from carelens.session import checkpoint_root
 
 STATE_BROADCAST_ROWS = 100_000
 
+
 def _join_state(vals: DataFrame, state: DataFrame, keys: list[str], state_rows: int) -> DataFrame:
     """Equi-join on the group keys; the state (one row per group and rank) is broadcast
     only while its counted size is small."""
     side = F.broadcast(state) if state_rows <= STATE_BROADCAST_ROWS else state
     return join_null_safe(vals, side, keys)
 
+
+def _bucket_of(value: Column, low: Column, high: Column, buckets: int) -> Column:
+    """The equal-width bucket of a value; infinite values and NaN get buckets of their own.
+
+    Halves are compared, since the width of the widest finite range is not finite.
+    """
+    low, high = F.greatest(low, F.lit(-sys.float_info.max)), F.least(high, F.lit(sys.float_info.max))
+    part = F.coalesce(F.try_divide(value / 2 - low / 2, high / 2 - low / 2), F.lit(0.0))
+    return (F.when(F.isnan(value), buckets + 1).when(value == float("inf"), buckets).when(value == float("-inf"), -1)
+            .otherwise(F.least(F.floor(part * buckets), F.lit(buckets - 1))))
+
+
 def exact_median(df: DataFrame, groups: Sequence[str], value: str, name: str = "median_value",
                  count_name: str = "valued_events", buckets: int = 1024,
                  finish_at: int = 200_000, max_rounds: int = 64) -> DataFrame:
     """Exact median of ``value`` per ``groups`` over non-null values, with the count used.
 
-    Groups without a non-null value are absent. Values must be finite numbers.
+    Groups without a non-null value are absent. NaN counts as the largest value.
     """
     keys = list(groups)
     whole = not keys
@@ -69,8 +83,7 @@ def exact_median(df: DataFrame, groups: Sequence[str], value: str, name: str = "
         if opened.isEmpty():
             break
         joined = _join_state(vals, opened.select(*keys, "_t", "_lo", "_hi"), keys, state_rows)
-        width = F.col("_hi") - F.col("_lo")
-        bucket = F.least(F.floor((F.col("_v") - F.col("_lo")) / width * buckets), F.lit(buckets - 1))
+        bucket = _bucket_of(F.col("_v"), F.col("_lo"), F.col("_hi"), buckets)
         hist = (joined.where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
                 .groupBy(*keys, "_t", bucket.alias("_b"))
                 .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_blo"), F.max("_v").alias("_bhi")))

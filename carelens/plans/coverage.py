@@ -637,3 +637,52 @@ SELECT a.state_code, a.income_band, a.survey_year, a.respondents, a.uninsured_sh
 FROM c a LEFT JOIN c b ON b.state_code = a.state_code AND b.income_band = a.income_band
   AND b.survey_year = a.survey_year - 1
 """
+
+
+# The age groups of the published distribution: label, last age and column.
+AGE_GROUPS = [("0-18", 18, "age_0_18"), ("19-25", 25, "age_19_25"), ("26-34", 34, "age_26_34"),
+              ("35-54", 54, "age_35_54"), ("55-64", 64, "age_55_64"), ("65+", None, "age_65_plus")]
+
+
+def coverage_by_age_group(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted primary-coverage shares per state and age group, beside the published share of that age group.
+
+    A respondent is a person in a survey year, with the smallest known state and age, the
+    largest weight and the primary coverage of its answers; without one of these it is left out.
+    State and published tables have one row per place, so they are broadcast.
+    """
+    answers = read_table(spark, root, "coverage_responses").select(
+        "person_id", "survey_year", "state_code", "age", "weight", "coverage")
+    people = answers.groupBy("person_id", "survey_year").agg(
+        F.min("state_code").alias("state_code"), F.min("age").alias("age"), F.max("weight").alias("weight"),
+        F.bit_or(coverage_mask("coverage")).alias("_mask"))
+    group = F.coalesce(*(F.when(F.col("age") <= last, label) if last is not None else F.lit(label) for label, last, _ in AGE_GROUPS))
+    cells = (people.withColumn("coverage", primary_from_mask("_mask")).where("age >= 0").dropna()
+             .groupBy("state_code", group.alias("age_group"), "coverage")
+             .agg(F.count(F.lit(1)).alias("respondents"), F.sum("weight").cast("double").alias("_w")))
+    of_group = F.sum("_w").over(Window.partitionBy("state_code", "age_group"))
+    of_state = F.sum("_w").over(Window.partitionBy("state_code"))
+    shares = cells.select("state_code", "age_group", "coverage", "respondents", F.try_divide("_w", of_group).alias("share"),
+                          F.try_divide(of_group, of_state).alias("group_share"))
+    published = unpivot_columns(read_table(spark, root, "age_shares"), ["location"], [(label, c) for label, _, c in AGE_GROUPS],
+                                label="_group", value="published_share")
+    named = (read_table(spark, root, "state_facts").select(F.col("state_code").alias("_code"), F.lower(strip_ws("state_name")).alias("_name"))
+             .join(published, F.col("_name") == F.lower(strip_ws("location"))).select("_code", "_group", "published_share"))
+    return (shares.join(F.broadcast(named), (F.col("state_code") == F.col("_code")) & (F.col("age_group") == F.col("_group")), "left")
+            .drop("_code", "_group"))
+
+
+COVERAGE_BY_AGE_GROUP_SQL = f"""
+WITH r AS (SELECT person_id, survey_year, min(state_code) AS state_code, min(age) AS age, max(weight) AS weight,
+    min({COVERAGE_RANK_SQL}) AS rk FROM coverage_responses GROUP BY ALL),
+g AS (SELECT *, CASE WHEN age <= 18 THEN '0-18' WHEN age <= 25 THEN '19-25' WHEN age <= 34 THEN '26-34'
+    WHEN age <= 54 THEN '35-54' WHEN age <= 64 THEN '55-64' ELSE '65+' END AS age_group, {COVERAGE_NAME_SQL.format(r="rk")} AS coverage
+  FROM r WHERE state_code IS NOT NULL AND age >= 0 AND weight IS NOT NULL AND rk IS NOT NULL),
+c AS (SELECT state_code, age_group, coverage, count(*)::BIGINT AS respondents, sum(weight)::DOUBLE AS w FROM g GROUP BY ALL),
+t AS (SELECT *, sum(w) OVER (PARTITION BY state_code, age_group) AS gw, sum(w) OVER (PARTITION BY state_code) AS sw FROM c)
+SELECT t.state_code, t.age_group, t.coverage, t.respondents, w / nullif(gw, 0) AS share, gw / nullif(sw, 0) AS group_share,
+  CASE t.age_group WHEN '0-18' THEN a.age_0_18 WHEN '19-25' THEN a.age_19_25 WHEN '26-34' THEN a.age_26_34
+    WHEN '35-54' THEN a.age_35_54 WHEN '55-64' THEN a.age_55_64 ELSE a.age_65_plus END AS published_share
+FROM t LEFT JOIN state_facts f ON f.state_code = t.state_code
+LEFT JOIN age_shares a ON lower(regexp_replace(a.location, '^\\s+|\\s+$', '', 'g')) = lower(regexp_replace(f.state_name, '^\\s+|\\s+$', '', 'g'))
+"""

@@ -393,6 +393,45 @@ FROM e GROUP BY state
 """
 
 
+def purchase_flow_by_month(spark: SparkSession, root: str, start: str = "2024-01-01",
+                           end: str = "2024-04-01") -> DataFrame:
+    """Monthly purchases, quantity and acquisition cost per state and, as series ``All``, overall.
+
+    ``All`` also holds purchases that name no state. A month without purchases has 0 of them and
+    null sums; costs are sums of acquisition costs as stated, whatever the quantity.
+    """
+    lo, hi = date.fromisoformat(start), date.fromisoformat(end)
+    bought = filter_timeframe(events(spark, root), "ts", end, start).where(F.col("collection") == "purchases")
+    p = parse_props("props")
+    rows = unique_events(bought, utc_month("ts").alias("month"), json_value(p, "$.State", "string").alias("state"),
+                         json_value(p, "$.Quantity", "double").alias("quantity"),
+                         json_value(p, "$['Acquisition Cost']", "double").alias("cost"))
+    by_state = rows.groupBy("month", "state").agg(F.count(F.lit(1)).alias("purchases"), F.sum("quantity").alias("quantity"),
+                                                  F.sum("cost").alias("cost"))
+    series = F.explode(F.array_compact(F.array(F.lit("All"), "state"))).alias("series")
+    flow = (by_state.select(series, "month", "purchases", "quantity", "cost").groupBy("series", "month")
+            .agg(F.sum("purchases").alias("purchases"), F.sum("quantity").cast("long").alias("quantity"), F.sum("cost").alias("cost")))
+    return (ops.in_every_bucket(flow, "month", ops.bucket_sequence("month", lo, hi), ["series"])
+            .fillna({"purchases": 0}).select("series", "month", "purchases", "quantity", "cost"))
+
+
+PURCHASE_FLOW_BY_MONTH_SQL = f"""
+WITH {EVENTS_SQL},
+e AS (SELECT CAST(date_trunc('month', timezone('UTC', ts)) AS DATE) AS month,
+  CASE WHEN json_type(props, '$.State') = 'VARCHAR' THEN json_extract_string(props, '$.State') END AS state,
+  CASE WHEN json_type(props, '$.Quantity') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN json_extract(props, '$.Quantity')::DOUBLE END AS q,
+  CASE WHEN json_type(props, '$."Acquisition Cost"') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+       THEN json_extract(props, '$."Acquisition Cost"')::DOUBLE END AS c
+  FROM ev WHERE collection = 'purchases'
+    AND ts >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AND ts < TIMESTAMPTZ '2024-04-01 00:00:00+00'),
+s AS (SELECT 'All' AS series, * FROM e UNION ALL SELECT state, * FROM e WHERE state IS NOT NULL),
+m(month) AS (VALUES (DATE '2024-01-01'), (DATE '2024-02-01'), (DATE '2024-03-01'))
+SELECT k.series, m.month, count(s.month)::BIGINT AS purchases, CAST(sum(s.q) AS BIGINT) AS quantity, sum(s.c) AS cost
+FROM (SELECT DISTINCT series FROM s) k CROSS JOIN m LEFT JOIN s ON s.series = k.series AND s.month = m.month
+GROUP BY k.series, m.month
+"""
+
+
 def late_arrival_audit(spark: SparkSession, root: str, late_after_s: int = 3600) -> DataFrame:
     """Events, late events and the worst lateness per collection and UTC day."""
     lateness_us = F.unix_micros("received_at") - F.unix_micros("ts")

@@ -20,6 +20,7 @@ CASES = [
     (coverage.state_profile_page, coverage.STATE_PROFILE_PAGE_SQL),
     (coverage.primary_coverage_assignment, coverage.PRIMARY_COVERAGE_ASSIGNMENT_SQL),
     (coverage.coverage_shares_from_responses, coverage.COVERAGE_SHARES_FROM_RESPONSES_SQL),
+    (coverage.coverage_by_age_group, coverage.COVERAGE_BY_AGE_GROUP_SQL),
     (coverage.coverage_change_by_income, coverage.COVERAGE_CHANGE_BY_INCOME_SQL),
 ]
 

@@ -11,6 +11,7 @@ CASES = [
     (events.event_count_unique, events.EVENT_COUNT_UNIQUE_SQL),
     (events.event_select_unique, events.EVENT_SELECT_UNIQUE_SQL),
     (events.event_series, events.EVENT_SERIES_SQL),
+    (events.purchase_flow_by_month, events.PURCHASE_FLOW_BY_MONTH_SQL),
     (events.stacked_series, events.STACKED_SERIES_SQL),
     (events.top_event_groups, events.TOP_EVENT_GROUPS_SQL),
     (events.funnel_by_user, events.FUNNEL_BY_USER_SQL),

@@ -11,6 +11,7 @@ from carelens.functions.categories import age_band
 from carelens.functions.json import json_text_value
 from carelens.functions.text import money_text, whole_number
 from carelens.functions.time import recent_range, timeframe
+from carelens.operators import events as ops
 from carelens.operators.quantiles import exact_median
 from carelens.operators.versions import latest_rows, merge_latest
 from carelens.operators.windows import scale_by_group
@@ -35,6 +36,23 @@ def test_exact_median_rounds_match_brute_force(spark):
     assert "f" not in got
 
 
+def test_exact_median_with_infinite_values_ends_in_few_rounds(spark):
+    values = [float("-inf"), *map(float, range(101)), float("inf"), float("inf")]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = exact_median(df, [], "v", buckets=8, finish_at=20, max_rounds=3).first()
+    assert (got.median_value, got.valued_events) == (50.5, len(values))
+
+
+def test_event_series_measures_fill_the_empty_buckets_of_every_group(spark):
+    rows = [(1, "2024-01-05 00:00:00", "a", 1.0), (1, "2024-01-05 00:00:00", "a", 1.0), (2, "2024-01-06 00:00:00", "a", 5.0),
+            (3, "2024-02-01 00:00:00", None, 7.0)]
+    ev = spark.createDataFrame(rows, "event_id long, t string, g string, v double").selectExpr("*", "timestamp(t) AS ts")
+    got = ops.event_series(ev, "month", datetime(2024, 1, 1).date(), datetime(2024, 3, 1).date(), by=["g"], target="v",
+                           measures=["sum", "median", "distinct"])
+    found = {(r.g, r.month.month): (r.events, r.total_value, r.median_value, r.unique_values) for r in got.collect()}
+    assert found == {("a", 1): (2, 6.0, 3.0, 2), ("a", 2): (0, None, None, 0), (None, 1): (0, None, None, 0), (None, 2): (1, 7.0, 7.0, 1)}
+
+
 def test_exact_median_even_count_interpolates(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,)], "v double")
     row = exact_median(df, [], "v").collect()[0]
@@ -135,7 +153,6 @@ def test_generic_band_and_cell_means_agree_with_reports(spark, sf001):
 
 
 def test_generic_event_measures(spark):
-    from carelens.operators import events as ops
 
     # Made-up events: one redelivered copy, a null value and a null group.
     t = lambda d, h: datetime(2024, 1, d, h, 30, tzinfo=timezone.utc)
