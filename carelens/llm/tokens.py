@@ -7,6 +7,7 @@ A vocabulary file is read by every executor from the same path, which defaults t
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -22,7 +23,8 @@ from carelens.llm.storage import new_folder
 from carelens.sources.tables import read_table
 
 END_ID = 1
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+CLOSING_MARKS = re.compile(rb"(?<=[A-Za-z])([.,;:!?#$%&*)]+)(?=\s|\Z)")
 
 
 def vocabulary_path() -> str:
@@ -33,7 +35,8 @@ class WordEncoder:
     """Encodes texts with a tokenizer that drops white space, remembering the ids of words.
 
     With such a tokenizer no token spans white space, so a text's ids are those of its
-    space-separated pieces in turn, and each distinct piece is encoded once. New pieces are
+    space-separated pieces in turn, and each distinct piece is encoded once. Marks that close a
+    word are pieces of their own, as the tokenizer parts them from letters too. New pieces are
     encoded many at a time, parted by a mark that none of them holds.
     """
 
@@ -43,12 +46,12 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
         mark = self._ids(self.MARK)
-        if len(mark) != 1 or self._ids("a b") != self._ids("a") + self._ids("b") or self._ids(" \n"):
-            raise ValueError(f"{path} does not encode space-separated words independently")
+        if len(mark) != 1 or self._ids("a b.") != self._ids("a") + self._ids("b") + self._ids(".") or self._ids(" \n"):
+            raise ValueError(f"{path} does not encode words and the marks between them independently")
         self.mark = mark[0]
 
     def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _learn(self, pieces: list[bytes]) -> None:
         plain = [p for p in pieces if self.MARK.encode() not in p]
@@ -68,7 +71,7 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each UTF-8 text as little-endian unsigned 32-bit integers."""
-        pieces = [t.split() for t in texts]
+        pieces = [CLOSING_MARKS.sub(rb" \1", t).split() for t in texts]
         new = set().union(*pieces).difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
             seen = set().union(*pieces)  # what these texts use again is what most texts use
