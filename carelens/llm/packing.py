@@ -97,8 +97,8 @@ def pack(docs: DataFrame, vocabulary: str, window: int = WINDOW, turn: int = TUR
                               "doc_id long, queue int, before long, n_tokens long, tokens array<int>")
     stored = kept(encoded.withColumn("part", F.spark_partition_id()), "encoded")
 
-    sums = stored.groupBy("part", "queue").agg(F.sum("n_tokens").alias("_n"))
     ahead = F.sum("_n").over(Window.partitionBy("queue").orderBy("part")) - F.col("_n")
+    sums = kept(stored.groupBy("part", "queue").agg(F.sum("n_tokens").alias("_n")).withColumn("_ahead", ahead), "sums")
     totals = np.zeros(len(sources) + 1, np.int64)
     for r in sums.groupBy("queue").agg(F.sum("_n").alias("n")).collect():
         totals[r.queue] = r.n
@@ -106,7 +106,7 @@ def pack(docs: DataFrame, vocabulary: str, window: int = WINDOW, turn: int = TUR
     if mixture is not None:
         weights = np.array([mixture.get(s, 0.0) for s in sources] + [0.0])
     shares = np.maximum(1, np.round(weights / weights.sum() * SHARE_UNITS)).astype(np.int64)
-    placed = (stored.join(sums.select("part", "queue", ahead.alias("_ahead")), ["part", "queue"])
+    placed = (stored.join(sums.drop("_n"), ["part", "queue"])
               .select("doc_id", "queue", (F.col("_ahead") + F.col("before")).alias("first"), "tokens"))
     packed = placed.mapInArrow(_packed(totals, shares, window, turn, with_ids), PIECES)
     return packed if with_ids else packed.drop("ids")
