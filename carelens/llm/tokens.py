@@ -23,7 +23,7 @@ from carelens.llm.storage import new_folder
 from carelens.sources.tables import read_table
 
 END_ID = 1
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 700_000
 CLOSING_MARKS = re.compile(rb"(?<=[A-Za-z])([.,;:!?#$%&*)]+)(?=\s|\Z)")
 
 
@@ -58,8 +58,8 @@ class WordEncoder:
         for p in pieces:
             if self.MARK.encode() in p:
                 self.known[p] = np.array(self._ids(p.decode()), "<u4").tobytes()
-        for at in range(0, len(plain), 500):
-            some = plain[at : at + 500]
+        for at in range(0, len(plain), 50):
+            some = plain[at : at + 50]
             ids = np.array(self._ids(f" {self.MARK} ".join(p.decode() for p in some)), "<u4")
             cuts = np.flatnonzero(ids == self.mark)
             if len(cuts) != len(some) - 1:
