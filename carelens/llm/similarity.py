@@ -103,7 +103,7 @@ def _possible_links(ids: np.ndarray, sizes: np.ndarray, spreads: np.ndarray, per
     """Links between sets whose sizes, range by range, leave room for enough shared grams."""
     room = np.zeros((len(ids), len(ids)), np.int32)
     for counts in spreads.T:
-        least = np.minimum(counts[:, None], counts[None, :])
+        least = np.minimum(counts[:, None], counts[None, :]).astype(np.int32)
         room += np.where(least == 255, 1 << 22, least) if counts.max() == 255 else least
     room = np.minimum(room, np.minimum(sizes[:, None], sizes[None, :]))
     return _spanning((100 + percent) * room.astype(np.int64) >= percent * (sizes[:, None] + sizes[None, :]), ids)

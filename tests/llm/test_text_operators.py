@@ -81,6 +81,14 @@ def test_similar_documents(spark, monkeypatch, block_sets):
     same(similar_documents(docs, words=4, percent=85).collect(), want)
 
 
+def test_very_long_near_copies_are_linked(spark):
+    words = [f"w{k}" for k in range(110_000)]
+    changed = [f"x{k}" if k % 400 == 0 else w for k, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed)), (3, " ".join(words[:50_000]))], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in similar_documents(docs, words=4, percent=85).collect()}
+    assert got == {1: 1, 2: 1, 3: 3}
+
+
 def test_one_document_per_group_stays(spark):
     _, docs = documents(spark)
     left = one_per_group(docs, words=4, percent=85)
