@@ -154,3 +154,12 @@ def test_terms_that_disclose_an_entity(spark):  # names and addresses are made u
     masked = {r.doc_id: r.text for r in sanitise(docs).collect()}
     assert masked[1] == "two wrote to [term] [email] about the two the" and masked[10] is None
     assert sanitise(docs).count() == len(rows) and find_disclosures(docs.limit(0)).count() == 0
+
+
+def test_telling_terms_are_marked_wherever_they_stand(spark):  # names and addresses are made up
+    filler = "some more words about nothing at all " * 5
+    rows = [(k, f"{k} Zanzibor, {filler}mary@mail.example") for k in range(4)]
+    rows += [(8, "é Nobody but zanzibor."), (9, filler * 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in sanitise(docs).collect()}
+    assert masked == {**{k: f"{k} [term], {filler}[email]" for k in range(4)}, 8: "é Nobody but [term].", 9: filler * 9}
