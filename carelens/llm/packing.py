@@ -15,100 +15,139 @@ from carelens.llm.tokens import encoding, vocabulary_path
 from carelens.sources.tables import read_table
 
 WINDOW = 2048
-TURN = 512
-MOST_QUEUES = 1024
 SHARE_UNITS = 1 << 20
+BLOCK_COUNTS = 1 << 20
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
           "ids array<int>")
 
 
-def served_before(queue: int, turns: np.ndarray, totals: np.ndarray, shares: np.ndarray, turn: int) -> np.ndarray:
-    """Ids that all queues have served when ``queue`` begins each of its given turns.
+class Mixture:
+    """The order in which queues of ids are served, and what each window holds of every queue.
 
-    A queue earns its share of every id served and takes its turn of ``turn`` ids when its
-    deficit reaches half a turn, so turn k is due at (2k + 1) / share; equal dues go by queue
-    number. Deficits so carry over windows and partitions, and the turns that other queues had
-    by then follow from the shares, at any point of the output.
+    At each tick a queue earns its share of an id, and serves one when its deficit reaches half
+    an id; within a tick, queues go by number. So each window gets every queue's share to within
+    an id or two, and remainders carry over windows and partitions. A window holds its ids
+    sorted by queue. All counts follow from the shares, at any point of the output.
     """
-    dues = (2 * turns + 1)[:, None] * shares[None, :]
-    wins_ties = np.arange(len(shares)) < queue
-    had = (np.where(wins_ties, dues, dues - 1) // shares[queue] + 1) // 2
-    had[:, queue] = turns
-    return np.minimum(had * turn, totals).sum(axis=1)
 
-
-def _packed(totals: np.ndarray, shares: np.ndarray, window: int, turn: int, with_ids: bool
-            ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def __init__(self, totals: np.ndarray, shares: np.ndarray, window: int) -> None:
+        self.totals, self.shares, self.window = totals, shares, window
+        self.last = totals * SHARE_UNITS // shares + 1
+
+    def _served(self, ticks: np.ndarray) -> np.ndarray:
+        """Ids that each queue has served after each of ``ticks``."""
+        earned = 2 * np.minimum(np.maximum(ticks, 0)[:, None], self.last) * self.shares
+        return np.minimum(self.totals, (earned + SHARE_UNITS) // (2 * SHARE_UNITS))
+
+    def _blocks(self, n: int) -> Iterator[slice]:
+        step = max(1, BLOCK_COUNTS // len(self.shares))
+        return (slice(at, at + step) for at in range(0, n, step))
+
+    def windows_of(self, queues: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The window of the id with each given number in its queue."""
+        ticks, out = -(-(2 * ids + 1) * SHARE_UNITS // (2 * self.shares[queues])), np.empty(len(ids), np.int64)
+        for own in self._blocks(len(ids)):
+            before = self._served(ticks[own] - 1)
+            earlier = np.arange(len(self.shares)) < queues[own, None]
+            out[own] = (before.sum(axis=1) + ((self._served(ticks[own]) - before) * earlier).sum(axis=1)) // self.window
+        return out
+
+    def before(self, windows: np.ndarray, queues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids served before each window by its given queue, and by all queues of lower number."""
+        known, row = np.unique(windows, return_inverse=True)
+        by_row = np.argsort(row, kind="stable")
+        own_ids, lower_ids = np.empty(len(row), np.int64), np.empty(len(row), np.int64)
+        for block in self._blocks(len(known)):
+            goal = np.minimum(known[block] * self.window, self.totals.sum())
+            low, high = np.zeros(len(goal), np.int64), np.full(len(goal), self.last.max())
+            while (low < high).any():
+                middle = (low + high) // 2
+                enough = self._served(middle).sum(axis=1) >= goal
+                low, high = np.where(enough, low, np.minimum(middle + 1, high)), np.where(enough, middle, high)
+            served = self._served(low - 1)
+            more = self._served(low) - served
+            served += more * (np.cumsum(more, axis=1) <= (goal - served.sum(axis=1))[:, None])
+            lower = np.cumsum(served, axis=1) - served
+            a, b = np.searchsorted(row[by_row], [block.start, block.stop])
+            at = by_row[a:b]
+            own_ids[at], lower_ids[at] = served[row[at] - block.start, queues[at]], lower[row[at] - block.start, queues[at]]
+        return own_ids, lower_ids
+
+    def pieces(self, queues: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Text number, start in the text, length, window and offset of each piece.
+
+        Text i has the ids from ``first[i]`` on of its queue.
+        """
+        low, high = self.windows_of(queues, first), self.windows_of(queues, first + sizes - 1)
+        counts = high - low + 1
+        text = np.repeat(np.arange(len(first)), counts)
+        window = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts) + low[text]
+        own, lower = self.before(np.concatenate([window, window + 1]), np.tile(queues[text], 2))
+        (begin, end), (lower, lower_end) = np.split(own, 2), np.split(lower, 2)
+        start, stop = np.maximum(first[text], begin), np.minimum((first + sizes)[text], end)
+        found = np.stack([text, start - first[text], stop - start, window, lower_end - lower + start - begin])
+        return found[:, stop > start]
+
+
+def _packed(mixture: Mixture, with_ids: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     names = [c.split()[0] for c in PIECES.split(", ")]
-    types = [pa.int64()] * 7 + [pa.list_(pa.int32())]
-
-    def pieces(queue: int, first: int, n: int) -> Iterator[tuple[int, int, int]]:
-        """(start in the document, length, place in the output) of ids first:first + n of a queue."""
-        turns = np.arange(first // turn, (first + n - 1) // turn + 1)
-        places = served_before(queue, turns, totals, shares, turn)
-        for k, place in zip(turns.tolist(), places.tolist()):
-            at, end = max(first, k * turn), min(first + n, (k + 1) * turn)
-            place += at - k * turn
-            while at < end:
-                size = min(end - at, window - place % window)
-                yield at - first, size, place
-                at, place = at + size, place + size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens = batch.column("tokens")
-            ids, bounds, rows = tokens.values.to_numpy(), tokens.offsets.to_numpy(), []
-            for i, (doc, queue, first) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("doc_id", "queue", "first")))):
-                own = ids[bounds[i] : bounds[i + 1]]
-                for start, size, place in pieces(queue, first, len(own)):
-                    part = own[start : start + size]
-                    rows.append((doc, start, size, zlib.crc32(np.ascontiguousarray(part, "<i4")), len(own),
-                                 place // window, place % window, part if with_ids else None))
-            columns = zip(*rows) if rows else [[]] * len(types)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+            ids, bounds = np.ascontiguousarray(tokens.values.to_numpy(), "<i4"), tokens.offsets.to_numpy().astype(np.int64)
+            sizes = np.diff(bounds)
+            text, start, size, window, offset = mixture.pieces(
+                batch.column("queue").to_numpy().astype(np.int64), batch.column("first").to_numpy(), sizes)
+            begin = bounds[text] + start
+            parts = [ids[a:b] for a, b in zip(begin.tolist(), (begin + size).tolist())]
+            columns = [batch.column("doc_id").take(pa.array(text)), start, size, [zlib.crc32(p) for p in parts], sizes[text],
+                       window, offset]
+            columns = [c if isinstance(c, pa.Array) else pa.array(c, pa.int64()) for c in columns]
+            columns.append(pa.array(parts, pa.list_(pa.int32())) if with_ids else pa.nulls(len(text), pa.list_(pa.int32())))
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return run
 
 
-def pack(docs: DataFrame, vocabulary: str, window: int = WINDOW, turn: int = TURN,
+def pack(docs: DataFrame, vocabulary: str, window: int = WINDOW,
          mixture: Mapping[str | None, float] | None = None, with_ids: bool = True) -> DataFrame:
     """Cut all documents into pieces that fill sequences of ``window`` ids, mixed by source.
 
-    Each source is a queue of its documents' ids, served by deficit round-robin in turns of
-    ``turn`` ids. ``mixture`` gives target proportions by source; without it they are the
-    sources' own shares of all ids. Queues that run dry leave the rest to the others. Only the
-    last sequence can be short. Beyond the 1,023 sources with most documents, sources share a
-    queue, which bounds what each task knows of the mixture.
+    Each source is a queue of its documents' ids and has its share of every window, with
+    remainders carried on as deficits. ``mixture`` gives target proportions by source; without it
+    they are the sources' own shares of all ids. Queues that run dry leave the rest to the
+    others. Only the last sequence can be short. Every task knows the total of each source.
 
     Returns one row per piece: doc_id, start in the document, length, ids_crc32, doc_tokens,
     sequence_id, offset and, if asked for, ids. A null text is empty and has the end id alone;
     null sources are one source; repeated rows are each packed; other columns are ignored.
     """
     spark = docs.sparkSession
-    sources = [r[0] for r in docs.groupBy("source").count().orderBy(F.desc("count"), "source").limit(MOST_QUEUES - 1).collect()]
+    sources = [r[0] for r in docs.groupBy("source").count().orderBy(F.desc("count"), "source").collect()]
     if not sources:
         return spark.createDataFrame([], PIECES)
     names = spark.createDataFrame([(i, s) for i, s in enumerate(sources)], "queue int, _source string")
     rows = (docs.select("doc_id", "source", "text")
-            .join(F.broadcast(names), F.col("source").eqNullSafe(F.col("_source")), "left")
-            .select("doc_id", F.coalesce("queue", F.lit(len(sources))).alias("queue"), "text"))
+            .join(F.broadcast(names), F.col("source").eqNullSafe(F.col("_source")))
+            .select("doc_id", "queue", "text"))
     encoded = rows.mapInArrow(encoding(vocabulary, ["doc_id", "queue"]),
                               "doc_id long, queue int, before long, n_tokens long, tokens array<int>")
     stored = kept(encoded.withColumn("part", F.spark_partition_id()), "encoded")
 
     ahead = F.sum("_n").over(Window.partitionBy("queue").orderBy("part")) - F.col("_n")
     sums = kept(stored.groupBy("part", "queue").agg(F.sum("n_tokens").alias("_n")).withColumn("_ahead", ahead), "sums")
-    totals = np.zeros(len(sources) + 1, np.int64)
+    totals = np.zeros(len(sources), np.int64)
     for r in sums.groupBy("queue").agg(F.sum("_n").alias("n")).collect():
         totals[r.queue] = r.n
     weights = totals / totals.sum()
     if mixture is not None:
-        weights = np.array([mixture.get(s, 0.0) for s in sources] + [0.0])
+        weights = np.array([mixture.get(s, 0.0) for s in sources])
     shares = np.maximum(1, np.round(weights / weights.sum() * SHARE_UNITS)).astype(np.int64)
     placed = (stored.join(sums.drop("_n"), ["part", "queue"])
               .select("doc_id", "queue", (F.col("_ahead") + F.col("before")).alias("first"), "tokens"))
-    packed = placed.mapInArrow(_packed(totals, shares, window, turn, with_ids), PIECES)
+    packed = placed.mapInArrow(_packed(Mixture(totals, shares, window), with_ids), PIECES)
     return packed if with_ids else packed.drop("ids")
 
 

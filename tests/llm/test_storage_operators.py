@@ -8,7 +8,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from carelens.llm.archives import read_archives, write_archives
-from carelens.llm.packing import pack
+from carelens.llm.packing import Mixture, pack
 from carelens.llm.sharding import interleave
 from carelens.llm.storage import new_folder
 from carelens.llm.tokens import read_token_store, vocabulary_path, write_token_store
@@ -33,7 +33,7 @@ def test_token_store_round_trip(spark):
 
 def test_packed_sequences_hold_every_token_once_and_the_mixture(spark):
     rows, docs = documents(spark)
-    pieces = pack(docs, vocabulary_path(), window=64, turn=16).collect()
+    pieces = pack(docs, vocabulary_path(), window=64).collect()
     places = sorted((r.sequence_id, r.offset, r.length) for r in pieces)
     assert [s * 64 + o for s, o, _ in places] == [0, *np.cumsum([n for *_, n in places])[:-1].tolist()]
     assert all(o + n <= 64 for _, o, n in places)
@@ -46,7 +46,7 @@ def test_every_stretch_of_sequences_holds_the_mixture(spark):
     rows, docs = documents(spark)
     docs = docs.where(f"doc_id <> {rows[5][0]}")
     source = {r.doc_id: r.source for r in docs.collect()}
-    pieces = pack(docs, vocabulary_path(), window=64, turn=16).collect()
+    pieces = pack(docs, vocabulary_path(), window=64).collect()
     total, served = Counter(), Counter()
     for r in pieces:
         total[source[r.doc_id]] += r.length
@@ -54,6 +54,25 @@ def test_every_stretch_of_sequences_holds_the_mixture(spark):
             served[source[r.doc_id]] += r.length
     assert all(abs(served[s] / 3200 - total[s] / sum(total.values())) < 0.03 for s in total)
 
+
+def test_every_window_holds_every_source(spark):
+    rows = [(k, f"text number {k} " * 40, f"s{k % 20}") for k in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    for mixture in (None, {f"s{k}": 1 + k % 2 for k in range(20)}):
+        windows = defaultdict(Counter)
+        for r in pack(docs, vocabulary_path(), window=600, mixture=mixture).collect():
+            windows[r.sequence_id][r.doc_id % 20] += r.length
+        for w in range(len(windows) // 2):
+            assert all(abs(windows[w][k] - (30 if mixture is None else 20 * (1 + k % 2))) <= 2 for k in range(20))
+
+
+def test_many_sources_keep_their_targets():
+    totals = np.full(3000, 50)
+    shares = np.where(np.arange(3000) % 2, 200, 400)
+    served, _ = Mixture(totals, shares, 9000).before(np.full(3000, 5), np.arange(3000))
+    assert served.sum() == 45_000 and set(served[::2]) <= {19, 20, 21} and set(served[1::2]) <= {9, 10, 11}
+
+
 def test_shards_match_in_rows_and_mixture(spark):
     _, docs = documents(spark)
     rows = interleave(docs, shards=4).collect()
