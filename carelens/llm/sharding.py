@@ -1,16 +1,23 @@
-"""Deal documents into shards that all hold the same mixture of sources."""
+"""Write documents to shards that all hold the same mixture of sources."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from carelens.llm.storage import numbered
+from carelens.llm.storage import kept, new_folder, numbered
 from carelens.sources.tables import read_table
 
 SHARDS = 16
 
 
+def _measured(docs: DataFrame, *more: str) -> DataFrame:
+    text = F.coalesce("text", F.lit(""))
+    return docs.select("doc_id", *more, (F.octet_length(text) + 1).cast("long").alias("size"),
+                       F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"))
+
+
 def interleave(docs: DataFrame, shards: int = SHARDS, seed: int = 17) -> DataFrame:
     """Give each document a shard and a slot in it by proportional stratified interleaving.
 
@@ -24,9 +31,10 @@ def interleave(docs: DataFrame, shards: int = SHARDS, seed: int = 17) -> DataFra
     repeated rows each get a slot of their own. An empty table gives no rows. Other columns of
     ``docs`` are ignored.
     """
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", "source", (F.octet_length(text) + 1).cast("long").alias("size"),
-                       F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"))
+    return _dealt(_measured(docs, "source"), shards, seed)
+
+
+def _dealt(rows: DataFrame, shards: int, seed: int) -> DataFrame:
     shuffled = numbered(rows, ["source", F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "text_crc32"], "_place")
     sources = (shuffled.groupBy(F.col("source").alias("_source"))
                .agg(F.min("_place").alias("_first"), F.count("*").alias("_rows")))
@@ -42,8 +50,31 @@ def interleave(docs: DataFrame, shards: int = SHARDS, seed: int = 17) -> DataFra
             .select(*rows.columns, "shard", "slot"))
 
 
+def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, seed: int = 17) -> None:
+    """Write all columns of ``docs`` to a folder per shard, dealt as by ``interleave``.
+
+    Files of a shard follow each other in the order of ``slot``, and so do the rows in each.
+    Columns of ``docs`` named shard or slot are replaced.
+    """
+    rows = kept(docs.drop("shard", "slot").withColumn("_document", F.monotonically_increasing_id()), "documents")
+    places = _dealt(_measured(rows, "source", "_document"), shards, seed).select("_document", "shard", "slot")
+    (rows.join(places, "_document").drop("_document").repartitionByRange("shard", "slot")
+     .sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path))
+
+
+def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The documents of all shards, with shard and slot; ``schema`` is that of the documents written."""
+    fields = [f for f in schema.fields if f.name not in ("shard", "slot")]
+    return spark.read.schema(StructType(fields).add("slot", "long").add("shard", "integer")).parquet(path)
+
+
 def interleaved_shards(spark: SparkSession, root: str) -> DataFrame:
-    """Shard and slot of every document, with row counts at most one apart (law ``rows``)."""
-    dealt = interleave(read_table(spark, root, "documents"))
-    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-                        F.lit(None).cast("int").alias("grown_shard"))
+    """Write all documents to shards and measure them as read back.
+
+    Row counts of the shards are at most one apart (law ``rows``).
+    """
+    docs, path = read_table(spark, root, "documents"), new_folder(spark, "shards")
+    write_shards(docs, path)
+    return (_measured(read_shards(spark, path, docs.schema), "shard", "slot")
+            .select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                    F.lit(None).cast("int").alias("grown_shard")))

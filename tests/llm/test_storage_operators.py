@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from carelens.llm.archives import read_archives, write_archives
 from carelens.llm.packing import Mixture, pack
-from carelens.llm.sharding import interleave
+from carelens.llm.sharding import interleave, read_shards, write_shards
 from carelens.llm.storage import new_folder
 from carelens.llm.tokens import read_token_store, vocabulary_path, write_token_store
 from tests.llm.made_up import documents, empty
@@ -87,6 +87,20 @@ def test_shards_match_in_rows_and_mixture(spark):
     assert interleave(empty(spark)).count() == 0
 
 
+def test_written_shards_hold_the_documents_in_slot_order(spark):
+    _, docs = documents(spark)
+    path = new_folder(spark, "test")
+    write_shards(docs, path, shards=4)
+    got = read_shards(spark, path, docs.schema)
+    assert Counter(map(tuple, got.select(docs.columns).collect())) == Counter(map(tuple, docs.collect()))
+    dealt = interleave(docs, shards=4).select("doc_id", "shard", "slot")
+    assert Counter(map(tuple, got.select(dealt.columns).collect())) == Counter(map(tuple, dealt.collect()))
+    for shard in range(4):
+        files = sorted(r[0] for r in got.where(f"shard = {shard}").select("_metadata.file_path").distinct().collect())
+        slots = [r.slot for f in files for r in spark.read.parquet(f).coalesce(1).collect()]
+        assert slots == list(range(len(slots))) and slots
+
+
 def test_archives_round_trip(spark):
     long = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 300
     pages = [(5, "u", long), (3, "u v", long), (9, None, long), (1, "u", "short"), (2, "u", "short"), (4, "u", None), (6, "u", ""),
