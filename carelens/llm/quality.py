@@ -18,6 +18,7 @@ BOILERPLATE = re.compile(
     r"all rights reserved|terms of (?:use|service)|privacy policy|cookie|javascript|licensed under|"
     r"lorem ipsum|click here|sign up|log in|subscribe", re.IGNORECASE)
 REPEATED_RUN = 8
+STRETCH_WORDS = 100
 LEAST_WORDS = 20
 MOST_REPEATED = 30
 LEAST_LEFT = 60
@@ -26,17 +27,28 @@ MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_
             "base_failed boolean, kept boolean, n_words_left long")
 
 
+def few_words(words: list[str]) -> bool:
+    """Whether under 2 in 5 words differ in most stretches of ``STRETCH_WORDS``.
+
+    The share of different words falls as any text grows, so a long line is not judged by its
+    own. The last stretch reaches back to full length.
+    """
+    starts = [min(at, max(0, len(words) - STRETCH_WORDS)) for at in range(0, len(words), STRETCH_WORDS)]
+    stretches = [words[at : at + STRETCH_WORDS] for at in starts]
+    return 2 * sum(5 * len(set(s)) < 2 * len(s) for s in stretches) > len(stretches)
+
+
 def line_fault(line: str, words: list[str], seen: bool) -> str | None:
     """The rule that a line with words breaks, or None.
 
     symbols: more than one mark of ``SYMBOLS`` per ten words, as in menus and debris.
-    repeated: an earlier line of the document is equal, or under 2 in 5 of ten words differ.
+    repeated: an earlier line of the document is equal, or ten words or more are few different ones.
     boilerplate: a short line with a stock phrase of sites and licences.
     punctuation: three words or more that no sentence end closes.
     """
     if 10 * sum(map(line.count, SYMBOLS)) > len(words):
         return "symbols"
-    if seen or len(words) >= 10 and 5 * len(set(words)) < 2 * len(words):
+    if seen or len(words) >= 10 and few_words(words):
         return "repeated"
     if len(words) <= 30 and BOILERPLATE.search(line):
         return "boilerplate"

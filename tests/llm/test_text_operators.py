@@ -1,6 +1,7 @@
 """Text operators against plain brute-force versions on small made-up corpora."""
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -138,6 +139,13 @@ def test_lines_are_judged_first():
     assert clean_lines(text) == (good, 8, 1)
 
 
+def test_long_lines_are_judged_in_stretches():
+    rng = random.Random(3)
+    prose = " ".join(f"word{rng.randrange(400)}" for _ in range(5000)) + "."
+    assert clean_lines(prose) == (prose, 5000, 0)
+    assert clean_lines("again and again " * 400 + "and again.") == ("", 0, 0)
+
+
 def test_personal_spans():  # addresses and numbers are made up
     text = "a@b@c.example 10.0.0.256 10.2.3.4 4111 1111 1111 1111 4111 1111 1111 1112 +49 (30) 1234567"
     spans = [(k, text[s:e]) for k, s, e in personal_spans(text)]
