@@ -77,12 +77,15 @@ def prefix_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return p, powers(_UNBASE, len(data) + 1)
 
 
-def words_of(column: pa.Array, fold_case: bool = False) -> Words:
-    """Words of every text. ``fold_case`` lower-cases the letters A to Z first."""
+def words_of(column: pa.Array, fold_case: bool = False, gaps: np.ndarray = _SPACE) -> Words:
+    """Words of every text. ``fold_case`` lower-cases the letters A to Z first.
+
+    ``gaps`` marks which of the 256 byte values part words.
+    """
     data, bounds = text_buffer(column)
     if fold_case:
         data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
-    gap = _SPACE[data]
+    gap = gaps[data]
     begins = ~gap
     begins[1:] &= gap[:-1]
     inner = bounds[:-1][bounds[:-1] < bounds[1:]]
