@@ -30,6 +30,7 @@ GAPS = MARKS.copy()
 GAPS[list(b" \t")] = True
 SLICE = 1 << 22
 BUCKETS = 1 << 24
+PART_BITS = 24  # the texts are stored in fewer parts than 2 to this power
 MOST_RUNS = 400_000  # phrases in one trie
 MOST_WORDS = 20_000_000  # frequent words that every task holds, 8 bytes each
 
@@ -102,47 +103,62 @@ def _packed(runs: np.ndarray) -> pa.Array:
     return pa.BinaryArray.from_buffers(pa.binary(), len(runs), [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(runs, "<i4"))])
 
 
-def _longer(numbers: np.ndarray, trie: DoubleArrayTrie, whole: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Runs, one word longer than those of ``trie``, that begin with one and, if it is whole, end with one.
-
-    Returns them and the bucket of each.
-    """
+def _longer(numbers: np.ndarray, trie: DoubleArrayTrie, whole: bool) -> np.ndarray:
+    """Runs, one word longer than those of ``trie``, that begin with one and, if it is whole, end with one."""
     length = trie.length + 1
     at, _ = trie.walk(numbers, np.flatnonzero(numbers))
     begins = np.zeros(len(numbers) + 1, bool)
     begins[at] = True
     at = at[begins[at + 1]] if whole else at[(at + trie.length < len(numbers))]
     runs = np.stack([numbers[at + k] for k in range(length)], axis=1) if len(at) else np.zeros((0, length), "<i4")
-    runs = runs if whole else runs[runs[:, -1] > 0]
+    return runs if whole else runs[runs[:, -1] > 0]
+
+
+def _buckets_of(runs: np.ndarray, buckets: int) -> np.ndarray:
     code = np.zeros(len(runs), np.uint64)
-    for k in range(length):
+    for k in range(runs.shape[1]):
         code = mix(code + runs[:, k].astype(np.uint64) + np.uint64(k + 1))
-    return runs, (code % np.uint64(BUCKETS)).astype(np.int64)
+    return (code % np.uint64(buckets)).astype(np.int64)
 
 
-def _fill_buckets(trie, whole: bool) -> Callable[[Batches], Batches]:
+def _fill_buckets(trie, whole: bool, n_buckets: int) -> Callable[[Batches], Batches]:
+    """A task that counts the longer runs of each part of the texts by bucket."""
+
     def run(batches: Batches) -> Batches:
-        filled = np.zeros(BUCKETS, np.int32)
         for batch in batches:
-            buckets, n = np.unique(_longer(_numbers(batch.column("numbers")), trie.value, whole)[1], return_counts=True)
-            filled[buckets] += n.astype(np.int32)
-        used = np.flatnonzero(filled)
-        for at in range(0, len(used), 1 << 20):
-            some = used[at : at + (1 << 20)]
-            yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(filled[some])], names=["bucket", "n"])
+            for part, rows in _by_part(batch):
+                runs = _longer(_numbers(rows), trie.value, whole)
+                buckets, n = np.unique(_buckets_of(runs, n_buckets), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(buckets.astype(np.int32)), pa.array((n << PART_BITS) + part), pa.array(n)],
+                                                 names=["bucket", "best", "n"])
 
     return run
 
 
-def _find_runs(trie, full, whole: bool) -> Callable[[Batches], Batches]:
+def _by_part(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.Array]]:
+    """The rows of a batch part by part; each part lies in one piece."""
+    parts = batch.column("part").to_numpy()
+    cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(parts)]
+    for a, b in zip(cuts, cuts[1:]):
+        if a < b:
+            yield int(parts[a]), batch.column("numbers").slice(a, b - a)
+
+
+def _find_runs(trie, wanted, whole: bool, n_buckets: int) -> Callable[[Batches], Batches]:
+    """A task that returns the longer runs in some buckets, each bucket's from one part or, for -1, from all."""
+
     def run(batches: Batches) -> Batches:
+        buckets, parts = wanted.value
         for batch in batches:
-            runs, buckets = _longer(_numbers(batch.column("numbers")), trie.value, whole)
-            runs = runs[np.unpackbits(full.value, bitorder="little").view(bool)[buckets]]
-            runs = runs[np.lexsort(runs.T)]
-            new = np.ones(len(runs), bool)
-            new[1:] = (runs[1:] != runs[:-1]).any(axis=1)
-            yield pa.RecordBatch.from_arrays([_packed(runs[new])], names=["run"])
+            for part, rows in _by_part(batch):
+                runs = _longer(_numbers(rows), trie.value, whole)
+                own = _buckets_of(runs, n_buckets)
+                at = np.minimum(np.searchsorted(buckets, own), len(buckets) - 1)
+                runs = runs[(buckets[at] == own) & ((parts[at] == part) | (parts[at] == -1))]
+                runs = runs[np.lexsort(runs.T)]
+                new = np.ones(len(runs), bool)
+                new[1:] = (runs[1:] != runs[:-1]).any(axis=1)
+                yield pa.RecordBatch.from_arrays([_packed(runs[new])], names=["run"])
 
     return run
 
@@ -173,31 +189,47 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _frequent_runs(texts: DataFrame, shorter: DataFrame, length: int, n_words: int, least: int) -> DataFrame | None:
-    """Runs of ``length`` words found ``least`` times or more, with their counts."""
+def _counted(texts: DataFrame, candidates: DataFrame, length: int, n_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Candidate runs and how often each occurs, a trie at a time."""
+    for runs, trie, _ in _tries(candidates, length, n_words):
+        shared = texts.sparkSession.sparkContext.broadcast(trie)
+        sums = texts.mapInArrow(_count_runs(shared), "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+        yield runs[sums.column("place").to_numpy()], sums.column("n").to_numpy()
+
+
+def _frequent_runs(texts: DataFrame, shorter: DataFrame, length: int, n_words: int, least: int,
+                   n_buckets: int) -> DataFrame | None:
+    """Runs of ``length`` words found ``least`` times or more, with their counts.
+
+    Runs are first counted by hashed bucket. A frequent run almost always lies in the part of the
+    texts that fills its bucket most, so candidates come from there. Where the bucket's count,
+    less those of its candidates, still leaves room for another frequent run, all parts are searched.
+    """
     spark = texts.sparkSession
-    candidates = []
+    frequent = []
     for _, trie, whole in _tries(shorter, length - 1, n_words):
         shared = spark.sparkContext.broadcast(trie)
-        buckets = (texts.mapInArrow(_fill_buckets(shared, whole), "bucket int, n int").groupBy("bucket")
-                   .agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("bucket").toArrow())
-        full = np.zeros(BUCKETS, bool)
-        full[buckets.column("bucket").to_numpy()] = True
-        packed = spark.sparkContext.broadcast(np.packbits(full, bitorder="little"))
-        candidates.append(texts.mapInArrow(_find_runs(shared, packed, whole), "run binary").distinct())
-    if not candidates:
-        return None
-    counted = []
-    for runs, trie, _ in _tries(kept(_union(candidates), "phrase-candidates"), length, n_words):
-        shared = spark.sparkContext.broadcast(trie)
-        sums = (texts.mapInArrow(_count_runs(shared), "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
-                .where(F.col("n") >= least).toArrow())
-        found = pa.table({"run": _packed(runs[sums.column("place").to_numpy()]), "n": sums.column("n")})
-        counted.append(spark.createDataFrame(found, "run binary, n long"))
-    return kept(_union(counted), "phrases") if counted else None
-
-
-def collocations(docs: DataFrame, longest: int = 5, least: int = 100, absorbed_percent: int = 100) -> DataFrame:
+        full = (texts.mapInArrow(_fill_buckets(shared, whole, n_buckets), "bucket int, best long, n long").groupBy("bucket")
+                .agg(F.sum("n").alias("n"), F.max("best").alias("best")).where(F.col("n") >= least).toArrow().sort_by("bucket"))
+        buckets, room = full.column("bucket").to_numpy(), full.column("n").to_numpy().copy()
+        parts = full.column("best").to_numpy() & ((1 << PART_BITS) - 1)
+        for parts in (parts, np.full(len(parts), -1)):
+            some = room >= least
+            if not some.any():
+                break
+            wanted = spark.sparkContext.broadcast((buckets[some], parts[some]))
+            found = kept(texts.mapInArrow(_find_runs(shared, wanted, whole, n_buckets), "run binary").distinct(), "phrase-candidates")
+            if frequent:
+                found = found.join(_union(frequent), "run", "left_anti")
+            for runs, n in _counted(texts, found, length, n_words):
+                np.subtract.at(room, np.searchsorted(buckets, _buckets_of(runs, n_buckets)), n)
+                rows = pa.table({"run": _packed(runs[n >= least]), "n": n[n >= least]})
+                frequent.append(spark.createDataFrame(rows, "run binary, n long"))
+    return kept(_union(frequent), "phrases") if frequent else None
+
+
+def collocations(docs: DataFrame, longest: int = 5, least: int = 100, absorbed_percent: int = 100,
+                 buckets: int = BUCKETS) -> DataFrame:
     """Frequent phrases of 2 to ``longest`` words per language, with how strongly they hold together.
 
     Words are lower-cased in A to Z and parted by spaces and tabs; a phrase does not pass one of
@@ -209,7 +241,7 @@ def collocations(docs: DataFrame, longest: int = 5, least: int = 100, absorbed_p
 
     Returns lang, phrase, a, l, r, n and score. A null language is ``und``; null and empty texts
     hold no phrase; repeated rows count each time; other columns are ignored. Runs of words are
-    first counted in a fixed number of hashed buckets, which rules out most rare ones; a corpus so
+    first counted in ``buckets`` hashed buckets, which rules out most rare ones; a corpus so
     large that every bucket fills up has more candidates, in more tries, but the same result.
     ``least`` must leave no more than MOST_WORDS frequent words.
     """
@@ -228,10 +260,11 @@ def collocations(docs: DataFrame, longest: int = 5, least: int = 100, absorbed_p
                                                  "n": words.column("n")}), "run binary, lang string, word string, n long"), "words")
     found = []
     if len(codes):
-        texts = kept(rows.mapInArrow(_number_words(spark.sparkContext.broadcast(codes)), "numbers binary"), "numbered-words")
+        texts = kept(rows.mapInArrow(_number_words(spark.sparkContext.broadcast(codes)), "numbers binary")
+                     .withColumn("part", F.spark_partition_id()), "numbered-words")
         shorter = words.select("run", "n")
         for length in range(2, longest + 1):
-            shorter = _frequent_runs(texts, shorter, length, len(codes) + 1, least)
+            shorter = _frequent_runs(texts, shorter, length, len(codes) + 1, least, buckets)
             if shorter is None:
                 break
             found.append(shorter)

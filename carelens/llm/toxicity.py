@@ -23,7 +23,7 @@ Batches = Iterator[pa.RecordBatch]
 
 FEATURES = 1 << 22
 BIAS = 0
-MOST_EXAMPLES = 60_000
+MOST_EXAMPLES = 20_000
 EPOCHS = 4
 RATE, SMOOTHING, L1, L2 = 3.0, 1.0, 5.0, 0.0
 TOXIC_FROM = 0.7
@@ -88,15 +88,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_examples: int = MOST_E
     """Learn from labelled documents: rows of feature and weight, the non-zero ones only.
 
     ``labels`` has doc_id and toxic (0 or 1; null is ignored). If it has more than
-    ``most_examples`` rows, about that many are chosen by a hash of doc_id, so what the one
-    learning task holds is bounded. Documents come in the order of another such hash, so the
+    ``most_examples`` rows, about that many are chosen by a hash of doc_id, so what is broadcast
+    and what the one learning task holds are bounded. Documents come in the order of another such hash, so the
     result is repeatable. Without any label there is no weight.
     """
     labelled = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("label"))
     share = most_examples / max(1, labelled.count())
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit("chosen")), F.lit(1 << 30)) < int(min(1.0, share) * (1 << 30)))
     place = F.xxhash64("doc_id", F.lit("place"))
-    rows = (docs.where("doc_id is not null").select("doc_id", "text").join(chosen, "doc_id")
+    rows = (docs.where("doc_id is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select(place.alias("place"), "label", "text")
             .mapInArrow(_example_features, "place long, label int, features array<int>"))
     return kept(rows.repartition(1).sortWithinPartitions("place", "label", "features")

@@ -48,9 +48,9 @@ def brute_collocations(rows, longest, least, absorbed):
     return Counter(out)
 
 
-@pytest.mark.parametrize("size", [phrases.MOST_RUNS, 20])
-def test_collocations(spark, monkeypatch, size):
-    """Also with so few phrases to a trie that every length takes several."""
+@pytest.mark.parametrize("size,buckets", [(phrases.MOST_RUNS, phrases.BUCKETS), (20, 16)])
+def test_collocations(spark, monkeypatch, size, buckets):
+    """Also with so few phrases to a trie that every length takes several, and buckets that all fill up."""
     monkeypatch.setattr(phrases, "MOST_RUNS", size)
     rng = random.Random(3)
     texts = ["", None, " . ", "New York, new  york!\tNEW YORK é É", "a a a a a. a a\na a"] * 2
@@ -59,7 +59,7 @@ def test_collocations(spark, monkeypatch, size):
     rows = [(rng.choice(["en", "de", None]), t) for t in texts]
     docs = spark.createDataFrame([(lang, t, 1, "x", 2) for lang, t in rows], "lang string, text string, n int, word string, run int")
     for least, absorbed in [(5, 100), (3, 80)] if size > 20 else [(25, 100)]:
-        got = phrases.collocations(docs.repartition(3), longest=4, least=least, absorbed_percent=absorbed)
+        got = phrases.collocations(docs.repartition(3), longest=4, least=least, absorbed_percent=absorbed, buckets=buckets)
         want = brute_collocations(rows, 4, least, absorbed)
         assert len(want) > 20
         assert Counter(map(tuple, got.collect())) == want
