@@ -90,3 +90,14 @@ def recent_range(now: datetime | str, n: int, unit: str,
     if include_current:
         return _shift(current, -(n - 1), unit), as_utc(now)
     return _shift(current, -n, unit), current
+
+
+GRAINS = ("hour", "day", "month")
+
+
+def utc_start(ts: Column | str, grain: str) -> Column:
+    """First moment, as a timestamp, of the UTC hour, day or month of a timestamp."""
+    if grain == "hour":
+        return utc_hour(ts)
+    day = {"day": utc_date, "month": utc_month}[grain](ts)
+    return F.timestamp_micros(F.unix_date(day).cast("long") * MICROS_PER_DAY)

@@ -15,8 +15,8 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelens.functions.time import as_utc, utc_date, utc_hour, utc_month
-from carelens.functions.util import mean_of
+from carelens.functions.time import GRAINS, as_utc, utc_date, utc_hour, utc_month, utc_start
+from carelens.functions.util import as_col, mean_of
 from carelens.operators.quantiles import exact_median
 from carelens.operators.reshape import complete_domain, join_null_safe
 from carelens.session import checkpoint_root
@@ -168,6 +168,49 @@ def event_series(events: DataFrame, interval: str, start: datetime | date, end:
     return complete_domain(agg, domain, names, empty)
 
 
+def event_rollup(events: DataFrame, start: datetime, end: datetime, by: str, groups: Sequence[str],
+                 target: Column | str, actor: Column | str, ts: str = "ts",
+                 grains: Sequence[str] = GRAINS) -> DataFrame:
+    """Count, sum, mean, exact median of ``target`` and distinct ``actor`` values per hour, day and month.
+
+    One row per grain, bucket of ``[start, end)`` and declared value ``groups`` of ``by``; ``start``
+    and ``end`` begin a bucket of every grain. Events without copies are checkpointed, so the
+    source is read once for all grains. Counts and sums are grouped by hour (the finest grain)
+    first and those few rows add up to the coarser grains. Users are reduced to one row per finest
+    bucket before they are counted, and the median never gathers a group's values in one task.
+    Empty buckets have 0 events and users; their other measures are null.
+    """
+    spark = events.sparkSession
+    in_range = events.where((F.col(ts) >= F.lit(as_utc(start))) & (F.col(ts) < F.lit(as_utc(end)))
+                            & F.col(by).isin(list(groups)))
+    ev = unique_events(in_range, F.col(by), utc_start(ts, grains[0]).alias("_finest"),
+                       as_col(target).cast("double").alias("_target"), as_col(actor).alias("_actor"))
+    checkpoint_root(spark)
+    ev = ev.checkpoint()
+
+    def in_every_grain(rows: DataFrame) -> DataFrame:
+        buckets = F.array(*[F.struct(F.lit(g).alias("grain"), utc_start("_finest", g).alias("bucket_start")) for g in grains])
+        return rows.select(F.inline(buckets), *rows.columns)
+
+    keys = ["grain", "bucket_start", by]
+    finest = ev.groupBy("_finest", by).agg(F.count(F.lit(1)).alias("events"), F.sum("_target").alias("total"),
+                                           F.count("_target").alias("valued"))
+    sums = in_every_grain(finest).groupBy(*keys).agg(
+        F.sum("events").alias("events"), F.sum("total").alias("total"),
+        F.try_divide(F.sum("total"), F.sum("valued")).alias("average"))
+    users = (in_every_grain(ev.where(F.col("_actor").isNotNull()).select("_finest", by, "_actor").distinct())
+             .groupBy(*keys).agg(F.count_distinct("_actor").alias("users")))
+    valued = in_every_grain(ev.where(F.col("_target").isNotNull()).select("_finest", by, "_target"))
+    medians = exact_median(valued, keys, "_target", "median").drop("valued_events")
+
+    hours = spark.range(1).select(F.explode(bucket_sequence("hour", start, end)).alias("_finest"))
+    domain = in_every_grain(hours).select("grain", "bucket_start").distinct()
+    domain = domain.select("grain", "bucket_start", F.explode(F.array(*[F.lit(g) for g in groups])).alias(by))
+    measured = sums.join(users, keys, "left").join(medians, keys, "left")
+    return complete_domain(measured, domain, keys, {"events": 0, "users": 0}).select(
+        *keys, "events", "total", "average", "median", "users")
+
+
 def top_groups(df: DataFrame, by: str, score: Column | str, k: int = 10) -> DataFrame:
     """Leaderboard: best ``score`` (``best``) and number of rows (``games``) per ``by``; the
     ``k`` best, ties by key, with their rank. Each task keeps its own best ``k`` before

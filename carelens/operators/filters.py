@@ -25,6 +25,11 @@ def filter_range(df: DataFrame, column: str, lo=None, hi=None) -> DataFrame:
     return df.where(cond)
 
 
+def in_states(df: DataFrame, states: Sequence[str] | None, column: str = "state_code") -> DataFrame:
+    """Rows of the chosen states; all rows if ``states`` is None."""
+    return df if states is None else df.where(F.col(column).isin(list(states)))
+
+
 def filter_equals(df: DataFrame, column: str, values) -> DataFrame:
     """Equality with one value or membership in a list."""
     if isinstance(values, (list, tuple, set)):

@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def clean_header(name: str) -> str:
+    """A column header without surrounding white space and byte-order mark."""
+    return name.strip().lstrip("\ufeff").strip()
+
+
 def conform_columns(df: DataFrame, aliases: Mapping[str, str], schema: StructType) -> DataFrame:
     """Select drifting headers under one schema.
 
@@ -17,7 +22,7 @@ def conform_columns(df: DataFrame, aliases: Mapping[str, str], schema: StructTyp
     schema column; values are converted with ``try_cast``. Schema columns with no
     source become null.
     """
-    by_clean = {c.strip().lstrip("\ufeff").strip(): c for c in df.columns}
+    by_clean = {clean_header(c): c for c in df.columns}
     cols = []
     for field in schema.fields:
         sources = [src for src, dst in aliases.items() if dst == field.name and src.strip() in by_clean]

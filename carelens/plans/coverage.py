@@ -8,6 +8,7 @@ types travel as a bit mask, so no distinct-count expansion is needed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,6 +18,7 @@ from pyspark.sql.types import DecimalType, IntegerType, StringType, StructField,
 from carelens.functions.categories import SHARE_COLUMNS, coverage_name, coverage_rank
 from carelens.functions.labels import with_label
 from carelens.functions.text import strip_ws
+from carelens.operators.filters import filter_range, in_states
 from carelens.operators.reshape import unpivot_columns
 from carelens.operators.windows import change_from_previous, scale_by_group
 from carelens.session import job_dir
@@ -247,14 +249,18 @@ FROM r GROUP BY year
 """
 
 
-def state_trend(shares: DataFrame) -> DataFrame:
-    """Each state's insured percentage per year and its change from the year before.
+def state_trend(shares: DataFrame, states: Sequence[str] | None = None, first_year: int | None = None,
+                last_year: int | None = None) -> DataFrame:
+    """Insured percentage per state and year, and its change from the year before, for chosen
+    ``states`` and years (all if None).
 
-    The window is partitioned by state, so each task sees one state's few years.
+    The year before counts even if it is not chosen. The window is partitioned by state, so each
+    task sees one state's few years.
     """
-    rows = state_rows(shares).select("state_code", "year", insured_pct().alias("insured_pct"))
+    rows = in_states(state_rows(shares), states).select("state_code", "year", insured_pct().alias("insured_pct"))
     change = change_from_previous(rows, ["state_code"], "year", "insured_pct")
-    return rows.select("state_code", "year", "insured_pct", change.cast("decimal(7,2)").alias("change"))
+    trend = rows.select("state_code", "year", "insured_pct", change.cast("decimal(7,2)").alias("change"))
+    return filter_range(trend, "year", first_year, last_year)
 
 
 def state_insured_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -640,7 +646,7 @@ FROM c a LEFT JOIN c b ON b.state_code = a.state_code AND b.income_band = a.inco
 
 
 # The age groups of the published distribution: label, last age and column.
-AGE_GROUPS = [("0-18", 18, "age_0_18"), ("19-25", 25, "age_19_25"), ("26-34", 34, "age_26_34"),
+AGE_LIMITS = [("0-18", 18, "age_0_18"), ("19-25", 25, "age_19_25"), ("26-34", 34, "age_26_34"),
               ("35-54", 54, "age_35_54"), ("55-64", 64, "age_55_64"), ("65+", None, "age_65_plus")]
 
 
@@ -656,7 +662,7 @@ def coverage_by_age_group(spark: SparkSession, root: str) -> DataFrame:
     people = answers.groupBy("person_id", "survey_year").agg(
         F.min("state_code").alias("state_code"), F.min("age").alias("age"), F.max("weight").alias("weight"),
         F.bit_or(coverage_mask("coverage")).alias("_mask"))
-    group = F.coalesce(*(F.when(F.col("age") <= last, label) if last is not None else F.lit(label) for label, last, _ in AGE_GROUPS))
+    group = F.coalesce(*(F.when(F.col("age") <= last, label) if last is not None else F.lit(label) for label, last, _ in AGE_LIMITS))
     cells = (people.withColumn("coverage", primary_from_mask("_mask")).where("age >= 0").dropna()
              .groupBy("state_code", group.alias("age_group"), "coverage")
              .agg(F.count(F.lit(1)).alias("respondents"), F.sum("weight").cast("double").alias("_w")))
@@ -664,7 +670,7 @@ def coverage_by_age_group(spark: SparkSession, root: str) -> DataFrame:
     of_state = F.sum("_w").over(Window.partitionBy("state_code"))
     shares = cells.select("state_code", "age_group", "coverage", "respondents", F.try_divide("_w", of_group).alias("share"),
                           F.try_divide(of_group, of_state).alias("group_share"))
-    published = unpivot_columns(read_table(spark, root, "age_shares"), ["location"], [(label, c) for label, _, c in AGE_GROUPS],
+    published = unpivot_columns(read_table(spark, root, "age_shares"), ["location"], [(label, c) for label, _, c in AGE_LIMITS],
                                 label="_group", value="published_share")
     named = (read_table(spark, root, "state_facts").select(F.col("state_code").alias("_code"), F.lower(strip_ws("state_name")).alias("_name"))
              .join(published, F.col("_name") == F.lower(strip_ws("location"))).select("_code", "_group", "published_share"))

@@ -10,6 +10,7 @@ reports: by case-sensitive substring, with overlapping cells.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,6 +20,7 @@ from carelens.functions.categories import AGE_BANDS, MARKETS, METAL_TIERS, age_b
 from carelens.functions.matching import matched_categories
 from carelens.functions.text import whole_number
 from carelens.functions.util import mean_of
+from carelens.operators.filters import filter_range, in_states
 from carelens.operators.reshape import complete_domain, domain_frame, join_null_safe
 from carelens.operators.versions import latest_rows
 from carelens.operators.windows import share_of_total
@@ -308,9 +310,11 @@ FROM cells c
 """
 
 
-def premium_trend_by_policy(rates: DataFrame, tiers=METAL_TIERS) -> DataFrame:
-    """Quotes, priced quotes and mean premium per state, metal tier and plan year."""
-    tiered = rates.select("state_code", "plan_year", "tobacco_premium", F.explode(
+def premium_trend_by_policy(rates: DataFrame, tiers=METAL_TIERS, states: Sequence[str] | None = None,
+                            first_year: int | None = None, last_year: int | None = None) -> DataFrame:
+    """Quotes, priced quotes and mean premium per state, metal tier and plan year, for chosen
+    ``states`` and years (all if None)."""
+    tiered = filter_range(in_states(rates, states), "plan_year", first_year, last_year).select("state_code", "plan_year", "tobacco_premium", F.explode(
         matched_categories("metal_level", tiers, "substring", "tier_order", "metal")).alias("t"))
     return tiered.groupBy("state_code", "t.metal", "plan_year").agg(
         F.count(F.lit(1)).alias("quotes"), F.count("tobacco_premium").alias("n"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carelens.functions.text import strip_ws
-from carelens.operators.reshape import conform_columns, domain_frame
+from carelens.operators.reshape import clean_header, conform_columns, domain_frame
 
 
 def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType,
@@ -53,15 +53,24 @@ def infer_columns(spark: SparkSession, path: str, sep: str = ",",
 
 
 def read_indicators(spark: SparkSession, sources: Mapping[str, str], schema: StructType,
-                    tag_column: str = "tag", sep: str = ",",
-                    null_value: str = "N/A") -> DataFrame:
-    """Read several indicator files of one layout, each tagged with its year or cohort.
+                    tag_column: str = "tag", sep: str = ",", null_value: str = "N/A",
+                    aliases: Mapping[str, str] | None = None, found_column: str | None = None) -> DataFrame:
+    """Read several indicator files, each tagged with its file, year or cohort.
 
     ``sources`` maps a tag to a path. Each file is read on its own and the results are
-    stacked by name, so files never bind columns by position.
+    stacked by name, so files never bind columns by position and may lack some; ``aliases``
+    maps other headers to columns of ``schema``. With ``found_column``, each row also lists the
+    schema columns that its file has, which tells a gap in the data from a missing column.
     """
-    frames = [read_csv(spark, path, schema, sep=sep, null_value=null_value)
-              .withColumn(tag_column, F.lit(tag)) for tag, path in sources.items()]
+    frames = []
+    for tag, path in sources.items():
+        frame = read_csv(spark, path, schema, sep=sep, null_value=null_value, aliases=aliases).withColumn(tag_column, F.lit(tag))
+        if found_column is not None:
+            header = (spark.read.option("header", True).option("sep", sep).option("escape", '"').csv(path)).columns
+            names = {clean_header(c) for c in header}
+            names |= {(aliases or {}).get(n, n) for n in names}
+            frame = frame.withColumn(found_column, F.array(*[F.lit(c) for c in schema.names if c in names]))
+        frames.append(frame)
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
