@@ -56,10 +56,10 @@ def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, seed: int = 1
     Files of a shard follow each other in the order of ``slot``, and so do the rows in each.
     Columns of ``docs`` named shard or slot are replaced.
     """
-    rows = kept(docs.drop("shard", "slot").withColumn("_document", F.monotonically_increasing_id()), "documents")
+    rows = kept(docs.drop("shard", "slot").withColumn("_document", F.monotonically_increasing_id()), "documents", "zstd")
     places = _dealt(_measured(rows, "source", "_document"), shards, seed).select("_document", "shard", "slot")
     (rows.join(places, "_document").drop("_document").repartitionByRange("shard", "slot")
-     .sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path))
+     .sortWithinPartitions("shard", "slot").write.option("compression", "zstd").partitionBy("shard").parquet(path))
 
 
 def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
