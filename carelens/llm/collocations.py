@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelens.llm.hashing import Words, mix, text_slices, words_of
+from carelens.llm.hashing import Words, mix, text_slices, value_bytes, words_of
 from carelens.llm.storage import kept
 from carelens.llm.trie import DoubleArrayTrie
 from carelens.sources.tables import read_table
@@ -91,10 +91,7 @@ def _number_words(codes) -> Callable[[Batches], Batches]:
 
 def _numbers(column: pa.Array) -> np.ndarray:
     """All numbers of a column of packed integers, one text after the other."""
-    column = column.cast(pa.large_binary())
-    bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
-    data = column.buffers()[2]
-    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]].view("<i4") if data else np.zeros(0, "<i4")
+    return value_bytes(column)[0].view("<i4")
 
 
 def _packed(runs: np.ndarray) -> pa.Array:

@@ -46,10 +46,14 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 1 <<
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a string column and the bounds of its texts; a null text is empty."""
-    column = column.cast(pa.large_string()).fill_null("")
+    return value_bytes(column.cast(pa.large_string()).fill_null(""))
+
+
+def value_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a string or binary column without nulls, and the bounds of its values."""
     if len(column) == 0:
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
-    _, offsets, data = column.buffers()
+    _, offsets, data = column.cast(pa.large_binary()).buffers()
     bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     values = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]] if data else np.zeros(0, np.uint8)
     return values, bounds - bounds[0]

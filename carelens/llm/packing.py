@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carelens.llm.hashing import value_bytes
 from carelens.llm.storage import kept
 from carelens.llm.tokens import encoding, vocabulary_path
 from carelens.sources.tables import read_table
@@ -95,8 +96,8 @@ def _packed(mixture: Mixture, with_ids: bool) -> Callable[[Iterator[pa.RecordBat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = batch.column("tokens")
-            ids, bounds = np.ascontiguousarray(tokens.values.to_numpy(), "<i4"), tokens.offsets.to_numpy().astype(np.int64)
+            data, bounds = value_bytes(batch.column("tokens"))
+            ids, bounds = data.view("<i4"), bounds // 4
             sizes = np.diff(bounds)
             text, start, size, window, offset = mixture.pieces(
                 batch.column("queue").to_numpy().astype(np.int64), batch.column("first").to_numpy(), sizes)
@@ -105,8 +106,9 @@ def _packed(mixture: Mixture, with_ids: bool) -> Callable[[Iterator[pa.RecordBat
             columns = [batch.column("doc_id").take(pa.array(text)), start, size, [zlib.crc32(p) for p in parts], sizes[text],
                        window, offset]
             columns = [c if isinstance(c, pa.Array) else pa.array(c, pa.int64()) for c in columns]
-            columns.append(pa.array(parts, pa.list_(pa.int32())) if with_ids else pa.nulls(len(text), pa.list_(pa.int32())))
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+            if with_ids:
+                columns.append(pa.array(parts, pa.list_(pa.int32())))
+            yield pa.RecordBatch.from_arrays(columns, names=names[: len(columns)])
 
     return run
 
@@ -132,8 +134,8 @@ def pack(docs: DataFrame, vocabulary: str, window: int = WINDOW,
     rows = (docs.select("doc_id", "source", "text")
             .join(F.broadcast(names), F.col("source").eqNullSafe(F.col("_source")))
             .select("doc_id", "queue", "text"))
-    encoded = rows.mapInArrow(encoding(vocabulary, ["doc_id", "queue"]),
-                              "doc_id long, queue int, before long, n_tokens long, tokens array<int>")
+    encoded = rows.mapInArrow(encoding(vocabulary, ["doc_id", "queue"], packed=True),
+                              "doc_id long, queue int, before long, n_tokens long, tokens binary")
     stored = kept(encoded.withColumn("part", F.spark_partition_id()), "encoded")
 
     ahead = F.sum("_n").over(Window.partitionBy("queue").orderBy("part")) - F.col("_n")
@@ -147,8 +149,8 @@ def pack(docs: DataFrame, vocabulary: str, window: int = WINDOW,
     shares = np.maximum(1, np.round(weights / weights.sum() * SHARE_UNITS)).astype(np.int64)
     placed = (stored.join(sums.drop("_n"), ["part", "queue"])
               .select("doc_id", "queue", (F.col("_ahead") + F.col("before")).alias("first"), "tokens"))
-    packed = placed.mapInArrow(_packed(Mixture(totals, shares, window), with_ids), PIECES)
-    return packed if with_ids else packed.drop("ids")
+    columns = PIECES if with_ids else PIECES.removesuffix(", ids array<int>")
+    return placed.mapInArrow(_packed(Mixture(totals, shares, window), with_ids), columns)
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:

@@ -94,11 +94,17 @@ def id_lists(encoded: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds), pa.array(values))
 
 
-def encoding(path: str, keys: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def id_bytes(lists: pa.Array) -> pa.Array:
+    """Lists of int32 ids as binary values, which Spark stores without looking at each id."""
+    bounds, ids = lists.offsets.to_numpy(), lists.values.to_numpy()
+    return pa.BinaryArray.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(4 * bounds), pa.py_buffer(ids)])
+
+
+def encoding(path: str, keys: list[str], packed: bool = False) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A task that turns (keys, text) rows into (keys, before, n_tokens, tokens) rows.
 
     ``before`` counts the ids of earlier rows of the same task, or of the same queue where a
-    column ``queue`` is among the keys.
+    column ``queue`` is among the keys. Tokens are lists, or binary values if ``packed``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +118,8 @@ def encoding(path: str, keys: list[str]) -> Callable[[Iterator[pa.RecordBatch]],
                 before.append(totals.get(queue, 0))
                 totals[queue] = before[-1] + n
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(k) for k in keys), pa.array(before, pa.int64()), pa.array(counts), tokens],
+                [*(batch.column(k) for k in keys), pa.array(before, pa.int64()), pa.array(counts),
+                 id_bytes(tokens) if packed else tokens],
                 names=[*keys, "before", "n_tokens", "tokens"])
 
     return run
