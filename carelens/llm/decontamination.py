@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from carelens.llm.storage import kept
 from carelens.sources.tables import read_table
 
-# Each mask reads the words marked 1 and ignores those marked 0.
-MASKS = ("1101100101", "1010011011")
+# Each mask reads the words marked 1 and ignores those marked 0. However three of 13 aligned words
+# are replaced, one of these fits between them.
+MASKS = ("110111", "1101000011", "111101")
 COMPARED_WORDS = 13
 LEAST_EQUAL = 10
 BROADCAST_SEEDS = 2_000_000
@@ -43,13 +44,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, masks: Sequence[str] = M
     replaced word at an ignored place does no harm. Where a document's hash equals a benchmark's,
     both texts are aligned and compared word by word around it: they overlap if some ``compared``
     aligned words in a row have ``least_equal`` equal ones. An item shorter than that is compared
-    whole and may miss as large a share; one shorter than the masks is never found.
+    whole and may miss as large a share; below 11 words, only copies that a mask fits are sure to
+    be found, as unchanged ones are. An item too short for every mask (under six words) is too
+    common a phrase to tell a leak, and never found.
 
     Returns doc_id, text_id (a hash of the text), item_id and equal_words, the most found in such
     a stretch. Null texts hold nothing. Repeated rows give one pair. Null ids are kept as ids.
     Other columns are ignored.
     """
-    span = max(map(len, masks))
+    span = min(map(len, masks))
     items = kept(benchmark.select("item_id", _words("text").alias("item_words")).where(F.size("item_words") >= span)
                  .distinct().withColumn("item_text", F.xxhash64("item_words")), "items")
     hashed = F.transform("item_words", lambda w: F.xxhash64(w))
