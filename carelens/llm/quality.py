@@ -13,6 +13,7 @@ from carelens.llm.hashing import mix, run_hashes, run_starts, text_slices, words
 from carelens.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
+SPACES = " \t\n\v\f\r"
 SENTENCE_END = tuple(".!?…:;\"'”’»)。！？")
 BOILERPLATE = re.compile(
     r"all rights reserved|terms of (?:use|service)|privacy policy|cookie|javascript|licensed under|"
@@ -62,7 +63,7 @@ def clean_lines(text: str) -> tuple[str, int, int]:
     seen, left, n_left, repeats = set(), [], 0, 0
     for line in text.split("\n"):
         words = line.split()
-        if not words:
+        if not words and not line.strip(SPACES):
             left.append(line)
             continue
         known = line in seen

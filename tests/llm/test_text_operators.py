@@ -3,11 +3,13 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 
-from carelens.llm.decontamination import contaminated, without_leaks
+from carelens.llm.decontamination import MASKS, contaminated, without_leaks
 from carelens.llm.passages import drop_seen_passages
 from carelens.llm.privacy import find_disclosures, personal_spans, sanitise
 from carelens.llm.quality import clean_lines, judge_documents
@@ -113,6 +115,38 @@ def test_leaks_tolerate_replaced_words(spark):
     assert contaminated(docs.limit(0), bench).count() == contaminated(docs, bench.limit(0)).count() == 0
 
 
+def test_every_accepted_overlap_has_a_seed():
+    for length, replaced in [(13, 3), (12, 2), (11, 2)]:
+        for gone in combinations(range(length), replaced):
+            assert any(all(at + k not in gone for k, mark in enumerate(mask) if mark == "1")
+                       for mask in MASKS for at in range(length - len(mask) + 1))
+
+
+def test_leaks_against_brute_force(spark):
+    rng = random.Random(8)
+    words = [f"w{k}" for k in range(60)]
+    items = [[rng.choice(words) for _ in range(n)] for n in (6, 7, 9, 11, 12, 13, 15, 20, 40)]
+    texts = []
+    for k in range(150):
+        item, copy = items[k % len(items)], None
+        copy = [rng.choice(words) if rng.random() < k % 5 * 0.07 else w for w in item]
+        texts.append([rng.choice(words) for _ in range(rng.randint(0, 30))] + copy + [rng.choice(words) for _ in range(rng.randint(0, 30))])
+
+    def overlap(item, text):
+        stretch = min(13, len(item))
+        return any(10 * stretch <= 13 * sum(item[i + k] == text[j + k] for k in range(stretch))
+                   for i in range(len(item) - stretch + 1) for j in range(len(text) - stretch + 1))
+
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contaminated(docs, bench).collect()}
+    want = {(d, i) for d, t in enumerate(texts) for i, item in enumerate(items) if overlap(item, t)}
+    assert found <= want and len(want) > 80
+    assert {(d, i) for d, i in want if len(items[i]) > 10} <= found
+    whole = {(d, i) for d, t in enumerate(texts) for i, item in enumerate(items) if " ".join(item) in " ".join(t)}
+    assert whole <= found
+
+
 def test_quality_measures_and_verdict(spark):
     rows, docs = documents(spark)
     got = judge_documents(docs)
@@ -133,6 +167,10 @@ def test_quality_measures_and_verdict(spark):
     assert judge_documents(empty(spark)).count() == 0
 
 
+def test_lines_of_other_spaces_hold_a_word():
+    assert clean_lines("\u00a0\n\u00a0\n \t\n \t")[2] == 1
+
+
 def test_lines_are_judged_first():
     good = "This line is a sentence that ends well."
     text = "\n".join([good, "Home | News | Contact | More", good, "Accept all cookies to go on.", "no end to this line"])
@@ -150,6 +188,8 @@ def test_personal_spans():  # addresses and numbers are made up
     text = "a@b@c.example 10.0.0.256 10.2.3.4 4111 1111 1111 1111 4111 1111 1111 1112 +49 (30) 1234567"
     spans = [(k, text[s:e]) for k, s, e in personal_spans(text)]
     assert ("email", "b@c.example") in spans and ("ip", "10.2.3.4") in spans and ("phone", "+49 (30) 1234567") in spans
+    begin = time.perf_counter()
+    assert personal_spans("1" * 1_000_000 + ".2.3") == [] and time.perf_counter() - begin < 1
     assert personal_spans("x" * 200_000 + "@") == [] and personal_spans("é a.b@c.de")[0] == ("email", 2, 10)
 
 
