@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carelens.llm.storage import kept, new_folder, numbered
+from carelens.llm.storage import new_folder, numbered
 from carelens.sources.tables import read_table
 
 SHARDS = 16
@@ -54,12 +54,19 @@ def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, seed: int = 1
     """Write all columns of ``docs`` to a folder per shard, dealt as by ``interleave``.
 
     Files of a shard follow each other in the order of ``slot``, and so do the rows in each.
-    Columns of ``docs`` named shard or slot are replaced.
+    Columns of ``docs`` named shard or slot are replaced. Places are worked out on rows without
+    their texts and found again by a hash of the whole row; rows that are equal in all columns
+    share out the places of their hash.
     """
-    rows = kept(docs.drop("shard", "slot").withColumn("_document", F.monotonically_increasing_id()), "documents", "zstd")
-    places = _dealt(_measured(rows, "source", "_document"), shards, seed).select("_document", "shard", "slot")
-    (rows.join(places, "_document").drop("_document").repartitionByRange("shard", "slot")
-     .sortWithinPartitions("shard", "slot").write.option("compression", "zstd").partitionBy("shard").parquet(path))
+    rows = docs.drop("shard", "slot")
+    row = F.xxhash64(*[F.col(c) for c in rows.columns]).alias("_same")
+    places = (_dealt(_measured(rows.select("*", row), "source", "_same"), shards, seed).groupBy("_same")
+              .agg(F.array_sort(F.collect_list(F.struct("shard", "slot"))).alias("_places")))
+    equal = F.row_number().over(Window.partitionBy("_same").orderBy(F.lit(0)))
+    placed = (rows.select("*", row).withColumn("_equal", equal).join(places, "_same")
+              .withColumn("_place", F.get("_places", F.col("_equal") - 1)).select(*rows.columns, "_place.*"))
+    (placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write
+     .option("compression", "zstd").partitionBy("shard").parquet(path))
 
 
 def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
