@@ -31,6 +31,7 @@ GAPS[list(b" \t")] = True
 SLICE = 1 << 22
 BUCKETS = 1 << 24
 PART_BITS = 24  # the texts are stored in fewer parts than 2 to this power
+COUNT_BLOCK = 1 << 12
 MOST_RUNS = 400_000  # phrases in one trie
 MOST_WORDS = 20_000_000  # frequent words that every task holds, 8 bytes each
 
@@ -161,18 +162,39 @@ def _find_runs(trie, wanted, whole: bool, n_buckets: int) -> Callable[[Batches],
 
 
 def _count_runs(trie) -> Callable[[Batches], Batches]:
+    """A task that counts every run of a trie and returns the counts as blocks of a vector."""
+
     def run(batches: Batches) -> Batches:
         found = np.zeros(len(trie.value.base), np.int64)
         for batch in batches:
             numbers = _numbers(batch.column("numbers"))
             found += np.bincount(trie.value.walk(numbers, np.flatnonzero(numbers))[1], minlength=len(found))
         n = found[trie.value.ends]
-        which = np.flatnonzero(n)
-        yield pa.RecordBatch.from_arrays([pa.array(which), pa.array(n[which])], names=["place", "n"])
+        blocks = [(k, n[at : at + COUNT_BLOCK]) for k, at in enumerate(range(0, len(n), COUNT_BLOCK))]
+        blocks = [(k, counts.tobytes()) for k, counts in blocks if counts.any()]
+        yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in blocks], pa.int32()), pa.array([c for _, c in blocks], pa.binary())],
+                                         names=["block", "counts"])
 
     return run
 
 
+def _add_counts(blocks: pa.Table) -> pa.Table:
+    vectors = value_bytes(blocks.column("counts").combine_chunks())[0].view("<i8").reshape(len(blocks), -1)
+    return pa.table({"block": blocks.column("block").slice(0, 1), "counts": pa.array([vectors.sum(axis=0).tobytes()], pa.binary())})
+
+
+def _summed(blocks: DataFrame, size: int) -> np.ndarray:
+    """All tasks' vectors of ``size`` counts added up, first in groups of tasks, then the groups."""
+    some = F.pmod(F.spark_partition_id(), F.lit(64)).alias("tasks")
+    for by in (["block", "tasks"], ["block"]):
+        rows = blocks.select("block", "counts", some) if "tasks" in by else blocks
+        blocks = rows.groupBy(*by).applyInArrow(_add_counts, "block int, counts binary")
+    total = np.zeros(size, np.int64)
+    for block, counts in blocks.collect():
+        total[block * COUNT_BLOCK : (block + 1) * COUNT_BLOCK] = np.frombuffer(counts, "<i8")
+    return total
+
+
 def _tries(runs: DataFrame, length: int, n_words: int) -> Iterator[tuple[np.ndarray, DoubleArrayTrie, bool]]:
     """Tries of at most about MOST_RUNS runs that together hold all, and whether one holds them all."""
     parts = -(-runs.count() // MOST_RUNS)
@@ -190,8 +212,7 @@ def _counted(texts: DataFrame, candidates: DataFrame, length: int, n_words: int)
     """Candidate runs and how often each occurs, a trie at a time."""
     for runs, trie, _ in _tries(candidates, length, n_words):
         shared = texts.sparkSession.sparkContext.broadcast(trie)
-        sums = texts.mapInArrow(_count_runs(shared), "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-        yield runs[sums.column("place").to_numpy()], sums.column("n").to_numpy()
+        yield runs, _summed(texts.mapInArrow(_count_runs(shared), "block int, counts binary"), len(runs))
 
 
 def _frequent_runs(texts: DataFrame, shorter: DataFrame, length: int, n_words: int, least: int,
