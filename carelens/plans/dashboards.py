@@ -11,7 +11,9 @@ from carelens.functions.json import json_value, parse_props
 from carelens.functions.text import strip_ws
 from carelens.operators.asof import join_latest_before
 from carelens.operators.events import event_rollup, unique_events
+from carelens.operators.filters import with_point
 from carelens.operators.ranks import value_frequencies
+from carelens.operators.visits import visits
 from carelens.sources.tables import read_table
 
 COLLECTIONS = ["pageviews", "signups", "purchases", "user_actions", "sensor_readings", "errors", "game_scores"]
@@ -104,3 +106,55 @@ SELECT n.advertiser, n.ad_views, count(c.event_id) AS purchases, count(DISTINCT
 FROM names n LEFT JOIN credited c ON c.advertiser IS NOT DISTINCT FROM n.advertiser
 GROUP BY n.advertiser, n.ad_views
 """
+
+
+def user_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's visits, to see who comes back, how soon, and in which visit they buy."""
+    once = unique_events(read_table(spark, root, "app_events"), F.col("user.id").alias("user_id"), "ts", "collection")
+    return visits(once, "user_id", "ts", "event_id", counted={"purchases": F.col("collection") == "purchases"})
+
+
+USER_VISITS_SQL = """
+WITH ev AS (SELECT DISTINCT event_id, "user".id AS user_id, ts, collection FROM app_events WHERE "user".id IS NOT NULL),
+f AS (SELECT *, coalesce(ts - lag(ts) OVER w > INTERVAL 30 MINUTE, true)::INT AS starts FROM ev WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id)),
+n AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING)::BIGINT AS visit FROM f),
+v AS (SELECT user_id, visit, min(ts) AS started, max(ts) AS ended, count(*) AS events,
+        count(*) FILTER (WHERE collection = 'purchases') AS purchases FROM n GROUP BY ALL)
+SELECT *, floor((epoch_us(started) - epoch_us(lag(ended) OVER (PARTITION BY user_id ORDER BY visit))) / 1000000)::BIGINT AS away_s FROM v
+"""
+
+DEEPEST_ZOOM = 14
+
+
+def map_cells(events: DataFrame, deepest: int = DEEPEST_ZOOM) -> DataFrame:
+    """Events and users per collection and Web Mercator map cell at every zoom from 0 to ``deepest``.
+
+    Events are reduced to the cells of the deepest zoom first; coarser cells are sums of those and
+    count the distinct users among their cells. Places off the map are ignored.
+    """
+    placed = with_point(unique_events(events, "collection", "coords", F.col("user.id").alias("user_id")))
+    placed = placed.where((F.col("lon") >= -180) & (F.col("lon") < 180) & F.col("lat").between(-85, 85))
+    lat, size = F.radians("lat"), float(1 << deepest)
+    x = F.floor(size * (F.col("lon") + 180) / 360)
+    y = F.floor(size * (1 - F.log(F.tan(lat) + 1 / F.cos(lat)) / F.pi()) / 2)
+    finest = placed.groupBy("collection", x.cast("int").alias("_x"), y.cast("int").alias("_y"), "user_id").agg(F.count(F.lit(1)).alias("_n"))
+    cells = F.array(*[F.struct(F.lit(z).alias("zoom"), F.shiftright("_x", deepest - z).alias("x"), F.shiftright("_y", deepest - z).alias("y"))
+                      for z in range(deepest + 1)])
+    per_user = finest.select("collection", "user_id", "_n", F.inline(cells)).groupBy("collection", "zoom", "x", "y", "user_id").agg(
+        F.sum("_n").alias("_n"))
+    return per_user.groupBy("collection", "zoom", "x", "y").agg(F.sum("_n").alias("events"), F.count("user_id").alias("users"))
+
+
+def event_heat_map(spark: SparkSession, root: str) -> DataFrame:
+    """The heat map's cells at every zoom level, so that it can show any number of events."""
+    return map_cells(read_table(spark, root, "app_events"))
+
+
+EVENT_HEAT_MAP_SQL = """
+WITH ev AS (SELECT DISTINCT event_id, collection, coords[1] AS lon, coords[2] AS lat, "user".id AS u FROM app_events
+            WHERE len(coords) = 2 AND coords[1] >= -180 AND coords[1] < 180 AND coords[2] BETWEEN -85 AND 85)
+SELECT collection, z.zoom::INT AS zoom, floor(pow(2, zoom) * (lon + 180) / 360)::INT AS x,
+  floor(pow(2, zoom) * (1 - ln(tan(radians(lat)) + 1 / cos(radians(lat))) / pi()) / 2)::INT AS y, count(*) AS events,
+  count(DISTINCT u) AS users
+FROM ev, (SELECT range AS zoom FROM range(15)) z GROUP BY ALL
+"""

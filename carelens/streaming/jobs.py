@@ -3,6 +3,10 @@ daily users and the current-quotes table kept from rate loads."""
 
 from __future__ import annotations
 
+from datetime import date
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,15 +33,13 @@ def stream_paths(spark: SparkSession, job: str, root: str) -> tuple[str, str]:
     return f"{base}/table", f"{base}/_checkpoint"
 
 
-def drop_redeliveries(stream: DataFrame, arrival: str = "received_at", delay: str = "1 hour") -> DataFrame:
-    """Drop redelivered copies of an event.
-
-    Copies are identical, arrival time included, so keying the dedupe on
-    ``(event_id, arrival)`` with a watermark on arrival time lets Spark forget an id
-    once arrivals have moved ``delay`` past it; state stays bounded. The stream comes
-    in arrival order, so no first delivery is ever older than the watermark.
-    """
-    return stream.withWatermark(arrival, delay).dropDuplicates(["event_id", arrival])
+def ids_in_folders(stored: DataFrame, folders: list[tuple[str, date]]) -> DataFrame:
+    """Event ids stored under the given collections and dates; no other folder is read."""
+    dates: dict[str, list[date]] = {}
+    for collection, day in folders:
+        dates.setdefault(collection, []).append(day)
+    touched = [(F.col("collection") == c) & F.col("date").isin(days) for c, days in dates.items()]
+    return stored.where(reduce(or_, touched, F.lit(False))).select("event_id")
 
 
 def append_new_events(batch: DataFrame, path: str) -> None:
@@ -48,14 +50,14 @@ def append_new_events(batch: DataFrame, path: str) -> None:
     after a failure adds only what is missing. Range partitioning writes about one file per
     folder and spreads a large collection-day over several tasks.
     """
-    batch = batch.dropDuplicates(["event_id"]).withColumn("date", utc_date("ts"))
-    stored = read_if_exists(batch.sparkSession, path)
+    arrived = batch.dropDuplicates(["event_id"]).withColumn("date", utc_date("ts")).persist()
+    stored, new = read_if_exists(batch.sparkSession, path), arrived
     if stored is not None:
-        touched = batch.select("collection", "date").distinct()
-        known = stored.select("event_id", "collection", "date").join(touched, ["collection", "date"], "left_semi")
-        batch = batch.join(known, "event_id", "left_anti")
-    (batch.repartitionByRange("collection", "date", "event_id").write.mode("append")
+        folders = [(r["collection"], r["date"]) for r in arrived.select("collection", "date").distinct().collect()]
+        new = arrived.join(ids_in_folders(stored, folders), "event_id", "left_anti")
+    (new.repartitionByRange("collection", "date", "event_id").write.mode("append")
      .partitionBy("collection", "date").parquet(path))
+    arrived.unpersist()
 
 
 def ingest_events(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

@@ -13,6 +13,8 @@ CASES = [
     (dashboards.event_dashboard_rollup, dashboards.EVENT_DASHBOARD_ROLLUP_SQL),
     (dashboards.score_frequency, dashboards.SCORE_FREQUENCY_SQL),
     (dashboards.purchases_by_last_ad, dashboards.PURCHASES_BY_LAST_AD_SQL),
+    (dashboards.user_visits, dashboards.USER_VISITS_SQL),
+    (dashboards.event_heat_map, dashboards.EVENT_HEAT_MAP_SQL),
 ]
 
 

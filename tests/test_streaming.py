@@ -135,3 +135,15 @@ def test_ingest_keeps_events_that_land_out_of_order_and_replays_change_nothing(s
         jobs.append_new_events(batch, out)
     stored = spark.read.parquet(out)
     assert stored.count() == stored.select("event_id").distinct().count() == want
+
+
+def test_ingest_searches_only_touched_folders(spark, odd):
+    jobs.ingest_app_events(spark, odd)
+    stored = spark.read.parquet(jobs.stream_paths(spark, "ingest_app_events", odd)[0])
+    day = stored.where("collection = 'purchases'").agg({"date": "min"}).first()[0]
+    ids = jobs.ids_in_folders(stored, [("purchases", day)])
+    plan = ids._jdf.queryExecution().executedPlan().toString()
+    filters = plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+    assert "purchases" in filters and "date" in filters
+    assert ids.count() == stored.where((stored["collection"] == "purchases") & (stored["date"] == day)).count() > 0
+    assert jobs.ids_in_folders(stored, []).count() == 0
