@@ -23,8 +23,9 @@ from carelens.llm.storage import new_folder
 from carelens.sources.tables import read_table
 
 END_ID = 1
-CACHED_WORDS = 700_000
-CLOSING_MARKS = re.compile(rb"(?<=[A-Za-z])([.,;:!?#$%&*)]+)(?=\s|\Z)")
+CACHED_WORDS = 1_000_000
+# Marks between a letter and white space. The pattern begins with a mark, which is quick to look for.
+CLOSING_MARKS = re.compile(rb"([.,;:!?#$%&*)](?<=[A-Za-z].)[.,;:!?#$%&*)]*)(?=\s|\Z)")
 
 
 def vocabulary_path() -> str:
