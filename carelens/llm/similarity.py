@@ -18,6 +18,10 @@ SAMPLED_DOCS = 4000
 COMMON_GRAMS = 100_000
 BLOCK_SETS = 1024
 BLOCK_GRAMS = 4096
+RANGE_GRAMS = 1 << 20
+SET_GRAMS = 2048
+STRIPE = 64
+GROUP_ROWS = 1 << 14
 
 
 def gram_sets(text: pa.Array, words: int) -> list[np.ndarray]:
@@ -56,26 +60,37 @@ def _common_grams(docs: DataFrame, words: int) -> np.ndarray:
     return np.array([r.gram for r in reversed(top)], np.int64).view(np.uint64)
 
 
+def _reaches(overlap: np.ndarray, own: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Where an overlap of sets sized ``own`` with sets of ``sizes`` makes them similar enough."""
+    return (100 + percent) * overlap.astype(np.int64) >= percent * (own[:, None] + sizes[None, :])
+
+
 def _block_links(grams: list[np.ndarray], ids: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that join the similar sets of one block, from its sparse incidence product.
 
-    Overlaps are summed over column blocks of grams that at least two sets hold. A pair stays
-    if its overlap reaches the bound that the two sizes set.
+    Sets are sorted, so the block is read in ranges of about ``RANGE_GRAMS`` grams. Overlaps are
+    summed over column blocks of grams that at least two sets hold. A pair stays if its overlap
+    reaches the bound that the two sizes set.
     """
     sizes = np.array([len(g) for g in grams])
-    _, column, counts = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(len(grams)), sizes)
-    shared = counts[column] > 1
-    row, column = row[shared], (np.cumsum(counts > 1) - 1)[column[shared]]
     overlap = np.zeros((len(grams), len(grams)), np.float32)
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    for low in range(0, int((counts > 1).sum()), BLOCK_GRAMS):
-        a, b = np.searchsorted(column, [low, low + BLOCK_GRAMS])
-        part = np.zeros((len(grams), BLOCK_GRAMS if b - a > BLOCK_GRAMS else b - a), np.float32)
-        part[row[a:b], np.unique(column[a:b], return_inverse=True)[1]] = 1
-        overlap += part @ part.T
-    return _spanning((100 + percent) * overlap.astype(np.int64) >= percent * (sizes[:, None] + sizes[None, :]), ids)
+    ranges = int(sizes.sum()) // RANGE_GRAMS + 1
+    edges = np.array([(k << 64) // ranges for k in range(1, ranges)], np.uint64)
+    cuts = np.array([[0, *np.searchsorted(g, edges), len(g)] for g in grams])
+    for k in range(ranges):
+        found = np.concatenate([g[low:high] for g, low, high in zip(grams, cuts[:, k], cuts[:, k + 1])])
+        _, column, counts = np.unique(found, return_inverse=True, return_counts=True)
+        row, shared = np.repeat(np.arange(len(grams)), cuts[:, k + 1] - cuts[:, k]), counts[column] > 1
+        row, column = row[shared], (np.cumsum(counts > 1) - 1)[column[shared]]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        for low in range(0, int((counts > 1).sum()), BLOCK_GRAMS):
+            a, b = np.searchsorted(column, [low, low + BLOCK_GRAMS])
+            part = np.zeros((len(grams), int(column[b - 1]) - low + 1), np.float32)
+            part[row[a:b], column[a:b] - low] = 1
+            overlap += part @ part.T
+    similar = [_reaches(overlap[at : at + STRIPE], sizes[at : at + STRIPE], sizes, percent) for at in range(0, len(ids), STRIPE)]
+    return _spanning(np.concatenate(similar), ids)
 
 
 def _spanning(similar: np.ndarray, ids: np.ndarray) -> list[tuple[int, int]]:
@@ -100,13 +115,25 @@ def _spread(grams: np.ndarray) -> bytes:
 
 
 def _possible_links(ids: np.ndarray, sizes: np.ndarray, spreads: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links between sets whose sizes, range by range, leave room for enough shared grams."""
-    room = np.zeros((len(ids), len(ids)), np.int32)
-    for counts in spreads.T:
-        least = np.minimum(counts[:, None], counts[None, :]).astype(np.int32)
-        room += np.where(least == 255, 1 << 22, least) if counts.max() == 255 else least
-    room = np.minimum(room, np.minimum(sizes[:, None], sizes[None, :]))
-    return _spanning((100 + percent) * room.astype(np.int64) >= percent * (sizes[:, None] + sizes[None, :]), ids)
+    """Links between sets whose sizes, range by range, leave room for enough shared grams.
+
+    Sets that are both full in some range have unlimited room there.
+    """
+    columns, similar = np.ascontiguousarray(spreads.T), np.empty((len(ids), len(ids)), bool)
+    full = columns.max(axis=1) == 255
+    for at in range(0, len(ids), STRIPE):
+        own = slice(at, at + STRIPE)
+        room = np.zeros((len(ids[own]), len(ids)), np.uint16)
+        unlimited = np.zeros(room.shape, bool)
+        for counts, may_be_full in zip(columns, full.tolist()):
+            least = np.minimum(counts[own, None], counts[None, :])
+            room += least
+            if may_be_full:
+                unlimited |= least == 255
+        smaller = np.minimum(sizes[own, None], sizes[None, :])
+        room = np.where(unlimited, smaller, np.minimum(room, smaller))
+        similar[own] = _reaches(room, sizes[own], sizes, percent)
+    return _spanning(similar, ids)
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -117,8 +144,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     common order, so only sets with such a gram meet. Of those, pairs go on whose sizes, counted
     in 256 ranges of grams, leave room for enough overlap. Sets that hang together by such pairs
     form a block, which is the product of its set by gram incidence matrix with itself. Over
-    ``BLOCK_SETS`` sets are dealt over blocks of about twice that size at most that together hold
-    every pair. Nothing similar is missed, whatever the number of partners.
+    ``BLOCK_SETS`` sets, or as many times ``SET_GRAMS`` shingles, are dealt over blocks of about
+    twice that size at most that together hold every pair. Nothing similar is missed, whatever
+    the number of partners.
 
     Returns doc_id, n_shingles and component_id, the smallest doc_id reachable by links. A text
     that is null or has no words has no shingles and is alone. Repeated rows are all returned.
@@ -176,12 +204,15 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     shapes = (profiles.join(met.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id")
               .agg(F.first("n_shingles").alias("n_shingles"), F.first("spread").alias("spread")))
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    near = (dealt(met, "gram", "n").join(shapes, "set_id").withColumn("task", F.pmod("block", F.lit(tasks)))
-            .groupBy("task").applyInArrow(possible, "a long, b long"))
-    families = connected(near)
-    families = kept(families.join(families.groupBy("root").agg(F.count("*").alias("size")), "root")
-                    .select(F.col("node").alias("set_id"), "root", "size"), "families")
+    # Most blocks have a few sets, so many share a group; the number of groups follows the rows.
+    dealt_rows = met.agg(F.sum(F.ceil(F.col("n") / BLOCK_SETS))).first()[0] or 0
+    near = (dealt(met, "gram", "n").join(shapes, "set_id")
+            .withColumn("group", F.pmod("block", F.lit(int(dealt_rows) // GROUP_ROWS + 1)))
+            .groupBy("group").applyInArrow(possible, "a long, b long"))
+    families = connected(near).withColumnRenamed("node", "set_id")
+    weight = F.greatest(F.count("*"), F.ceil(F.sum("n_shingles") / SET_GRAMS))
+    weights = families.join(shapes, "set_id").groupBy("root").agg(weight.alias("size"))
+    families = kept(families.join(weights, "root").select("set_id", "root", "size"), "families")
     blocks = dealt(families, "root", "size")
 
     def incidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ import time
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from carelens.llm.decontamination import MASKS, contaminated, without_leaks
@@ -92,6 +93,28 @@ def test_very_long_near_copies_are_linked(spark):
     assert got == {1: 1, 2: 1, 3: 3}
 
 
+@pytest.mark.parametrize("range_grams", [1 << 20, 300])
+def test_blocks_link_what_is_similar(monkeypatch, range_grams):
+    monkeypatch.setattr(similarity, "RANGE_GRAMS", range_grams)
+    rng, sets = np.random.default_rng(3), []
+    for size in (5, 60, 700, 80_000):
+        for _ in range(20):
+            base = rng.integers(0, 1 << 64, size, dtype=np.uint64, endpoint=False)
+            changed = base.copy()
+            changed[: size // 12] += np.uint64(1)
+            sets += [np.unique(base), np.unique(changed), np.unique(base[size // 2 :])]
+    if range_grams < 1000:
+        sets = sets[:180]
+    ids, sizes = np.arange(len(sets)), np.array([len(s) for s in sets])
+    want = [(a, a + 1) for a in range(0, len(sets), 3)]
+    assert similarity._block_links(sets, ids, 80) == want
+    spreads = np.stack([np.frombuffer(similarity._spread(s), np.uint8) for s in sets])
+    group = {}
+    for a, b in similarity._possible_links(ids, sizes, spreads, 80):
+        group[b] = group.setdefault(a, a)
+    assert all(group[a] == group[b] for a, b in want)
+
+
 def test_one_document_per_group_stays(spark):
     _, docs = documents(spark)
     left = one_per_group(docs, words=4, percent=85)
