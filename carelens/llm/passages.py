@@ -1,4 +1,4 @@
-"""Remove word passages that an earlier document holds, with prefix-partitioned suffix trees."""
+"""Remove word passages that an earlier document holds, by sorting hashed passages in groups."""
 
 from __future__ import annotations
 
@@ -38,14 +38,12 @@ def _suffixes(words: Words, length: int, prefix: int) -> tuple[np.ndarray, np.nd
 def drop_seen_passages(docs: DataFrame, length: int = LENGTH, prefix: int = PREFIX, group: int = GROUP) -> DataFrame:
     """Remove each word that lies in a ``length``-word passage which starts in a smaller doc_id.
 
-    Suffixes, one per word, are the leaves of the corpus's suffix tree, cut at depth ``length``.
-    They are split by prefix into groups that fit in memory. First the ``prefix``-word prefixes
-    are counted, at one suffix in four or so: of the suffixes that begin in the first words of a
-    passage, the one with the least prefix stands for it, and equal passages choose alike. A
-    prefix seen in one document only has no internal node below it and is dropped. A prefix with
-    over ``group`` suffixes is lengthened to the whole passage, which splits its group. Then each
-    group's suffixes are sorted into its subtree, whose internal nodes at full depth are the
-    repeats.
+    First runs of ``prefix`` words are counted, at one place in four or so: of the runs that begin
+    in the first words of a passage, the one with the least hash stands for it, and equal passages
+    choose alike. Passages whose run is in one document only can't recur and are dropped. The
+    others are hashed whole and meet by their run, or by their own hash if over ``group`` places
+    share the run. Each part is sorted, and of equal passages those outside the smallest doc_id
+    are marked.
 
     Returns doc_id, n_words, n_removed, kept_sha256 and kept_text (words joined by one space).
     A null text has no words. Rows that share a doc_id never take words from each other; a

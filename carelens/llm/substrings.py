@@ -1,4 +1,4 @@
-"""Remove byte strings that occur more than once, with distributed prefix doubling."""
+"""Remove byte strings that occur more than once, by comparing hashes of growing length."""
 
 from __future__ import annotations
 
@@ -69,12 +69,11 @@ def _groups(*keys: np.ndarray) -> np.ndarray:
 def drop_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Remove each byte that lies in a ``length``-byte string which also starts anywhere else.
 
-    Positions are ranked by the string that follows them. Ranks are names of equal strings: a
-    position's name and the name at a growing offset from it form a pair, pairs are sorted and
-    named anew, and a position whose name is unique drops out. Doubling stops once the name
-    covers what every ``length``-byte string around the position has in common. Only positions
-    that content picks are ranked, about one in 32: the least 16-byte gram among the first 64
-    of a string stands for it, and equal strings choose alike.
+    Only positions that content picks are compared, about one in 32: the least 16-byte gram among
+    the first 64 of a string stands for it, and equal strings choose alike. A position is named by
+    a hash of the bytes that follow it, and drops out if its name is unique. Those left are named
+    again by about twice as many bytes, which is what every ``length``-byte string around the
+    position has in common.
 
     An exact step settles the edges: if the whole surroundings of a position recur, so do all
     strings it stands for; where they differ, its strings are compared one by one, against one
