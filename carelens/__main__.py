@@ -16,6 +16,8 @@ from carelens.session import build_session
 
 MODULES = ["carelens.plans.premiums", "carelens.plans.coverage", "carelens.plans.trends",
            "carelens.plans.loads", "carelens.plans.quality", "carelens.plans.events",
+           "carelens.plans.dashboards", "carelens.plans.pricing", "carelens.plans.outcomes",
+           "carelens.plans.forecasts", "carelens.plans.history", "carelens.plans.offers",
            "carelens.streaming.jobs"]
 
 

@@ -4,7 +4,7 @@ table, and SQL over named tables."""
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,7 +85,8 @@ def _switch_slots(spark: SparkSession, path: str, merge: int, buckets: int, slot
 
 
 def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, key: str | list[str] = "quote_id",
-                     order: str = "loaded_at", buckets: int = 16) -> DataFrame:
+                     order: str = "loaded_at", buckets: int = 16,
+                     merge: Callable[[DataFrame | None, DataFrame], DataFrame] | None = None) -> DataFrame:
     """Merge a batch into the keyed table stored at ``path``: latest version per key wins.
 
     The table is partitioned by a hash bucket of the key, and each bucket has two slots. A
@@ -95,6 +96,9 @@ def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, key: str
     gives the same table. ``buckets`` counts for a new table; an existing one keeps its own.
     Size it so a bucket holds about a gigabyte of the full table. One merge runs at a time.
 
+    ``merge(stored rows, batch)`` makes a table that keeps something else than the latest version
+    of each key. It sees whole keys and may add columns, which the stored rows then have too.
+
     Read the table with ``merged_table``.
     """
     columns = batch.columns
@@ -109,9 +113,10 @@ def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, key: str
         return _live_rows(spark, path, slots).select(*columns) if slots else batch
     stored_slots = {b: slots[b] for b in touched if b in slots}
     current = _live_rows(spark, path, stored_slots).select(*columns) if stored_slots else None
+    merged = merge(current, batch) if merge else merge_latest(current, batch, keys, order)
     spare = {b: 1 - slots.get(b, 1) for b in touched}
     in_second = F.col(BUCKET_COLUMN).isin([b for b, s in spare.items() if s == 1])
-    (merge_latest(current, batch, keys, order).withColumn(BUCKET_COLUMN, bucket)
+    (merged.withColumn(BUCKET_COLUMN, bucket)
      .withColumn(SLOT_COLUMN, in_second.cast("int"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET_COLUMN, SLOT_COLUMN).parquet(f"{path}/rows"))
