@@ -1,23 +1,27 @@
-"""Remove byte strings that occur more than once, by comparing hashes of growing length."""
+"""Remove byte strings that occur more than once, by prefix doubling over chosen positions."""
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelens.llm.hashing import mix, prefix_hashes, text_buffer, text_slices
-from carelens.llm.meeting import Keys, answered, meet, places_of, with_row
+from carelens.llm.storage import kept
 from carelens.sources.tables import read_table
 
 LENGTH = 400
 REACH = 64
 GRAM = 16
-WHOLE, OPEN = 1, 2
+WHOLE, STRING, TEXT = 1, 2, 3
+
+POSITION = "row long, place int, rank long, around long"
 
 KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_bytes binary"
 
@@ -57,23 +61,39 @@ def _anchors(texts: Bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return grams, least, most
 
 
-def _groups(*keys: np.ndarray) -> np.ndarray:
-    """Where a new combination of sorted keys begins."""
-    new = np.zeros(len(keys[0]), bool)
-    new[:1] = True
-    for k in keys:
-        new[1:] |= k[1:] != k[:-1]
-    return np.flatnonzero(new)
+def _found(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """Text number, place and further fields of what was found in the texts of a batch, in order."""
+    lists = batch.column("found")
+    text_of = np.repeat(np.arange(len(batch)), pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False))
+    fields = [f.to_numpy(zero_copy_only=False) for f in lists.flatten().flatten()]
+    order = np.lexsort((fields[0], text_of))
+    return [text_of[order], fields[0][order].astype(np.int64), *(f[order] for f in fields[1:])]
+
+
+def _by_text(positions: DataFrame, *fields: str) -> DataFrame:
+    """One row per text with its places and their ``fields``; equal rows of the table count once."""
+    return positions.groupBy("row").agg(F.collect_set(F.struct("place", *fields)).alias("found"))
+
+
+def _recurring(positions: DataFrame, key: str) -> DataFrame:
+    """The positions whose ``key`` another position shares."""
+    return positions.join(positions.groupBy(key).count().where("count > 1"), key, "left_semi")
+
+
+def _batch(rows: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    values = {"row": rows, **{k: v.astype(np.int32) if k == "place" else v.view(np.int64) for k, v in columns.items()}}
+    return pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in values.items()})
 
 
 def drop_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Remove each byte that lies in a ``length``-byte string which also starts anywhere else.
 
-    Only positions that content picks are compared, about one in 32: the least 16-byte gram among
-    the first 64 of a string stands for it, and equal strings choose alike. A position is named by
-    a hash of the bytes that follow it, and drops out if its name is unique. Those left are named
-    again by about twice as many bytes, which is what every ``length``-byte string around the
-    position has in common.
+    Only positions that content picks are ranked, about one in 32: the least 16-byte gram among
+    the first 64 of a string stands for it, and equal strings choose alike. A rank is a number
+    that equal strings share. The first ranks tell short strings apart; then each position's rank
+    is paired with that of the last position within reach, and Spark ranks the pairs anew, which
+    doubles the length told apart. Positions drop out once their rank is unique. Rounds end when
+    ranks cover what every ``length``-byte string around a position has in common.
 
     An exact step settles the edges: if the whole surroundings of a position recur, so do all
     strings it stands for; where they differ, its strings are compared one by one, against one
@@ -86,78 +106,60 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     if length < 4 * REACH:
         raise ValueError(f"length must be at least {4 * REACH}")
     core = length - REACH + 1
-    half = core // 2
-
-    def first_ranks(batch: pa.RecordBatch) -> Keys:
-        texts = _bytes(batch.column("text"))
-        grams, _, most = _anchors(texts, length)
-        at = np.flatnonzero(grams == most)
-        text_of = np.searchsorted(texts.bounds, at, side="right") - 1
-        names = texts.names(at, half)
-        return Keys(text_of, names, names, at - texts.bounds[text_of])
-
-    def repeated(_: np.ndarray, __: np.ndarray, keys: np.ndarray, ___: np.ndarray) -> np.ndarray:
-        order = np.argsort(keys)
-        first = _groups(keys[order])
-        sizes = np.diff(first, append=len(keys))
-        marks = np.empty(len(keys), np.uint8)
-        marks[order] = np.repeat(sizes > 1, sizes)
-        return marks
-
-    def doubled_ranks(batch: pa.RecordBatch) -> Keys:
-        texts = _bytes(batch.column("text"))
-        text_of, places, _ = places_of(batch)
-        at = texts.bounds[text_of] + places
-        pairs = mix(texts.names(at, half) + np.uint64(3) * texts.names(at + half, core - half))
-        around = np.zeros(len(at), np.uint64)  # 0 where the text ends within the surroundings
-        fits = (places >= REACH - 1) & (at + length <= texts.bounds[text_of + 1])
-        around[fits] = texts.names(at[fits] - REACH + 1, length + REACH - 1)
-        return Keys(text_of, pairs, around, places)
-
-    def compare(_: np.ndarray, pairs: np.ndarray, around: np.ndarray, __: np.ndarray) -> np.ndarray:
-        order = np.lexsort((around, pairs))
-        pairs, around = pairs[order], around[order]
-        same = _groups(pairs, around)
-        sizes = np.diff(same, append=len(pairs))
-        cut_off = around == 0
-        marked = np.where(np.repeat(sizes > 1, sizes) & ~cut_off, WHOLE, 0)
-        ranks = _groups(pairs[same])
-        kinds = np.diff(ranks, append=len(same))
-        differ = np.repeat(kinds > 1, kinds) | cut_off[same] & (sizes > 1)
-        marked[same[differ]] |= OPEN
-        marked[cut_off & np.repeat(differ, sizes)] |= OPEN
-        marks = np.empty(len(pairs), np.uint8)
-        marks[order] = marked
-        return marks
-
-    def strings(batch: pa.RecordBatch) -> Keys:
-        texts = _bytes(batch.column("text"))
-        text_of, places, marks = places_of(batch)
-        grams, least, _ = _anchors(texts, length)
-        at = (texts.bounds[text_of] + places)[marks & OPEN > 0]
-        starts = (at[:, None] - np.arange(REACH)).ravel()
-        owner = np.repeat(at, REACH)
-        inside = starts >= np.repeat(texts.bounds[text_of[marks & OPEN > 0]], REACH)
-        starts = np.unique(starts[inside & (least[starts] == grams[owner])])
-        owners = np.searchsorted(texts.bounds, starts, side="right") - 1
-        whole = marks & WHOLE > 0
-        names = np.concatenate([np.zeros(whole.sum(), np.uint64), texts.names(starts, length)])
-        route = np.concatenate([mix(places[whole].astype(np.uint64)), names[whole.sum() :]])
-        text = np.concatenate([text_of[whole], owners])
-        place = np.concatenate([places[whole], starts - texts.bounds[owners]])
-        order = np.argsort(text, kind="stable")
-        return Keys(text[order], route[order], names[order], place[order])
-
-    def settle(ids: np.ndarray, route: np.ndarray, keys: np.ndarray, places: np.ndarray) -> np.ndarray:
-        return np.where(keys == 0, WHOLE, OPEN * repeated(ids, route, keys, places))
+    base = core
+    while base // 2 >= 2 * REACH:
+        base //= 2
+
+    def first_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            texts = _bytes(batch.column("text"))
+            grams, _, most = _anchors(texts, REACH + GRAM - 1)
+            at = np.flatnonzero(grams == most)
+            text_of = np.searchsorted(texts.bounds, at, side="right") - 1
+            fits = at + base <= texts.bounds[text_of + 1]
+            at, text_of = at[fits], text_of[fits]
+            around = np.zeros(len(at), np.uint64)  # 0 where the text ends within the surroundings
+            fits = (at - REACH + 1 >= texts.bounds[text_of]) & (at + length <= texts.bounds[text_of + 1])
+            around[fits] = texts.names(at[fits] - REACH + 1, length + REACH - 1)
+            yield _batch(batch.column("row").to_numpy()[text_of], place=at - texts.bounds[text_of], rank=texts.names(at, base),
+                         around=around)
+
+    def doubled(offset: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                text_of, places, ranks, around = _found(batch)
+                at, ranks = (text_of << 32) + places, ranks.view(np.uint64)
+                other = np.searchsorted(at, at + offset, side="right") - 1
+                step = at[other] - at
+                paired = step > offset - REACH  # else what follows is unique
+                pairs = mix(ranks + np.uint64(3) * mix(ranks[other] + step.astype(np.uint64)))
+                yield _batch(batch.column("row").to_numpy()[text_of[paired]], place=places[paired], rank=pairs[paired],
+                             around=around[paired])
+
+        return run
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            texts = _bytes(batch.column("text"))
+            text_of, places = _found(batch)
+            grams, least, _ = _anchors(texts, length)
+            at = texts.bounds[text_of] + places
+            starts, owner = (at[:, None] - np.arange(REACH)).ravel(), np.repeat(at, REACH)
+            inside = starts >= np.repeat(texts.bounds[text_of], REACH)
+            starts = np.unique(starts[inside & (least[starts] == grams[owner])])
+            text_of = np.searchsorted(texts.bounds, starts, side="right") - 1
+            yield _batch(batch.column("row").to_numpy()[text_of], place=starts - texts.bounds[text_of], name=texts.names(starts, length))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             data, bounds = text_buffer(batch.column("text"))
-            text_of, places, marks = places_of(batch)
-            at, edge = bounds[text_of] + places, np.zeros(len(data) + 1, np.int64)
-            np.add.at(edge, at - np.where(marks & WHOLE, REACH - 1, 0), 1)
-            np.add.at(edge, at + length, -1)
+            text_of, places, marks = _found(batch)
+            edge, start = np.zeros(len(data) + 1, np.int64), bounds[text_of] + places
+            end = np.where(marks == TEXT, bounds[text_of + 1], start + length)
+            start -= np.where(marks == WHOLE, REACH - 1, 0)
+            long_enough = end - start >= length  # a repeated text may be shorter
+            np.add.at(edge, start[long_enough], 1)
+            np.add.at(edge, end[long_enough], -1)
             gone, rows = np.cumsum(edge[:-1]) > 0, []
             for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                 own = gone[a:b]
@@ -167,11 +169,24 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c) for c in zip(*rows))],
                                              names=[c.split()[0] for c in KEPT.split(", ")])
 
-    texts = with_row(docs)
-    ranked = meet(texts, first_ranks, repeated)
-    doubled = meet(answered(texts, ranked), doubled_ranks, compare)
-    found = meet(answered(texts, doubled), strings, settle)
-    return answered(texts, found, "left").mapInArrow(cut, KEPT)
+    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    ranked, least, most = texts.mapInArrow(first_ranks, POSITION), base, base
+    while least + most <= core:
+        ranked = kept(_by_text(_recurring(ranked, "rank"), "rank", "around").mapInArrow(doubled(least), POSITION), "ranks")
+        least, most = 2 * least - REACH + 1, least + most
+
+    sets = ranked.groupBy("rank", "around").agg(F.count("*").alias("n"), F.min(F.struct("row", "place")).alias("one"))
+    kinds = sets.groupBy("rank").agg(F.count("*").alias("kinds"))
+    sets = kept(sets.join(kinds, "rank").where("kinds > 1 or n > 1"), "sets")
+    whole = ranked.join(sets.where("n > 1 and around <> 0"), ["rank", "around"], "left_semi")
+    cut_off = ranked.where("around = 0").join(sets.where("around = 0"), "rank", "left_semi")
+    compared = sets.where("kinds > 1 and around <> 0").select("one.*").union(cut_off.select("row", "place"))
+    named = texts.join(_by_text(compared), "row").mapInArrow(strings, "row long, place int, name long")
+    repeated = texts.groupBy("row").count().where("count > 1")
+    found = (whole.select("row", "place", F.lit(WHOLE).alias("mark"))
+             .union(_recurring(named, "name").select("row", "place", F.lit(STRING).alias("mark")))
+             .union(repeated.select("row", F.lit(0), F.lit(TEXT))))
+    return texts.join(_by_text(found, "mark"), "row", "left").mapInArrow(cut, KEPT)
 
 
 def unrepeated_bytes(spark: SparkSession, root: str) -> DataFrame:
