@@ -23,6 +23,7 @@ STRETCH_WORDS = 100
 LEAST_WORDS = 20
 MOST_REPEATED = 30
 LEAST_LEFT = 60
+SLICE = 1 << 19
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
             "base_failed boolean, kept boolean, n_words_left long")
@@ -94,7 +95,7 @@ def _judging(keys: list[str], with_text: bool) -> Callable[[Iterator[pa.RecordBa
     is_symbol = np.isin(np.arange(256), np.frombuffer(SYMBOLS.encode(), np.uint8))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE):
             found = words_of(batch.column("text"))
             sizes = np.concatenate([[0], np.cumsum([len(t.as_buffer()) if t.is_valid else 0 for t in batch.column("text")])])
             n_words = np.diff(found.first)

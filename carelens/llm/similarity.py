@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm.components import connected
-from carelens.llm.hashing import mix, run_hashes, run_starts, text_slices, words_of
+from carelens.llm.hashing import mix, run_hashes, run_starts, text_slices, value_bytes, words_of
 from carelens.llm.storage import kept
 from carelens.sources.tables import read_table
 
 SAMPLED_DOCS = 4000
 COMMON_GRAMS = 100_000
 BLOCK_SETS = 1024
-BLOCK_GRAMS = 4096
-RANGE_GRAMS = 1 << 20
+BLOCK_GRAMS = 2048
+RANGE_GRAMS = 1 << 18
+SLICE = 1 << 19
 SET_GRAMS = 2048
 STRIPE = 64
 GROUP_ROWS = 1 << 14
@@ -49,7 +50,7 @@ def _common_grams(docs: DataFrame, words: int) -> np.ndarray:
     lists of documents that share a shingle short.
     """
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE):
             found = np.concatenate(gram_sets(batch.column("text"), words)).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(found)], names=["gram"])
 
@@ -60,6 +61,15 @@ def _common_grams(docs: DataFrame, words: int) -> np.ndarray:
     return np.array([r.gram for r in reversed(top)], np.int64).view(np.uint64)
 
 
+def _stored_sets(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The sets of a column of packed grams, read where they lie and not copied."""
+    sets = []
+    for chunk in column.chunks:
+        values, bounds = value_bytes(chunk)
+        sets += [values[low:high].view(np.uint64) for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+    return sets
+
+
 def _reaches(overlap: np.ndarray, own: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
     """Where an overlap of sets sized ``own`` with sets of ``sizes`` makes them similar enough."""
     return (100 + percent) * overlap.astype(np.int64) >= percent * (own[:, None] + sizes[None, :])
@@ -159,7 +169,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     by_value = common[rank_of]
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE):
             sets = gram_sets(batch.column("text"), words)
             first = []
             for s in sets:
@@ -216,7 +226,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     blocks = dealt(families, "root", "size")
 
     def incidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE):
             found = gram_sets(batch.column("text"), words)
             yield pa.RecordBatch.from_arrays([pa.array(set_ids(found), pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())],
                                              names=["set_id", "grams"])
@@ -228,8 +238,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     def links(table: pa.Table) -> pa.Table:
         ids, at = np.unique(table.column("set_id").to_numpy(), return_index=True)
-        found = table.column("grams").take(pa.array(at)).to_pylist()
-        pairs = _block_links([np.frombuffer(g, np.uint64) for g in found], ids, percent)
+        found = _stored_sets(table.column("grams"))
+        pairs = _block_links([found[k] for k in at.tolist()], ids, percent)
         return pa.table({"a": pa.array([p[0] for p in pairs], pa.int64()), "b": pa.array([p[1] for p in pairs], pa.int64())})
 
     found = blocks.join(grams, "set_id").groupBy("block").applyInArrow(links, "a long, b long")

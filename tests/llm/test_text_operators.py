@@ -4,10 +4,12 @@ import hashlib
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from carelens.llm.decontamination import MASKS, contaminated, without_leaks
@@ -115,6 +117,19 @@ def test_blocks_link_what_is_similar(monkeypatch, range_grams):
     assert all(group[a] == group[b] for a, b in want)
 
 
+def test_comparing_a_block_takes_little_more_memory_than_its_sets():
+    rng = np.random.default_rng(4)
+    sets = [np.unique(rng.integers(0, 1 << 64, 30_000, dtype=np.uint64, endpoint=False)) for _ in range(60)]
+    packed = pa.chunked_array([pa.array([s.tobytes() for s in sets + sets[:2]], pa.binary())])
+    tracemalloc.start()
+    found = similarity._stored_sets(packed)
+    links = similarity._block_links(found, np.arange(len(found)), 80)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert links == [(0, 60), (1, 61)]
+    assert most < 2 * packed.nbytes
+
+
 def test_one_document_per_group_stays(spark):
     _, docs = documents(spark)
     left = one_per_group(docs, words=4, percent=85)
